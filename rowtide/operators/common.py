@@ -22,4 +22,4 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
 def full_match(value, pattern) -> "F.Column":
     """True when the regular expression ``pattern`` (a column) matches all of
     ``value``, case-sensitive."""
-    return F.col(value).rlike(F.concat(F.lit(r"\A(?:"), F.col(pattern), F.lit(r")\z")))
+    return F.rlike(F.col(value), F.concat(F.lit(r"\A(?:"), F.col(pattern), F.lit(r")\z")))

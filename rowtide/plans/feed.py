@@ -11,7 +11,7 @@ from rowtide.plans import defaults
 from rowtide.session import run_dir
 from rowtide.sinks import read_lines, write_once, write_partitioned
 from rowtide.sinks import write_lines as write_text
-from rowtide.sources import read_change_records
+from rowtide.sources import read_capture_list, read_change_records
 
 
 def reject_malformed_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -116,3 +116,13 @@ def write_lines(spark: SparkSession, folder: str) -> DataFrame:
     out = run_dir(spark, "lines")
     write_text(records, "after", out, encoding="raw")
     return read_lines(spark, out, encoding="raw")
+
+
+def change_feed_activity_job(spark: SparkSession, folder: str,
+                             size: str = "10 minutes") -> DataFrame:
+    """The change-feed job's window branch: changes per captured table per
+    ten-minute window with a printable label, written to a table."""
+    records = read_change_records(spark, folder)
+    captured = feed.captured_records(records, read_capture_list(spark, folder))
+    counts = activity.table_activity(captured, size)
+    return write_once(counts, run_dir(spark, "change-feed-activity"))

@@ -107,12 +107,14 @@ def deliver_alerts(alerts: DataFrame, sender: Sender, timeout: float = 10.0,
     Every action on the result posts again, so write it once (see
     ``sinks.write_once``).  ``max_concurrency`` caps the number of tasks
     posting at the same time, which bounds the request rate."""
-    source = alerts.select("alert_id", "payload", *keep)
+    keep = tuple(k for k in keep if k not in ("alert_id", "status", "error"))
+    extra = [k for k in keep if k != "payload"]
+    source = alerts.select("alert_id", "payload", *extra)
     if max_concurrency:
         source = source.repartition(max_concurrency)
-    schema = STATUS_SCHEMA + "".join(
-        f", {f.simpleString().replace(':', ' ', 1)}" for f in source.schema.fields if f.name in keep)
-    return source.mapInPandas(_post_partition(sender, timeout, tuple(keep)), schema)
+    types = {f.name: f.dataType.simpleString() for f in source.schema.fields}
+    schema = STATUS_SCHEMA + "".join(f", {k} {types[k]}" for k in keep)
+    return source.mapInPandas(_post_partition(sender, timeout, keep), schema)
 
 
 def parse_payload(text: str) -> dict:

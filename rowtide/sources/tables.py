@@ -63,13 +63,17 @@ def stream_table(spark: SparkSession, source: str, name: str,
                  single_file: bool = False) -> DataFrame:
     """Stream table ``name`` from a landing folder.
 
-    ``source`` is a folder of Parquet files holding rows of table ``name``.
-    With ``single_file`` it is instead the folder that holds
-    ``<name>.parquet`` as one file, which is then read as one micro-batch.
-    Each trigger takes at most ``max_files_per_trigger`` new files."""
+    ``source`` is a landing folder holding rows of table ``name`` in Parquet
+    files, directly or in subfolders (one per delivery); files are taken in
+    order of arrival.  With ``single_file`` it is instead the folder that
+    holds ``<name>.parquet`` as one file, which is then read as one
+    micro-batch.  Each trigger takes at most ``max_files_per_trigger`` new
+    files."""
     reader = spark.readStream.schema(TABLE_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if single_file:
         reader = reader.option("pathGlobFilter", f"{name}.parquet")
+    else:
+        reader = reader.option("recursiveFileLookup", "true")
     return reader.parquet(source)

@@ -51,9 +51,15 @@ def previous_row(df: DataFrame, keys: list[str], order: str, carry: list[str],
     carried = (summary.withColumn("_carry", F.lag("_last").over(by_key))
                .select(*keys, "_bucket", "_carry"))
 
-    joined = rows.join(carried, [*keys, "_bucket"], "left")
+    carried = carried.select(*[F.col(k).alias(f"_c_{k}") for k in keys],
+                             F.col("_bucket").alias("_c_bucket"), "_carry")
+    # Null-safe equality keeps a null key's rows together, as the windows do.
+    on = [rows[k].eqNullSafe(carried[f"_c_{k}"]) for k in keys]
+    on.append(rows["_bucket"] == carried["_c_bucket"])
+    joined = rows.join(carried, on, "left")
     return (joined.withColumn("_prev", F.coalesce("_prev_in_bucket", "_carry"))
-            .drop("_bucket", "_row", "_prev_in_bucket", "_carry"))
+            .drop("_bucket", "_row", "_prev_in_bucket", "_carry", "_c_bucket",
+                  *[f"_c_{k}" for k in keys]))
 
 
 def retractions(df: DataFrame, keys: list[str], order: str, value: str,

@@ -40,12 +40,13 @@ def snapshot_as_changes(rows: DataFrame, key: str, cutover: int,
 def changes_after(table_changes: DataFrame, key: str, start: int) -> DataFrame:
     """Distinct changes of one table (from ``feed.table_changes``) after
     ``start``, as (seq, op, key, ts, before, after); the key is read from the
-    after image, or from the before image for a delete."""
+    after image, or from the before image for a delete, and from the record
+    key when that image is absent."""
     image = F.when(F.col("op") == "d", F.col("before")).otherwise(F.col("after"))
+    value = F.coalesce(F.get_json_object(image, f"$.{key}"),
+                       F.get_json_object("record_key", f"$.{key}"))
     return (table_changes.where(F.col("seq") > F.lit(start))
-            .select("seq", "op",
-                    F.get_json_object(image, f"$.{key}").cast("long").alias(key),
-                    "ts", "before", "after"))
+            .select("seq", "op", value.cast("long").alias(key), "ts", "before", "after"))
 
 
 def snapshot_then_changes(rows: DataFrame, table_changes: DataFrame, key: str,

@@ -45,20 +45,22 @@ def upsert_messages(changes: DataFrame, key_fields: list[tuple[str, str]],
 
 
 def keyed_member_changes(changes: DataFrame) -> DataFrame:
-    """Changes of a members table (columns seq, op, before, after) as typed
-    rows (seq, op, id, name): the key from the after image, or from the
-    before image for a delete, the name from the after image."""
+    """Changes of a members table (columns seq, op, record_key, before,
+    after) as typed rows (seq, op, id, name): the key from the after image,
+    or from the before image for a delete, and from the record key when that
+    image is absent; the name from the after image."""
     after = F.from_json("after", schemas.MEMBER_IMAGE)
     before = F.from_json("before", schemas.MEMBER_IMAGE)
+    image_id = F.when(F.col("op") == "d", before["id"]).otherwise(after["id"])
     return changes.select(
         "seq", "op",
-        F.when(F.col("op") == "d", before["id"]).otherwise(after["id"]).alias("id"),
+        F.coalesce(image_id, F.from_json("record_key", schemas.MEMBER_IMAGE)["id"]).alias("id"),
         F.when(F.col("op") == "d", F.lit(None).cast("string"))
          .otherwise(after["name"]).alias("name"))
 
 
 def to_upsert_log(member_changes: DataFrame) -> DataFrame:
-    """Members changes (seq, op, before, after) as an upsert log keyed by the
+    """Members changes (seq, op, record_key, before, after) as an upsert log keyed by the
     table's own id: key {id}, value {id, name} or null for a delete."""
     typed = keyed_member_changes(member_changes)
     return upsert_messages(typed, [("id", "id")], [("id", "id"), ("name", "name")])

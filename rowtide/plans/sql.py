@@ -164,8 +164,9 @@ RETRACT_CHANGELOG = (
 _MEMBER_LOG = """
 WITH v AS (""" + _VALID + """),
 m AS (SELECT seq, upper(operation) = 'DELETE' AS is_delete,
-             CAST(json_extract(CASE WHEN upper(operation) = 'DELETE' THEN before ELSE after END,
-                               '$.id') AS BIGINT) AS id,
+             CAST(coalesce(json_extract(CASE WHEN upper(operation) = 'DELETE' THEN before
+                                                             ELSE after END, '$.id'),
+                           json_extract(record_key, '$.id')) AS BIGINT) AS id,
              CASE WHEN upper(operation) = 'DELETE' THEN NULL
                   ELSE json_extract_string(after, '$.name') END AS name
       FROM v WHERE db = 'crm' AND tbl = 'members' AND seq > 170925120000000000),

@@ -97,7 +97,7 @@ def members_upsert_log(spark: SparkSession, member_rows: DataFrame, records: Dat
                .where((topic_db() == "crm") & (topic_tbl() == "members")
                       & (F.col("seq") > F.lit(cutover)))
                .dropDuplicates(["seq"])
-               .select("seq", short_op().alias("op"), "before", "after"))
+               .select("seq", short_op().alias("op"), "record_key", "before", "after"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         typed = upserts.keyed_member_changes(batch)
@@ -131,7 +131,7 @@ def orders_mirror(spark: SparkSession, order_rows: DataFrame, records: DataFrame
     changes = (feed.valid_records(records)
                .where((topic_db() == "shop") & (topic_tbl() == "orders")
                       & (F.col("seq") > F.lit(cutover)))
-               .select("seq", short_op().alias("op"), "before", "after"))
+               .select("seq", short_op().alias("op"), "record_key", "before", "after"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         previous = batch_folder(out, batch_id - 1) if batch_id > 0 else snap_folder
@@ -171,7 +171,7 @@ def snapshot_then_changes(spark: SparkSession, order_rows: DataFrame, records: D
              .where((topic_db() == "shop") & (topic_tbl() == "orders"))
              .dropDuplicates(["seq"])
              .select("seq", short_op().alias("op"),
-                     F.timestamp_seconds("ts_sec").alias("ts"), "before", "after"))
+                     F.timestamp_seconds("ts_sec").alias("ts"), "record_key", "before", "after"))
     rows = snapshots.changes_after(later, "order_id", cutover)
 
     def write(batch: DataFrame, batch_id: int) -> None:

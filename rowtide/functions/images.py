@@ -22,10 +22,15 @@ def image_object(image) -> Column:
     """The image as a JSON object with null-valued fields left out.
 
     SQL NULL when the image is absent (or the JSON literal null).  Numbers
-    keep every digit; key order follows the variant's sorted keys."""
-    fields = F.parse_json(_col(image)).cast("map<string,variant>")
-    kept = F.map_filter(fields, lambda k, v: ~F.is_variant_null(v))
-    return F.to_json(kept)
+    keep every digit.  Text without the token ``null`` cannot hold a null
+    field, so it passes through unchanged and unparsed; other images are
+    parsed as variants, filtered and written back (keys then sorted)."""
+    text = _col(image)
+    fields = F.parse_json(text).cast("map<string,variant>")
+    kept = F.to_json(F.map_filter(fields, lambda k, v: ~F.is_variant_null(v)))
+    return F.when(text.isNull(), F.lit(None).cast("string")) \
+        .when(~text.contains("null"), F.trim(text)) \
+        .otherwise(kept)
 
 
 def image_object_or_empty(image) -> Column:

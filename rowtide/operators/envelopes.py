@@ -11,23 +11,35 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.functions import (compact_op, image_object, image_object_or_empty, image_variant,
-                               short_op, topic_db, topic_server, topic_tbl)
+from rowtide.functions import (compact_op, image_object, image_object_or_empty, short_op,
+                               topic_db, topic_server, topic_tbl)
 from rowtide.operators.feed import dedupe_redelivered, valid_records
 
 
+def _splice(head: Column, tail: list[tuple[str, Column]]) -> Column:
+    """Append ``"name":<json text>`` members to the JSON object ``head``.
+
+    The small fields are written by ``to_json``; images are spliced in as
+    JSON text, so they are parsed at most once and never serialised twice."""
+    parts = [F.substring(head, F.lit(1), F.length(head) - 1)]
+    for name, text in tail:
+        parts += [F.lit(f',"{name}":'), text]
+    parts.append(F.lit("}"))
+    return F.concat(*parts)
+
+
 def compact_line() -> Column:
     """The compact envelope of a connector record: database, table, before,
     after (image fields without nulls; an absent image is {}), op and ts
     (the commit second).  A delete is known by op, never by an empty image."""
-    return F.to_json(F.struct(
+    head = F.to_json(F.struct(
         topic_db().alias("database"),
         topic_tbl().alias("table"),
-        F.parse_json(image_object_or_empty("before")).alias("before"),
-        F.parse_json(image_object_or_empty("after")).alias("after"),
         compact_op().alias("op"),
         F.col("ts_sec").alias("ts"),
     ))
+    return _splice(head, [("before", image_object_or_empty("before")),
+                          ("after", image_object_or_empty("after"))])
 
 
 def compact_envelope(records: DataFrame) -> DataFrame:
@@ -37,10 +49,11 @@ def compact_envelope(records: DataFrame) -> DataFrame:
 
 def standard_line() -> Column:
     """The standard change envelope of a connector record: before and after as
-    objects or JSON null, source {name, db, table, ts_ms}, op and ts_ms."""
-    return F.to_json(F.struct(
-        image_variant("before").alias("before"),
-        image_variant("after").alias("after"),
+    objects or JSON null, source {name, db, table, ts_ms}, op and ts_ms.
+
+    Images are embedded as the feed's JSON text, unchanged, so every digit
+    and field (nulls included) is kept without parsing them."""
+    head = F.to_json(F.struct(
         F.struct(topic_server().alias("name"), topic_db().alias("db"),
                  topic_tbl().alias("table"),
                  (F.col("ts_sec") * 1000).alias("ts_ms")).alias("source"),
@@ -48,6 +61,12 @@ def standard_line() -> Column:
         F.col("ts_ms").alias("ts_ms"),
     ), {"ignoreNullFields": "false"})
 
+    def image(name: str) -> Column:
+        text = F.trim(F.col(name))
+        return F.when(F.col(name).isNull() | (F.length(text) == 0), F.lit("null")).otherwise(text)
+
+    return _splice(head, [("before", image("before")), ("after", image("after"))])
+
 
 def standard_envelope(records: DataFrame) -> DataFrame:
     """(seq, envelope) for each distinct valid change."""

@@ -53,8 +53,12 @@ def state_from_compacted(compacted: DataFrame) -> DataFrame:
 
 def current_state(records: DataFrame) -> DataFrame:
     """The current rows of every captured table: (db, tbl, record_key, op,
-    seq, row).  Same table names in different databases stay apart."""
-    return state_from_compacted(compact_change_log(records))
+    seq, row).  Same table names in different databases stay apart.  Only
+    op and the after image travel through the shuffle."""
+    last = last_change_per_key(_keyed_changes(records), ["db", "tbl", "record_key"], "seq",
+                               ["op", "after"])
+    return (last.where(F.col("op") != "d")
+            .select("db", "tbl", "record_key", "op", "seq", F.col("after").alias("row")))
 
 
 def state_as_of(records: DataFrame, as_of: int) -> DataFrame:

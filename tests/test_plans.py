@@ -63,5 +63,6 @@ def test_filters_and_pruning_reach_the_scan(spark):
 
 def test_state_shuffles_once_after_partial_aggregation(spark):
     text = plan_text(feed.current_state(spark, data_dir(SF)))
-    assert text.count("Exchange hashpartitioning") == 1
-    assert "partial_max_by" in text
+    tree = text.split("\n\n")[0]
+    assert tree.count("Exchange") == 1
+    assert "partial_max_by" in text and "before" not in text.split("partial_max_by")[1][:200]

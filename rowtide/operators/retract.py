@@ -35,31 +35,30 @@ def bucket_width(df: DataFrame, order: str, rows_per_bucket: int = ROWS_PER_BUCK
 def previous_row(df: DataFrame, keys: list[str], order: str, carry: list[str],
                  width: int | None = None) -> DataFrame:
     """Adds ``_prev``: a struct of ``carry`` from the row before, in ``order``,
-    within the same key; null for a key's first row."""
+    within the same key; null for a key's first row.
+
+    The key columns travel as one struct, which is never null and compares
+    null fields as equal, so null keys group like any other key and the
+    join back reuses the rows' partitioning on (key, bucket)."""
     if width is None:
         width = bucket_width(df, order)
     bucket = F.floor(F.col(order) / F.lit(width)).cast("long")
-    row = F.struct(*[F.col(c) for c in carry])
-    rows = df.withColumn("_bucket", bucket).withColumn("_row", row)
+    rows = (df.withColumn("_key", F.struct(*[F.col(k) for k in keys]))
+            .withColumn("_bucket", bucket)
+            .withColumn("_row", F.struct(*[F.col(c) for c in carry])))
 
-    in_bucket = Window.partitionBy(*keys, "_bucket").orderBy(order)
+    in_bucket = Window.partitionBy("_key", "_bucket").orderBy(order)
     rows = rows.withColumn("_prev_in_bucket", F.lag("_row").over(in_bucket))
 
-    summary = (rows.groupBy(*keys, "_bucket")
+    summary = (rows.groupBy("_key", "_bucket")
                .agg(F.max_by("_row", F.col(order)).alias("_last")))
-    by_key = Window.partitionBy(*keys).orderBy("_bucket")
+    by_key = Window.partitionBy("_key").orderBy("_bucket")
     carried = (summary.withColumn("_carry", F.lag("_last").over(by_key))
-               .select(*keys, "_bucket", "_carry"))
-
-    carried = carried.select(*[F.col(k).alias(f"_c_{k}") for k in keys],
-                             F.col("_bucket").alias("_c_bucket"), "_carry")
-    # Null-safe equality keeps a null key's rows together, as the windows do.
-    on = [rows[k].eqNullSafe(carried[f"_c_{k}"]) for k in keys]
-    on.append(rows["_bucket"] == carried["_c_bucket"])
-    joined = rows.join(carried, on, "left")
+               .select("_key", "_bucket", "_carry"))
+
+    joined = rows.join(carried, ["_key", "_bucket"], "left")
     return (joined.withColumn("_prev", F.coalesce("_prev_in_bucket", "_carry"))
-            .drop("_bucket", "_row", "_prev_in_bucket", "_carry", "_c_bucket",
-                  *[f"_c_{k}" for k in keys]))
+            .drop("_key", "_bucket", "_row", "_prev_in_bucket", "_carry"))
 
 
 def retractions(df: DataFrame, keys: list[str], order: str, value: str,

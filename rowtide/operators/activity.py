@@ -120,11 +120,13 @@ def image_schema_drift(records: DataFrame) -> DataFrame:
     """Field names of each table's images over time: per (db, tbl, field) the
     first and last position of a change whose image has the field, and how
     many changes did.  The after image is used, or the before image of a
-    delete; a field holding JSON null is present."""
-    valid = valid_records(records).select(
+    delete; a field holding JSON null is present.  Copies are removed while
+    each change is still one row (its field names as an array); the
+    exploded rows are then aggregated map-side before the shuffle."""
+    per_change = valid_records(records).select(
         "seq", topic_db().alias("db"), topic_tbl().alias("tbl"),
-        F.explode(F.json_object_keys(F.coalesce("after", "before"))).alias("field"))
-    per_change = valid.distinct()
-    return per_change.groupBy("db", "tbl", "field").agg(
+        F.json_object_keys(F.coalesce("after", "before")).alias("fields")).distinct()
+    fields = per_change.select("seq", "db", "tbl", F.explode("fields").alias("field"))
+    return fields.groupBy("db", "tbl", "field").agg(
         F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"),
         F.count(F.lit(1)).alias("changes"))

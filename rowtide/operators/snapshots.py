@@ -64,6 +64,16 @@ def feed_position(records: DataFrame) -> int | None:
     return None if row is None else row["p"]
 
 
+def take_snapshot(records: DataFrame, read_rows) -> tuple[DataFrame, int]:
+    """Record the feed position, then read the table with ``read_rows()``.
+
+    The position is taken first, so every change the snapshot might miss
+    lies after it and is replayed; images are whole rows, so replaying a
+    change the snapshot already holds leaves the state unchanged."""
+    position = feed_position(records)
+    return read_rows(), (-1 if position is None else position)
+
+
 def resolve_start(spark: SparkSession, store: str, records: DataFrame,
                   start: int | None = None) -> int:
     """The start position of a job that follows only new changes.

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.operators import feed, orders, retract, snapshots, state, upserts
+from rowtide.operators.common import full_match
 from rowtide.operators.envelopes import compact_line
 from rowtide.operators.temporals import normalize_temporals as normalize
 from rowtide.plans import defaults
@@ -138,3 +139,40 @@ def publish_changes(spark: SparkSession, folder: str, key_by: str | None = None,
     if sink.folder:
         return read_topic_folder(spark, sink)
     return messages
+
+
+def backfill_landed_feed(spark: SparkSession, folder: str, landed: str,
+                         snapshots_by_table: dict[tuple[str, str], tuple[DataFrame, list[str]]],
+                         snapshot_ts: datetime) -> DataFrame | None:
+    """Append snapshots of newly wanted tables to a landed change log.
+
+    A table offered in ``snapshots_by_table`` ((db, tbl) to its rows and key
+    columns) is backfilled when the backfill plan says it needs a snapshot:
+    it is in the feed but was never snapshotted, or an enabled entry naming
+    it matched nothing in the feed yet.  For each, the feed position is
+    recorded, the rows are read, and they are appended to ``landed``
+    (partitioned by db and tbl) as snapshot reads at that table's own
+    cutover.  Tables already captured resume from the feed.  Returns the
+    appended rows, or None when nothing needed a snapshot."""
+    records = read_change_records(spark, folder)
+    capture_list = read_capture_list(spark, folder)
+    plan = snapshots.backfill_plan(capture_list, records).where(F.col("needs_snapshot"))
+    offered = spark.createDataFrame(sorted(snapshots_by_table), "db string, tbl string")
+    in_feed = plan.where(F.col("tbl").isNotNull()).select(
+        F.col("db_name").alias("db"), "tbl")
+    not_yet = (plan.where(F.col("tbl").isNull()).select("entry_id")
+               .join(capture_list, "entry_id")
+               .join(offered, (F.col("db_name") == F.col("db"))
+                     & full_match("tbl", "table_pattern"))
+               .select("db", "tbl"))
+    wanted = offered.join(in_feed.unionByName(not_yet), ["db", "tbl"], "left_semi")
+    chosen = {}
+    for row in wanted.collect():
+        rows, key_cols = snapshots_by_table[(row["db"], row["tbl"])]
+        taken, position = snapshots.take_snapshot(records, lambda rows=rows: rows)
+        chosen[(row["db"], row["tbl"])] = (taken, key_cols, position)
+    appended = snapshots.backfill_snapshots(chosen, snapshot_ts)
+    if appended is None:
+        return None
+    appended.write.mode("append").partitionBy("db", "tbl").parquet(landed)
+    return appended

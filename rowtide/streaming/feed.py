@@ -136,3 +136,13 @@ def changes_since(spark: SparkSession, records: DataFrame, out: str, checkpoint:
                                     else records, start_position)
     rows = snapshots.changes_since(records, begin)
     return run(rows.writeStream.format("parquet").option("path", out), checkpoint)
+
+
+def write_lines(stream: DataFrame, column: str, out: str, checkpoint: str,
+                encoding: str = "raw") -> StreamingQuery:
+    """Write a string column of a stream to a text folder, one record per
+    line, through the exactly-once file sink: a restart from the same
+    checkpoint neither loses nor repeats lines.  See ``sinks.encode_lines``
+    for the encodings."""
+    lines = encode_lines(stream, column, encoding).where(F.col("value").isNotNull())
+    return run(lines.writeStream.format("text").option("path", out), checkpoint)

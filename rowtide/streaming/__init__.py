@@ -3,6 +3,6 @@
 Every job keeps one checkpoint folder per query, so a stopped job restarts
 from its saved position.  Sinks are either Spark's exactly-once file sink
 or ``foreachBatch`` writers that write each micro-batch to its own folder,
-named by batch id and overwritten when the batch is replayed, which makes
-a replay leave the output unchanged.
+named by batch id and written once: a replayed batch finds its folder
+committed and leaves the output unchanged.
 """

@@ -4,28 +4,45 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from rowtide.session import table_exists
 
 
 def batch_folder(root: str, batch_id: int | str) -> str:
     return f"{root.rstrip('/')}/batch={batch_id}"
 
 
+def committed(spark: SparkSession, folder: str) -> bool:
+    """True if a write to ``folder`` committed (its _SUCCESS marker exists)."""
+    try:
+        spark.read.format("text").load(f"{folder.rstrip('/')}/_SUCCESS")
+    except AnalysisException:
+        return False
+    return True
+
+
 def write_batch(df: DataFrame, root: str, batch_id: int | str, fmt: str = "parquet",
-                partition_by: list[str] | None = None) -> None:
-    """Write one micro-batch to its own folder; a replay overwrites it."""
-    writer = df.write.mode("overwrite").format(fmt)
+                partition_by: list[str] | None = None) -> bool:
+    """Write one micro-batch to its own folder, once.
+
+    A replayed batch whose folder already committed is skipped: its inputs
+    are the same, so is its output.  A folder left half-written by a crash
+    is never removed; the write then fails so it can be inspected.  Returns
+    whether anything was written."""
+    folder = batch_folder(root, batch_id)
+    if committed(df.sparkSession, folder):
+        return False
+    writer = df.write.mode("errorifexists").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.save(batch_folder(root, batch_id))
+    writer.save(folder)
+    return True
 
 
-def batch_written(spark: SparkSession, root: str, batch_id: int | str,
-                  fmt: str = "parquet") -> bool:
-    return table_exists(spark, batch_folder(root, batch_id), fmt)
+def batch_written(spark: SparkSession, root: str, batch_id: int | str) -> bool:
+    return committed(spark, batch_folder(root, batch_id))
 
 
 def read_batches(spark: SparkSession, root: str, schema: str | None = None,

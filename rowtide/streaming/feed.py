@@ -48,8 +48,8 @@ def change_feed(records: DataFrame, capture_list: DataFrame, out: str, checkpoin
     Per micro-batch: malformed records go to ``out/rejects``; the lines go to
     the text folder ``out/lines`` and, with their positions, to the ledger
     ``out/ledger``; with ``topic`` they are also published without a key.
-    Folders are per batch id, so a replayed batch rewrites the same files;
-    topic delivery is at least once."""
+    Folders are per batch id and written once, so a replayed batch leaves
+    them as they are; topic delivery is at least once."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         write_batch(feed.malformed_records(batch), f"{out}/rejects", batch_id)
@@ -57,9 +57,9 @@ def change_feed(records: DataFrame, capture_list: DataFrame, out: str, checkpoin
             .select("seq", compact_line().alias("line"))
         lines.persist()
         try:
-            write_batch(lines, f"{out}/ledger", batch_id)
+            first_time = write_batch(lines, f"{out}/ledger", batch_id)
             write_batch(encode_lines(lines, "line"), f"{out}/lines", batch_id, fmt="text")
-            if topic is not None:
+            if topic is not None and first_time:
                 write_topic(lines.select(F.lit(None).cast("string").alias("key"),
                                          F.col("line").alias("value")), topic)
         finally:

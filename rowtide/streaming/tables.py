@@ -121,9 +121,9 @@ def orders_mirror(spark: SparkSession, order_rows: DataFrame, records: DataFrame
 
     Version 'snapshot' is the snapshot at ``cutover``; micro-batch N reads
     version N-1 (or the snapshot), merges its changes by order_id (largest
-    position wins, tombstones kept) and writes version N.  A replayed batch
-    rewrites the same version from the same inputs, so the mirror is
-    unchanged, and a deleted key cannot revive."""
+    position wins, tombstones kept) and writes version N once.  A replayed
+    batch finds version N committed and leaves the mirror unchanged, and a
+    deleted key cannot revive."""
     snap_folder = batch_folder(out, "snapshot")
     if not table_exists(spark, snap_folder):
         write_batch(orders.order_snapshot_mirror(order_rows, cutover), out, "snapshot")

@@ -91,6 +91,19 @@ def resolve_start(spark: SparkSession, store: str, records: DataFrame,
     return int(start)
 
 
+def saved_offset(spark: SparkSession, store: str) -> int | None:
+    """The newest position saved in an offset log, or None if there is none."""
+    if not table_exists(spark, store, "json"):
+        return None
+    return spark.read.schema("offset long").json(store).agg(F.max("offset")).first()[0]
+
+
+def save_offset(spark: SparkSession, store: str, offset: int) -> None:
+    """Append a position to an offset log; earlier entries are kept."""
+    spark.createDataFrame([(int(offset),)], "offset long").coalesce(1) \
+        .write.mode("append").json(store)
+
+
 def changes_since(records: DataFrame, start: int) -> DataFrame:
     """Distinct valid changes after ``start``, no snapshot reads: (seq, db,
     tbl, op, ts, record_key, before, after)."""

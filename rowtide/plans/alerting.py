@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowtide.operators import alerts, envelopes
+from rowtide.operators import alerts, envelopes, snapshots
 from rowtide.operators.alerts import Sender
 from rowtide.plans import defaults
 from rowtide.session import run_dir
@@ -51,11 +51,18 @@ def camera_alerts(messages: DataFrame, start_offset: int, mentions: list[str]) -
 
 def camera_alert_job(spark: SparkSession, folder: str, sender: Sender,
                      start_offset: int = -1, mentions: list[str] | None = None,
-                     timeout: float = 10.0) -> DataFrame:
+                     timeout: float = 10.0, offsets: str | None = None) -> DataFrame:
     """The alerting job in batch: quarantine unparseable messages, post one
-    alert per new or changed camera row after ``start_offset`` and write the
-    statuses once.  The streaming form resumes from its checkpoint."""
+    alert per new or changed camera row after the start position and write
+    the statuses once.
+
+    With an offset log ``offsets``, the start is the last offset a previous
+    run saved there (``start_offset`` on the first run), and this run saves
+    the largest offset it read, so a stopped job resumes after it."""
     messages = read_envelope_messages(spark, folder)
+    if offsets is not None:
+        saved = snapshots.saved_offset(spark, offsets)
+        start_offset = start_offset if saved is None else saved
     out = run_dir(spark, "camera-alerts")
     write_once(envelopes.reject_corrupt_envelopes(messages), f"{out}/rejects")
     payloads = write_once(camera_alerts(messages, start_offset,
@@ -63,5 +70,9 @@ def camera_alert_job(spark: SparkSession, folder: str, sender: Sender,
                           f"{out}/payloads")
     statuses = write_once(alerts.deliver_alerts(payloads, sender, timeout,
                                                 keep=("msg_offset",)), f"{out}/statuses")
+    if offsets is not None:
+        last = messages.agg(F.max("msg_offset")).first()[0]
+        if last is not None and last > start_offset:
+            snapshots.save_offset(spark, offsets, last)
     return (payloads.join(statuses.select("msg_offset", "status"), "msg_offset")
             .select("msg_offset", "alert_id", "payload", "status"))

@@ -120,11 +120,16 @@ def to_upsert_log(spark: SparkSession, folder: str) -> DataFrame:
     return write_ordered_log(log, run_dir(spark, "members-upsert-log"))
 
 
-def to_append_log(spark: SparkSession, folder: str) -> DataFrame:
-    """The audit login log as plain JSON messages; an update or delete fails
-    the job and nothing is committed."""
+def to_append_log(spark: SparkSession, folder: str, log: str | None = None) -> DataFrame:
+    """Append the audit login log as plain JSON messages to the log folder
+    ``log`` (a new folder by default) and return this batch's messages.  An
+    update or delete fails the job, and nothing of the batch is committed."""
     changes = feed.table_changes(read_change_records(spark, folder), "audit", "login_log")
-    return write_once(upserts.append_messages(changes), run_dir(spark, "login-append-log"))
+    batch = run_dir(spark, "login-append-batch")
+    messages = write_once(upserts.append_messages(changes), batch)
+    if log is not None:
+        messages.write.mode("append").parquet(log)
+    return messages
 
 
 def publish_changes(spark: SparkSession, folder: str, key_by: str | None = None,

@@ -13,7 +13,8 @@ from rowtide.operators import activity, envelopes, feed, snapshots, state
 from rowtide.operators.envelopes import compact_line
 from rowtide.sinks import TopicSink, write_topic
 from rowtide.sinks.writers import encode_lines
-from rowtide.streaming.batches import each_batch, read_batches, run, start, write_batch
+from rowtide.streaming.batches import (batch_written, each_batch, read_batches, run, start,
+                                      write_batch)
 
 
 def land_feed(records: DataFrame, out: str, checkpoint: str) -> list[StreamingQuery]:
@@ -57,11 +58,14 @@ def change_feed(records: DataFrame, capture_list: DataFrame, out: str, checkpoin
             .select("seq", compact_line().alias("line"))
         lines.persist()
         try:
-            first_time = write_batch(lines, f"{out}/ledger", batch_id)
-            write_batch(encode_lines(lines, "line"), f"{out}/lines", batch_id, fmt="text")
-            if topic is not None and first_time:
+            # Publish before the ledger commits: a batch replayed after a crash
+            # in between is published again (at least once), never skipped.
+            if topic is not None and not batch_written(batch.sparkSession, f"{out}/ledger",
+                                                       batch_id):
                 write_topic(lines.select(F.lit(None).cast("string").alias("key"),
                                          F.col("line").alias("value")), topic)
+            write_batch(lines, f"{out}/ledger", batch_id)
+            write_batch(encode_lines(lines, "line"), f"{out}/lines", batch_id, fmt="text")
         finally:
             lines.unpersist()
 

@@ -149,3 +149,13 @@ def test_processing_time_is_one_value_per_batch(spark):
     assert stamped.select("proc_time").distinct().count() == 1
     fixed = dt.datetime(2024, 1, 1, 12, 0)
     assert {r["proc_time"] for r in upserts.with_processing_time(df, fixed).collect()} == {fixed}
+
+
+def test_camera_alert_job_resumes_after_its_saved_offset(spark, scratch):
+    from rowtide.plans import alerting
+    from tests.conftest import data_dir
+    offsets = os.path.join(scratch, "offsets")
+    first = alerting.camera_alert_job(spark, data_dir("sf0.001"), flaky_sender, offsets=offsets)
+    assert first.count() > 0
+    again = alerting.camera_alert_job(spark, data_dir("sf0.001"), flaky_sender, offsets=offsets)
+    assert again.count() == 0

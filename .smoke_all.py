@@ -1,0 +1,16 @@
+import sys, time
+sys.path.insert(0, '/root/repo')
+from rowtide.session import build_session
+import __spark_entry__ as E
+spark = build_session(master="local[8]", conf={"spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false"})
+spark.sparkContext.setLogLevel("ERROR")
+d = sys.argv[1]
+names = sys.argv[2:]
+for name, q in sorted(E.queries().items()):
+    if names and name not in names: continue
+    t = time.time()
+    try:
+        n = len(q(spark, d).collect())
+        print(f"OK {name:34s} rows={n:6d} {time.time()-t:5.1f}s", flush=True)
+    except Exception as e:
+        print(f"FAIL {name}: {type(e).__name__}: {str(e)[:300]}", flush=True)

@@ -12,7 +12,7 @@ aggregate with a map-side phase.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowtide.functions import (bracket_label, half_open_label, topic_db, topic_part_count,
@@ -130,3 +130,46 @@ def image_schema_drift(records: DataFrame) -> DataFrame:
     return fields.groupBy("db", "tbl", "field").agg(
         F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"),
         F.count(F.lit(1)).alias("changes"))
+
+
+def activity_by_operation(records: DataFrame, size: str = "10 minutes") -> DataFrame:
+    """Changes per table per window split by operation: (window_start,
+    window_end, db, tbl, reads, inserts, updates, deletes, n).  Spots delete
+    storms and bulk updates that a plain count hides."""
+    changes = _distinct_changes(records, F.timestamp_seconds("ts_sec").alias("ts"),
+                                F.upper("operation").alias("operation"))
+
+    def count_of(*names):
+        return F.count(F.when(F.col("operation").isin(*names), F.lit(1)))
+
+    return (changes.groupBy(F.window("ts", size).alias("w"), "db", "tbl")
+            .agg(count_of("READ").alias("reads"), count_of("CREATE", "INSERT").alias("inserts"),
+                 count_of("UPDATE").alias("updates"), count_of("DELETE").alias("deletes"),
+                 F.count(F.lit(1)).alias("n"))
+            .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                    "db", "tbl", "reads", "inserts", "updates", "deletes", "n"))
+
+
+def hot_keys(records: DataFrame, top: int = 10, salt_buckets: int = 64) -> DataFrame:
+    """The ``top`` record keys with the most changes per table per UTC day:
+    (window_start, db, tbl, record_key, changes, rank) with window_start the
+    day's first instant, ties broken by key text.
+
+    Exact top-k in two steps: keys are counted (map-side first), the best
+    ``top`` are kept within each of ``salt_buckets`` hash buckets of the
+    keys, and the final ranking runs over those candidates only, so a table
+    with a huge number of keys never lands in one task.  The global top-k
+    is always among the per-bucket top-k."""
+    day = F.timestamp_seconds(F.floor(F.col("ts_sec") / 86400) * 86400).alias("window_start")
+    changes = _distinct_changes(records, day, "record_key")
+    counts = changes.groupBy("window_start", "db", "tbl", "record_key").agg(
+        F.count(F.lit(1)).alias("changes"))
+    order = [F.col("changes").desc(), F.col("record_key").asc()]
+    salted = counts.withColumn("_b", F.abs(F.xxhash64("record_key")) % salt_buckets)
+    local = Window.partitionBy("window_start", "db", "tbl", "_b").orderBy(*order)
+    candidates = (salted.withColumn("_r", F.row_number().over(local))
+                  .where(F.col("_r") <= top).drop("_r", "_b"))
+    overall = Window.partitionBy("window_start", "db", "tbl").orderBy(*order)
+    return (candidates.withColumn("rank", F.row_number().over(overall))
+            .where(F.col("rank") <= top)
+            .select("window_start", "db", "tbl", "record_key", "changes", "rank"))

@@ -126,3 +126,12 @@ def change_feed_activity_job(spark: SparkSession, folder: str,
     captured = feed.captured_records(records, read_capture_list(spark, folder))
     counts = activity.table_activity(captured, size)
     return write_once(counts, run_dir(spark, "change-feed-activity"))
+
+
+def activity_by_operation(spark: SparkSession, folder: str,
+                          size: str = "10 minutes") -> DataFrame:
+    return activity.activity_by_operation(read_change_records(spark, folder), size)
+
+
+def hot_keys_report(spark: SparkSession, folder: str, top: int = 10) -> DataFrame:
+    return activity.hot_keys(read_change_records(spark, folder), top)

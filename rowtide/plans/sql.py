@@ -212,3 +212,26 @@ SELECT make_timestamp(ws * 1000000) AS window_start,
 FROM (SELECT *, (ts_sec // 600) * 600 AS ws FROM c)
 GROUP BY ws, db, tbl
 """
+
+ACTIVITY_BY_OPERATION = """
+WITH v AS (""" + _VALID + """)
+SELECT make_timestamp(ws * 1000000) AS window_start,
+       make_timestamp((ws + 600) * 1000000) AS window_end, db, tbl,
+       count(*) FILTER (WHERE upper(operation) = 'READ') AS reads,
+       count(*) FILTER (WHERE upper(operation) IN ('CREATE', 'INSERT')) AS inserts,
+       count(*) FILTER (WHERE upper(operation) = 'UPDATE') AS updates,
+       count(*) FILTER (WHERE upper(operation) = 'DELETE') AS deletes,
+       count(*) AS n
+FROM (SELECT *, (ts_sec // 600) * 600 AS ws FROM v)
+GROUP BY ws, db, tbl
+"""
+
+HOT_KEYS_REPORT = """
+WITH v AS (""" + _VALID + """),
+c AS (SELECT make_timestamp((ts_sec // 86400) * 86400 * 1000000) AS window_start, db, tbl,
+             record_key, count(*) AS changes
+      FROM v GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY window_start, db, tbl
+                                   ORDER BY changes DESC, record_key ASC) AS rank FROM c)
+SELECT window_start, db, tbl, record_key, changes, rank FROM r WHERE rank <= 10
+"""

@@ -51,9 +51,9 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
 
 
 def duck_rows(con, sql: str, columns: list[str]) -> list[tuple]:
-    frame = con.execute(sql).fetchdf()
-    return sorted((tuple(normalize(v) for v in r)
-                   for r in frame[columns].itertuples(index=False)), key=repr)
+    picked = ", ".join(f'"{c}"' for c in columns)
+    rows = con.execute(f"SELECT {picked} FROM ({sql}) AS q").fetchall()
+    return sorted((tuple(normalize(v) for v in r) for r in rows), key=repr)
 
 
 def parsed(text):

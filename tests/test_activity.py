@@ -72,3 +72,16 @@ def test_distinct_keys_and_drift(spark):
              for r in activity.image_schema_drift(df).collect()}
     assert drift == {("t", "id"): 199, ("t", "x"): 199, ("u", "id"): 1, ("u", "y"): 1}
     assert valid_records(df).count() == 205
+
+
+def test_hot_keys_two_step_top_k_is_exact(spark):
+    # One key changes most; many keys tie below it; the top-k must not depend
+    # on how keys fall into salt buckets.
+    rows = [rec(i, BASE + i, key='{"id":0}') for i in range(1, 40)]
+    rows += [rec(1000 + i, BASE + i, key=f'{{"id":{i}}}') for i in range(1, 300)]
+    rows += [rec(5000 + i, BASE + i, key=f'{{"id":{i % 3 + 1}}}') for i in range(12)]
+    df = spark.createDataFrame(rows, schemas.CHANGE_RECORDS)
+    for buckets in (1, 4, 64):
+        top = activity.hot_keys(df, top=4, salt_buckets=buckets).orderBy("rank").collect()
+        assert [(r["record_key"], r["changes"]) for r in top] == [
+            ('{"id":0}', 39), ('{"id":1}', 5), ('{"id":2}', 5), ('{"id":3}', 5)]

@@ -37,6 +37,8 @@ CASES = {
     "replicate_positional": (upserts.replicate_positional, sql.REPLICATE_POSITIONAL),
     "backfill_new_tables": (tables.backfill_new_tables, sql.BACKFILL_NEW_TABLES),
     "change_feed_activity": (feed.change_feed_activity_job, sql.CHANGE_FEED_ACTIVITY),
+    "activity_by_operation": (feed.activity_by_operation, sql.ACTIVITY_BY_OPERATION),
+    "hot_keys_report": (feed.hot_keys_report, sql.HOT_KEYS_REPORT),
 }
 
 FOLDERS = ["sf0.01", "odd"]

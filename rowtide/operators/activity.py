@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from rowtide.functions import (bracket_label, half_open_label, topic_db, topic_part_count,
                                topic_server, topic_tbl)
-from rowtide.operators.feed import valid_records
+from rowtide.operators.feed import as_change_log, valid_records
 
 
 def _distinct_changes(records: DataFrame, *cols) -> DataFrame:
@@ -26,6 +26,17 @@ def _distinct_changes(records: DataFrame, *cols) -> DataFrame:
         "seq", topic_db().alias("db"), topic_tbl().alias("tbl"), *cols).distinct()
 
 
+def _once_per_seq(changes: DataFrame, *cols) -> DataFrame:
+    """(seq, db, tbl, *cols) one row per position.
+
+    Raw records are made distinct on these narrow columns (copies share
+    them); a landed change log already holds one row per position, so the
+    shuffle is skipped."""
+    log = as_change_log(changes)
+    narrow = log.select("seq", "db", "tbl", *cols)
+    return narrow.distinct() if "topic" in changes.columns else narrow
+
+
 def window_counts(changes: DataFrame, time_col: str, size: str, slide: str | None = None,
                   keys: tuple[str, ...] = ("db", "tbl")) -> DataFrame:
     """Counts per window and key: (window_start, window_end, *keys, n).
@@ -43,16 +54,17 @@ def table_activity(records: DataFrame, size: str = "10 minutes",
                    slide: str | None = None) -> DataFrame:
     """Changes per table per window on commit time, each window labelled
     '[start-end]' in UTC.  The same table name in two databases gives two
-    rows."""
-    changes = _distinct_changes(records, F.timestamp_seconds("ts_sec").alias("ts"))
+    rows.  Takes raw records or a landed change log."""
+    changes = _once_per_seq(records, "ts")
     counts = window_counts(changes, "ts", size, slide or size)
     return counts.withColumn("label", bracket_label(F.col("window_start"),
                                                     F.col("window_end")))
 
 
 def daily_activity_half_open(records: DataFrame) -> DataFrame:
-    """Changes per table per UTC day, labelled '窗口[ start,end ) '."""
-    changes = _distinct_changes(records, F.timestamp_seconds("ts_sec").alias("ts"))
+    """Changes per table per UTC day, labelled '窗口[ start,end ) '.  Takes raw
+    records or a landed change log."""
+    changes = _once_per_seq(records, "ts")
     counts = window_counts(changes, "ts", "1 day")
     return counts.select("window_start", "db", "tbl", "n",
                          half_open_label(F.col("window_start"),
@@ -63,10 +75,9 @@ def distinct_keys_per_window(records: DataFrame, size: str = "1 hour",
                              rsd: float = 0.01) -> DataFrame:
     """Approximate distinct record keys changed per table per window
     (HyperLogLog++, relative standard deviation ``rsd``).  Copies of a change
-    cannot change a distinct count, so no dedupe step is needed."""
-    valid = valid_records(records).select(
-        F.timestamp_seconds("ts_sec").alias("ts"), topic_db().alias("db"),
-        topic_tbl().alias("tbl"), "record_key")
+    cannot change a distinct count, so no dedupe step is needed.  Takes raw
+    records or a landed change log."""
+    valid = as_change_log(records).select("ts", "db", "tbl", "record_key")
     return (valid.groupBy(F.window("ts", size).alias("w"), "db", "tbl")
             .agg(F.approx_count_distinct("record_key", rsd).alias("keys"))
             .select(F.col("w.start").alias("window_start"), "db", "tbl", "keys"))
@@ -122,10 +133,10 @@ def image_schema_drift(records: DataFrame) -> DataFrame:
     many changes did.  The after image is used, or the before image of a
     delete; a field holding JSON null is present.  Copies are removed while
     each change is still one row (its field names as an array); the
-    exploded rows are then aggregated map-side before the shuffle."""
-    per_change = valid_records(records).select(
-        "seq", topic_db().alias("db"), topic_tbl().alias("tbl"),
-        F.json_object_keys(F.coalesce("after", "before")).alias("fields")).distinct()
+    exploded rows are then aggregated map-side before the shuffle.  Takes
+    raw records or a landed change log."""
+    per_change = _once_per_seq(
+        records, F.json_object_keys(F.coalesce("after", "before")).alias("fields"))
     fields = per_change.select("seq", "db", "tbl", F.explode("fields").alias("field"))
     return fields.groupBy("db", "tbl", "field").agg(
         F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"),
@@ -135,16 +146,16 @@ def image_schema_drift(records: DataFrame) -> DataFrame:
 def activity_by_operation(records: DataFrame, size: str = "10 minutes") -> DataFrame:
     """Changes per table per window split by operation: (window_start,
     window_end, db, tbl, reads, inserts, updates, deletes, n).  Spots delete
-    storms and bulk updates that a plain count hides."""
-    changes = _distinct_changes(records, F.timestamp_seconds("ts_sec").alias("ts"),
-                                F.upper("operation").alias("operation"))
+    storms and bulk updates that a plain count hides.  Takes raw records or
+    a landed change log."""
+    changes = _once_per_seq(records, "ts", "op")
 
-    def count_of(*names):
-        return F.count(F.when(F.col("operation").isin(*names), F.lit(1)))
+    def count_of(op):
+        return F.count(F.when(F.col("op") == op, F.lit(1)))
 
     return (changes.groupBy(F.window("ts", size).alias("w"), "db", "tbl")
-            .agg(count_of("READ").alias("reads"), count_of("CREATE", "INSERT").alias("inserts"),
-                 count_of("UPDATE").alias("updates"), count_of("DELETE").alias("deletes"),
+            .agg(count_of("r").alias("reads"), count_of("c").alias("inserts"),
+                 count_of("u").alias("updates"), count_of("d").alias("deletes"),
                  F.count(F.lit(1)).alias("n"))
             .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                     "db", "tbl", "reads", "inserts", "updates", "deletes", "n"))
@@ -159,9 +170,10 @@ def hot_keys(records: DataFrame, top: int = 10, salt_buckets: int = 64) -> DataF
     ``top`` are kept within each of ``salt_buckets`` hash buckets of the
     keys, and the final ranking runs over those candidates only, so a table
     with a huge number of keys never lands in one task.  The global top-k
-    is always among the per-bucket top-k."""
-    day = F.timestamp_seconds(F.floor(F.col("ts_sec") / 86400) * 86400).alias("window_start")
-    changes = _distinct_changes(records, day, "record_key")
+    is always among the per-bucket top-k.  Takes raw records or a landed
+    change log."""
+    day = F.window("ts", "1 day")["start"].alias("window_start")
+    changes = _once_per_seq(records, day, "record_key")
     counts = changes.groupBy("window_start", "db", "tbl", "record_key").agg(
         F.count(F.lit(1)).alias("changes"))
     order = [F.col("changes").desc(), F.col("record_key").asc()]

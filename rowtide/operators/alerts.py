@@ -82,7 +82,7 @@ def _post_partition(sender: Sender, timeout: float, keep: tuple[str, ...]):
                     code = int(sender(body, timeout))
                 except Exception as exc:  # a failed post is reported, never raised
                     statuses.append("failed")
-                    errors.append(f"{type(exc).__name__}: {exc}")
+                    errors.append(str(exc) or type(exc).__name__)
                     continue
                 if 200 <= code < 300:
                     statuses.append("sent")

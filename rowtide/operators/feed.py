@@ -54,6 +54,16 @@ def change_log(records: DataFrame, distinct: bool = True) -> DataFrame:
         "record_key", "before", "after")
 
 
+def as_change_log(changes: DataFrame) -> DataFrame:
+    """Change-log columns (seq, db, tbl, op, ts, record_key, before, after).
+
+    Raw connector records are validated and reshaped (copies kept); a
+    landed change log (from ``land_feed_by_table``) is used as it is."""
+    if "topic" not in changes.columns:
+        return changes
+    return change_log(changes, distinct=False)
+
+
 def table_changes(records: DataFrame, db: str, tbl: str) -> DataFrame:
     """Valid, distinct records of one table (``db.tbl``), change-log columns
     plus ts_sec, ts_ms and operation."""

@@ -14,8 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.functions import short_op, topic_db, topic_tbl
-from rowtide.operators.feed import valid_records
+from rowtide.operators.feed import as_change_log
 
 
 def last_change_per_key(df: DataFrame, keys: list[str], order: str,
@@ -28,9 +27,9 @@ def last_change_per_key(df: DataFrame, keys: list[str], order: str,
 
 
 def _keyed_changes(records: DataFrame) -> DataFrame:
-    return valid_records(records).select(
-        topic_db().alias("db"), topic_tbl().alias("tbl"), "record_key", "seq",
-        short_op().alias("op"), "before", "after")
+    """Raw records (validated) or a landed change log, keyed for state."""
+    return as_change_log(records).select("db", "tbl", "record_key", "seq", "op", "before",
+                                         "after")
 
 
 def compact_change_log(records: DataFrame) -> DataFrame:
@@ -53,8 +52,9 @@ def state_from_compacted(compacted: DataFrame) -> DataFrame:
 
 def current_state(records: DataFrame) -> DataFrame:
     """The current rows of every captured table: (db, tbl, record_key, op,
-    seq, row).  Same table names in different databases stay apart.  Only
-    op and the after image travel through the shuffle."""
+    seq, row), from raw records or a landed change log.  Same table names in
+    different databases stay apart.  Only op and the after image travel
+    through the shuffle."""
     last = last_change_per_key(_keyed_changes(records), ["db", "tbl", "record_key"], "seq",
                                ["op", "after"])
     return (last.where(F.col("op") != "d")

@@ -85,3 +85,16 @@ def test_hot_keys_two_step_top_k_is_exact(spark):
         top = activity.hot_keys(df, top=4, salt_buckets=buckets).orderBy("rank").collect()
         assert [(r["record_key"], r["changes"]) for r in top] == [
             ('{"id":0}', 39), ('{"id":1}', 5), ('{"id":2}', 5), ('{"id":3}', 5)]
+
+
+def test_reports_over_the_landed_log_equal_reports_over_raw_records(spark, scratch):
+    from rowtide.plans import feed
+    from tests.conftest import data_dir
+    from tests.helpers import rows_of
+    raw = spark.read.schema(schemas.CHANGE_RECORDS).parquet(
+        f"{data_dir('odd')}/change_records.parquet")
+    landed = feed.land_feed_by_table(spark, data_dir("odd"))
+    for report in (activity.table_activity, activity.daily_activity_half_open,
+                   activity.distinct_keys_per_window, activity.image_schema_drift,
+                   activity.activity_by_operation, activity.hot_keys):
+        assert rows_of(report(landed)) == rows_of(report(raw)), report.__name__

@@ -138,3 +138,12 @@ def test_upsert_log_current_state_and_compaction(spark):
     compacted_now = state.upsert_log_current_state(
         upserts.read_upsert_log(state.upsert_log_compaction(df)))
     assert sorted(tuple(r) for r in compacted_now.collect()) == now
+
+
+def test_current_state_over_the_landed_log(spark):
+    from rowtide.plans import feed
+    from tests.conftest import data_dir
+    from tests.helpers import rows_of
+    landed = feed.land_feed_by_table(spark, data_dir("odd"))
+    assert rows_of(state.current_state(landed)) == rows_of(feed.current_state(spark,
+                                                                              data_dir("odd")))

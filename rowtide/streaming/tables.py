@@ -15,8 +15,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from rowtide.functions import short_op, topic_db, topic_tbl
 from rowtide.operators import feed, orders, snapshots, state, upserts
-from rowtide.session import table_exists
-from rowtide.streaming.batches import batch_folder, read_batches, run, write_batch
+from rowtide.streaming.batches import batch_folder, committed, read_batches, run, write_batch
 
 REPLICATED_WITH_POSITION = T.StructType(upserts.REPLICATED_MEMBERS.fields + [
     T.StructField("seq", T.LongType()), T.StructField("op", T.StringType())])
@@ -83,15 +82,13 @@ def members_upsert_log(spark: SparkSession, member_rows: DataFrame, records: Dat
     'snapshot'; then each micro-batch of later crm.members changes (one per
     position, across batches) is written in (key, seq) order.  Columns map
     by position: id to user_id, name to user_name."""
-    snap_folder = batch_folder(out, "snapshot")
-    if not table_exists(spark, snap_folder):
-        snap = upserts.replicate_positional(member_rows.select("id", "name"),
-                                            upserts.REPLICATED_MEMBERS)
-        snap_log = upserts.upsert_messages(
-            snap.select("user_id", "user_name", F.lit(cutover).cast("long").alias("seq"),
-                        F.lit("r").alias("op")),
-            [("user_id", "user_id")], [("user_id", "user_id"), ("user_name", "user_name")])
-        write_batch(snap_log, out, "snapshot")
+    snap = upserts.replicate_positional(member_rows.select("id", "name"),
+                                        upserts.REPLICATED_MEMBERS)
+    snap_log = upserts.upsert_messages(
+        snap.select("user_id", "user_name", F.lit(cutover).cast("long").alias("seq"),
+                    F.lit("r").alias("op")),
+        [("user_id", "user_id")], [("user_id", "user_id"), ("user_name", "user_name")])
+    write_batch(snap_log, out, "snapshot")
 
     changes = (feed.valid_records(records)
                .where((topic_db() == "crm") & (topic_tbl() == "members")
@@ -125,8 +122,7 @@ def orders_mirror(spark: SparkSession, order_rows: DataFrame, records: DataFrame
     batch finds version N committed and leaves the mirror unchanged, and a
     deleted key cannot revive."""
     snap_folder = batch_folder(out, "snapshot")
-    if not table_exists(spark, snap_folder):
-        write_batch(orders.order_snapshot_mirror(order_rows, cutover), out, "snapshot")
+    write_batch(orders.order_snapshot_mirror(order_rows, cutover), out, "snapshot")
 
     changes = (feed.valid_records(records)
                .where((topic_db() == "shop") & (topic_tbl() == "orders")
@@ -135,7 +131,7 @@ def orders_mirror(spark: SparkSession, order_rows: DataFrame, records: DataFrame
 
     def write(batch: DataFrame, batch_id: int) -> None:
         previous = batch_folder(out, batch_id - 1) if batch_id > 0 else snap_folder
-        if batch_id > 0 and not table_exists(spark, previous):
+        if batch_id > 0 and not committed(spark, previous):
             previous = latest_version(spark, out, below=batch_id)
         mirror = spark.read.parquet(previous)
         merged = state.merge_mirror(mirror, orders.order_mirror_changes(batch), "order_id")
@@ -163,10 +159,8 @@ def snapshot_then_changes(spark: SparkSession, order_rows: DataFrame, records: D
                           cutover_ts: datetime) -> StreamingQuery:
     """Land the orders snapshot as the first part of the log (op 'r' at
     ``cutover``), then stream every later change, one row per position."""
-    snap_folder = batch_folder(out, "snapshot")
-    if not table_exists(spark, snap_folder):
-        write_batch(snapshots.snapshot_as_changes(order_rows, "order_id", cutover, cutover_ts),
-                    out, "snapshot")
+    write_batch(snapshots.snapshot_as_changes(order_rows, "order_id", cutover, cutover_ts),
+                out, "snapshot")
     later = (feed.valid_records(records)
              .where((topic_db() == "shop") & (topic_tbl() == "orders"))
              .dropDuplicates(["seq"])

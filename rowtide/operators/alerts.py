@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.operators.envelopes import envelope_fields
+from rowtide.session import ship_by_value
 
 DEFAULT_MENTIONS = ("@all",)
 
@@ -112,6 +113,7 @@ def deliver_alerts(alerts: DataFrame, sender: Sender, timeout: float = 10.0,
     source = alerts.select("alert_id", "payload", *extra)
     if max_concurrency:
         source = source.repartition(max_concurrency)
+    ship_by_value(sender, _post_partition)
     types = {f.name: f.dataType.simpleString() for f in source.schema.fields}
     schema = STATUS_SCHEMA + "".join(f", {k} {types[k]}" for k in keep)
     return source.mapInPandas(_post_partition(sender, timeout, keep), schema)

@@ -10,9 +10,12 @@ without configuration.
 
 from __future__ import annotations
 
+import sys
 import tempfile
 import uuid
 
+from pyspark import cloudpickle
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
@@ -88,6 +91,16 @@ def local_path(path: str) -> str:
     return path
 
 
+def ship_by_value(*functions) -> None:
+    """Serialise the modules of ``functions`` by value when Spark sends them to
+    Python workers, so the workers need not import those modules (for example
+    a sender defined in a job script or a package not installed there)."""
+    for fn in functions:
+        module = sys.modules.get(getattr(fn, "__module__", "") or "")
+        if module is not None and module.__name__ not in ("__main__", "builtins"):
+            cloudpickle.register_pickle_by_value(module)
+
+
 def table_exists(spark: SparkSession, path: str, fmt: str = "parquet") -> bool:
     """True if a table of format ``fmt`` can be read at ``path``."""
     try:
@@ -97,5 +110,5 @@ def table_exists(spark: SparkSession, path: str, fmt: str = "parquet") -> bool:
     return True
 
 
-__all__ = ["build_session", "work_dir", "run_dir", "local_path", "table_exists",
+__all__ = ["build_session", "work_dir", "run_dir", "local_path", "table_exists", "ship_by_value",
            "DEFAULT_CONF"]

@@ -15,6 +15,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from rowtide.functions import short_op, topic_db, topic_tbl
 from rowtide.operators import feed, orders, snapshots, state, upserts
+from rowtide.session import ship_by_value
 from rowtide.streaming.batches import batch_folder, committed, read_batches, run, write_batch
 
 REPLICATED_WITH_POSITION = T.StructType(upserts.REPLICATED_MEMBERS.fields + [
@@ -68,6 +69,7 @@ def retract_changelog(messages: DataFrame, out: str, checkpoint: str) -> Streami
     exactly-once file sink.  Messages must arrive in offset order across
     micro-batches; within a batch they are sorted."""
     decoded = upserts.read_upsert_log(messages)
+    ship_by_value(_retract_group)
     rows = decoded.groupBy("user_id").applyInPandasWithState(
         _retract_group, RETRACTION_SCHEMA, RETRACTION_STATE, "append",
         GroupStateTimeout.NoTimeout)

@@ -1,0 +1,121 @@
+"""A keyed table kept current batch by batch without MERGE.
+
+Rows live in hash buckets of the key.  Each batch writes only the buckets
+its changes touch, as a new folder, plus a manifest naming, for every
+bucket, the batch folder that holds its current rows.  Untouched buckets
+are never copied, nothing is overwritten, and a replayed batch finds its
+manifest committed and changes nothing.  Readers take the newest committed
+manifest.
+
+The number of buckets bounds the manifest (one row per bucket) and sets how
+much a batch rewrites: a batch touching k of n buckets rewrites about k/n
+of the table.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from rowtide.streaming.batches import batch_folder, committed, write_batch
+
+BUCKET = "_bucket"
+
+
+class BucketedTable:
+    def __init__(self, spark: SparkSession, root: str, key: list[str], buckets: int = 64):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.key = list(key)
+        self.buckets = buckets
+
+    @property
+    def data(self) -> str:
+        return f"{self.root}/data"
+
+    @property
+    def manifests(self) -> str:
+        return f"{self.root}/manifest"
+
+    def with_bucket(self, df: DataFrame) -> DataFrame:
+        return df.withColumn(BUCKET, F.pmod(F.xxhash64(*[F.col(k) for k in self.key]),
+                                            F.lit(self.buckets)).cast("int"))
+
+    def _manifest(self, version: str) -> dict[int, str]:
+        rows = self.spark.read.schema("bucket int, batch string").json(
+            batch_folder(self.manifests, version)).collect()
+        return {r["bucket"]: r["batch"] for r in rows}
+
+    def latest_version(self, below: int | None = None) -> str | None:
+        """The newest committed manifest, below batch ``below`` if given.
+
+        A stream's previous batch is normally ``below - 1``; otherwise the
+        manifest folder is listed."""
+        if below is not None and below > 0 \
+                and committed(self.spark, batch_folder(self.manifests, below - 1)):
+            return str(below - 1)
+        try:
+            listed = self.spark.read.schema("bucket int, batch string").json(self.manifests)
+            versions = [r[0] for r in listed.select("batch").distinct().collect()]
+        except AnalysisException:
+            versions = []
+        numbered = sorted((int(v) for v in versions if v is not None and v.isdigit()
+                           and (below is None or int(v) < below)), reverse=True)
+        for v in numbered:
+            if committed(self.spark, batch_folder(self.manifests, v)):
+                return str(v)
+        initial = batch_folder(self.manifests, "initial")
+        return "initial" if committed(self.spark, initial) else None
+
+    def _write_manifest(self, version: str, manifest: dict[int, str]) -> None:
+        rows = [(b, v) for b, v in sorted(manifest.items())]
+        write_batch(self.spark.createDataFrame(rows, "bucket int, batch string").coalesce(1),
+                    self.manifests, version, fmt="json")
+
+    def _bucket_paths(self, manifest: dict[int, str], buckets=None) -> list[str]:
+        chosen = manifest if buckets is None else {b: manifest[b] for b in buckets
+                                                   if b in manifest}
+        return [f"{batch_folder(self.data, v)}/{BUCKET}={b}" for b, v in sorted(chosen.items())]
+
+    def initialize(self, rows: DataFrame) -> None:
+        """Write the starting rows as version 'initial' (once)."""
+        if committed(self.spark, batch_folder(self.manifests, "initial")):
+            return
+        bucketed = self.with_bucket(rows)
+        write_batch(bucketed, self.data, "initial", partition_by=[BUCKET])
+        present = [r[0] for r in self.spark.read.parquet(batch_folder(self.data, "initial"))
+                   .select(BUCKET).distinct().collect()]
+        self._write_manifest("initial", {int(b): "initial" for b in present})
+
+    def merge(self, batch_id: int, changes: DataFrame,
+              merge: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+        """Merge one batch of changes.  ``merge(current_rows, changes)`` gets the
+        current rows of the touched buckets only (empty when none exist yet)
+        and returns their new rows, which become those buckets' version."""
+        version = str(batch_id)
+        if committed(self.spark, batch_folder(self.manifests, version)):
+            return
+        previous = self.latest_version(below=batch_id)
+        manifest = self._manifest(previous) if previous is not None else {}
+        changed = self.with_bucket(changes)
+        touched = sorted(r[0] for r in changed.select(BUCKET).distinct().collect())
+        if touched:
+            paths = self._bucket_paths(manifest, touched)
+            if paths:
+                current = self.spark.read.parquet(*paths)
+            else:
+                current = self.spark.createDataFrame([], changes.schema)
+            merged = merge(current, changed.drop(BUCKET))
+            write_batch(self.with_bucket(merged), self.data, version, partition_by=[BUCKET])
+        self._write_manifest(version, {**manifest, **{b: version for b in touched}})
+
+    def read(self) -> DataFrame:
+        """The current rows (newest committed manifest)."""
+        version = self.latest_version()
+        if version is None:
+            raise FileNotFoundError(f"no committed version under {self.root}")
+        manifest = self._manifest(version)
+        return self.spark.read.parquet(*self._bucket_paths(manifest))

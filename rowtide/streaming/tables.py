@@ -16,11 +16,16 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from rowtide.functions import short_op, topic_db, topic_tbl
 from rowtide.operators import feed, orders, snapshots, state, upserts
 from rowtide.session import ship_by_value
-from rowtide.streaming.batches import batch_folder, committed, read_batches, run, write_batch
+from rowtide.sinks.bucketed import BucketedTable
+from rowtide.streaming.batches import batch_folder, each_batch, read_batches, run, write_batch
 
 REPLICATED_WITH_POSITION = T.StructType(upserts.REPLICATED_MEMBERS.fields + [
     T.StructField("seq", T.LongType()), T.StructField("op", T.StringType())])
 
+# Hash buckets of the streaming orders mirror: a micro-batch rewrites only
+# the buckets its changes fall in.
+MIRROR_BUCKETS = 64
+
 RETRACTION_SCHEMA = "kind string, user_id bigint, user_name string, msg_offset bigint"
 RETRACTION_STATE = "last_offset bigint, present boolean, value string"
 
@@ -115,16 +120,18 @@ def read_upsert_log_folder(spark: SparkSession, out: str) -> DataFrame:
 
 
 def orders_mirror(spark: SparkSession, order_rows: DataFrame, records: DataFrame,
-                  out: str, checkpoint: str, cutover: int) -> StreamingQuery:
+                  out: str, checkpoint: str, cutover: int,
+                  buckets: int = MIRROR_BUCKETS) -> StreamingQuery:
     """Keep the typed orders mirror merged micro-batch by micro-batch.
 
-    Version 'snapshot' is the snapshot at ``cutover``; micro-batch N reads
-    version N-1 (or the snapshot), merges its changes by order_id (largest
-    position wins, tombstones kept) and writes version N once.  A replayed
-    batch finds version N committed and leaves the mirror unchanged, and a
-    deleted key cannot revive."""
-    snap_folder = batch_folder(out, "snapshot")
-    write_batch(orders.order_snapshot_mirror(order_rows, cutover), out, "snapshot")
+    The mirror is a ``BucketedTable`` keyed by order_id that starts as the
+    snapshot at ``cutover``.  Each micro-batch merges its changes into the
+    buckets they touch (largest position wins, tombstones kept), so a batch
+    rewrites only those buckets; a replayed batch finds its manifest
+    committed and leaves the mirror unchanged, and a deleted key cannot
+    revive."""
+    table = BucketedTable(spark, out, ["order_id"], buckets)
+    table.initialize(orders.order_snapshot_mirror(order_rows, cutover))
 
     changes = (feed.valid_records(records)
                .where((topic_db() == "shop") & (topic_tbl() == "orders")
@@ -132,28 +139,16 @@ def orders_mirror(spark: SparkSession, order_rows: DataFrame, records: DataFrame
                .select("seq", short_op().alias("op"), "record_key", "before", "after"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        previous = batch_folder(out, batch_id - 1) if batch_id > 0 else snap_folder
-        if batch_id > 0 and not committed(spark, previous):
-            previous = latest_version(spark, out, below=batch_id)
-        mirror = spark.read.parquet(previous)
-        merged = state.merge_mirror(mirror, orders.order_mirror_changes(batch), "order_id")
-        write_batch(merged, out, batch_id)
-
-    return run(changes.writeStream.foreachBatch(write), checkpoint)
-
+        typed = orders.order_mirror_changes(batch)
+        table.merge(batch_id, typed,
+                    lambda current, new: state.merge_mirror(current, new, "order_id"))
 
-def latest_version(spark: SparkSession, out: str, below: int | None = None) -> str:
-    """Folder of the newest mirror version (optionally below a batch id)."""
-    versions = (read_batches(spark, out).select("batch").distinct()
-                .where(F.col("batch") != "snapshot"))
-    if below is not None:
-        versions = versions.where(F.col("batch").cast("long") < F.lit(below))
-    top = versions.agg(F.max(F.col("batch").cast("long")).alias("b")).first()["b"]
-    return batch_folder(out, "snapshot" if top is None else int(top))
+    return run(changes.writeStream.foreachBatch(each_batch(write)), checkpoint)
 
 
 def read_orders_mirror(spark: SparkSession, out: str) -> DataFrame:
-    return state.mirror_rows(spark.read.parquet(latest_version(spark, out)))
+    """The live rows of a mirror written by ``orders_mirror``."""
+    return state.mirror_rows(BucketedTable(spark, out, ["order_id"]).read())
 
 
 def snapshot_then_changes(spark: SparkSession, order_rows: DataFrame, records: DataFrame,

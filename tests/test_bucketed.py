@@ -1,0 +1,47 @@
+"""The bucketed keyed table: merges rewrite only touched buckets, replays
+change nothing, tombstones keep deleted keys from reviving."""
+
+from __future__ import annotations
+
+import os
+
+from rowtide.operators import state
+from rowtide.sinks.bucketed import BucketedTable
+
+SCHEMA = "id long, name string, seq long, op string"
+
+
+def merge(current, changes):
+    return state.merge_mirror(current, changes, "id")
+
+
+def live(table):
+    return sorted((r["id"], r["name"], r["seq"]) for r in state.mirror_rows(table.read()).collect())
+
+
+def test_merges_replays_and_tombstones(spark, scratch):
+    table = BucketedTable(spark, os.path.join(scratch, "t"), ["id"], buckets=8)
+    table.initialize(spark.createDataFrame([(i, f"n{i}", 0, "r") for i in range(40)], SCHEMA))
+    batch0 = spark.createDataFrame([(1, "one", 5, "u"), (2, None, 6, "d"), (100, "new", 7, "c")],
+                                   SCHEMA)
+    table.merge(0, batch0, merge)
+    expected = sorted([(i, f"n{i}", 0) for i in range(40) if i not in (1, 2)]
+                      + [(1, "one", 5), (100, "new", 7)])
+    assert live(table) == expected
+    # A replay of batch 0, even with other rows, leaves the table unchanged.
+    table.merge(0, spark.createDataFrame([(3, "x", 9, "u")], SCHEMA), merge)
+    assert live(table) == expected
+    # An older change of the deleted key, arriving later, does not revive it.
+    table.merge(1, spark.createDataFrame([(2, "old", 3, "u")], SCHEMA), merge)
+    assert live(table) == expected
+    # Only the touched bucket was written for batch 1.
+    written = [d for d in os.listdir(os.path.join(scratch, "t", "data", "batch=1"))
+               if d.startswith("_bucket=")]
+    assert len(written) == 1
+
+
+def test_empty_batch_keeps_the_manifest(spark, scratch):
+    table = BucketedTable(spark, os.path.join(scratch, "t"), ["id"], buckets=4)
+    table.initialize(spark.createDataFrame([(1, "a", 0, "r")], SCHEMA))
+    table.merge(0, spark.createDataFrame([], SCHEMA), merge)
+    assert live(table) == [(1, "a", 0)]

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from rowtide.functions.temporal import utc_second_text
 
-# Prefix of the half-open window label ("window" in Chinese), as printed by
-# the original job's window printer.
+# Prefix of the half-open window label: the word "window" in Chinese, as
+# existing dashboards of this label style expect it.
 HALF_OPEN_PREFIX = "窗口"
 
 

@@ -34,7 +34,8 @@ def test_payload_shape(spark):
 
 
 def test_payload_escaping_and_deletes(spark):
-    # Made-up camera row holding a quote, a backslash, a newline and non-ASCII text.
+    # Made up for the test: a camera row holding a quote, a backslash, a newline and
+    # non-ASCII text, a delete, a tombstone and a truncated message.
     tricky = {"id": 2, "note": 'say "hi"\\ there\nnext ünï ☃', "gone": None}
     df = messages(spark, [envelope("u", tricky, {"id": 2}), envelope("d", None, {"id": 3}),
                           None, envelope("c", {"id": 4})[:30]])

@@ -85,6 +85,8 @@ def test_parse_rejects_and_tombstones(spark):
                         "source": {"db": "monitor", "table": "camera_status", "ts_ms": 5,
                                    "file": "binlog.1", "pos": 10, "row": 0},
                         "op": "c", "ts_ms": 6})
+    # Made up for the test: a tombstone, a truncated message, a non-object value
+    # and a resent copy.
     rows = [(1, '{"id":1}', value), (2, '{"id":1}', None), (3, '{"id":1}', value[:40]),
             (4, '{"id":1}', "[1, 2]"), (5, '{"id":1}', value)]
     messages = spark.createDataFrame(

@@ -185,3 +185,22 @@ def hot_keys(records: DataFrame, top: int = 10, salt_buckets: int = 64) -> DataF
     return (candidates.withColumn("rank", F.row_number().over(overall))
             .where(F.col("rank") <= top)
             .select("window_start", "db", "tbl", "record_key", "changes", "rank"))
+
+
+def noop_updates(records: DataFrame) -> DataFrame:
+    """Updates that change nothing, per table: (db, tbl, updates, noop_updates,
+    first_seq, last_seq), the last two over the no-op updates.  Images are
+    compared as JSON values (key order and number spelling do not matter),
+    so a resent identical row counts, a changed field does not.  Takes raw
+    records or a landed change log."""
+    def canonical(col):
+        return F.to_json(F.parse_json(F.col(col)))
+
+    updates = _once_per_seq(records, "op", canonical("before").alias("b"),
+                            canonical("after").alias("a")).where(F.col("op") == "u")
+    same = F.col("a").eqNullSafe(F.col("b"))
+    return updates.groupBy("db", "tbl").agg(
+        F.count(F.lit(1)).alias("updates"),
+        F.count(F.when(same, F.lit(1))).alias("noop_updates"),
+        F.min(F.when(same, F.col("seq"))).alias("first_seq"),
+        F.max(F.when(same, F.col("seq"))).alias("last_seq"))

@@ -58,8 +58,18 @@ def standard_envelope(spark: SparkSession, folder: str) -> DataFrame:
     return envelopes.standard_envelope(read_change_records(spark, folder))
 
 
-def current_state(spark: SparkSession, folder: str) -> DataFrame:
-    return state.current_state(read_change_records(spark, folder))
+def _changes(spark: SparkSession, folder: str, landed: str | None) -> DataFrame:
+    """The raw feed of ``folder``, or the landed change log at ``landed`` (one
+    row per position, partitioned by db and tbl), which spares each report
+    its own dedupe shuffle."""
+    if landed:
+        return spark.read.parquet(landed).select(
+            "seq", "db", "tbl", "op", "ts", "record_key", "before", "after")
+    return read_change_records(spark, folder)
+
+
+def current_state(spark: SparkSession, folder: str, landed: str | None = None) -> DataFrame:
+    return state.current_state(_changes(spark, folder, landed))
 
 
 def state_as_of(spark: SparkSession, folder: str,
@@ -79,13 +89,13 @@ def captured_tables(spark: SparkSession, folder: str) -> DataFrame:
     return activity.captured_tables(read_change_records(spark, folder))
 
 
-def image_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
-    return activity.image_schema_drift(read_change_records(spark, folder))
+def image_schema_drift(spark: SparkSession, folder: str, landed: str | None = None) -> DataFrame:
+    return activity.image_schema_drift(_changes(spark, folder, landed))
 
 
 def table_activity(spark: SparkSession, folder: str, size: str = "10 minutes",
-                   slide: str | None = None) -> DataFrame:
-    return activity.table_activity(read_change_records(spark, folder), size, slide)
+                   slide: str | None = None, landed: str | None = None) -> DataFrame:
+    return activity.table_activity(_changes(spark, folder, landed), size, slide)
 
 
 def sliding_table_activity(spark: SparkSession, folder: str) -> DataFrame:
@@ -128,10 +138,15 @@ def change_feed_activity_job(spark: SparkSession, folder: str,
     return write_once(counts, run_dir(spark, "change-feed-activity"))
 
 
-def activity_by_operation(spark: SparkSession, folder: str,
-                          size: str = "10 minutes") -> DataFrame:
-    return activity.activity_by_operation(read_change_records(spark, folder), size)
+def activity_by_operation(spark: SparkSession, folder: str, size: str = "10 minutes",
+                          landed: str | None = None) -> DataFrame:
+    return activity.activity_by_operation(_changes(spark, folder, landed), size)
+
+
+def hot_keys_report(spark: SparkSession, folder: str, top: int = 10,
+                    landed: str | None = None) -> DataFrame:
+    return activity.hot_keys(_changes(spark, folder, landed), top)
 
 
-def hot_keys_report(spark: SparkSession, folder: str, top: int = 10) -> DataFrame:
-    return activity.hot_keys(read_change_records(spark, folder), top)
+def noop_updates(spark: SparkSession, folder: str, landed: str | None = None) -> DataFrame:
+    return activity.noop_updates(_changes(spark, folder, landed))

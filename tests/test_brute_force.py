@@ -14,6 +14,7 @@ import pytest
 
 from rowtide.plans import alerting, feed, tables
 from tests.conftest import data_dir
+from tests.helpers import rows_of
 
 SF = "sf0.01"
 EPOCH = dt.datetime(1970, 1, 1)
@@ -330,3 +331,28 @@ def test_approximate_reports(spark, records):
             target = q * n
             ranks = [i + 1 for i, v in enumerate(values) if v == got_value]
             assert ranks and min(abs(rank - target) for rank in ranks) <= 0.01 * n + 1
+
+
+def test_noop_updates(spark, records):
+    want = defaultdict(lambda: [0, 0, None, None])
+    for r in once_per_seq([r for r in records if valid(r) and r["operation"] == "UPDATE"]):
+        db, tbl = r["topic"].split(".")[1:3]
+        entry = want[(db, tbl)]
+        entry[0] += 1
+        if canon(exact(r["before"])) == canon(exact(r["after"])):
+            entry[1] += 1
+            entry[2] = r["seq"] if entry[2] is None else min(entry[2], r["seq"])
+            entry[3] = r["seq"] if entry[3] is None else max(entry[3], r["seq"])
+    got = {(r["db"], r["tbl"]): [r["updates"], r["noop_updates"], r["first_seq"], r["last_seq"]]
+           for r in feed.noop_updates(spark, data_dir(SF)).collect()}
+    assert got == dict(want)
+    assert sum(v[1] for v in got.values()) > 0
+
+
+def test_reports_read_the_landed_log(spark, scratch):
+    landed = os.path.join(scratch, "landed")
+    feed.land_feed_by_table(spark, data_dir(SF)).write.partitionBy("db", "tbl").parquet(landed)
+    for job in (feed.current_state, feed.table_activity, feed.image_schema_drift,
+                feed.activity_by_operation, feed.hot_keys_report, feed.noop_updates):
+        assert rows_of(job(spark, data_dir(SF), landed=landed)) == \
+            rows_of(job(spark, data_dir(SF))), job.__name__

@@ -27,11 +27,13 @@ def dedupe_redelivered_records(spark: SparkSession, folder: str) -> DataFrame:
     return write_once(deduped, run_dir(spark, "deduped-feed"))
 
 
-def land_feed_by_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Land valid changes as a change-log table partitioned by db and tbl, and
-    quarantine malformed records beside it."""
+def land_feed_by_table(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Land valid changes as a change-log table partitioned by db and tbl
+    (``out/changes``), and quarantine malformed records beside it
+    (``out/rejects``).  ``out`` must not exist yet; by default it is a new
+    folder under the working folder."""
     records = read_change_records(spark, folder)
-    out = run_dir(spark, "landed-feed")
+    out = out or run_dir(spark, "landed-feed")
     write_once(feed.malformed_records(records), f"{out}/rejects")
     landed = write_partitioned(feed.change_log(records), f"{out}/changes", ["db", "tbl"])
     return landed.select("seq", "db", "tbl", "op", "ts", "record_key", "before", "after")

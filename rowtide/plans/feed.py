@@ -10,6 +10,7 @@ from rowtide.operators import activity, envelopes, feed, state
 from rowtide.plans import defaults
 from rowtide.session import run_dir
 from rowtide.sinks import read_lines, write_once, write_partitioned
+from rowtide.sinks.bucketed import BucketedTable
 from rowtide.sinks import write_lines as write_text
 from rowtide.sources import read_capture_list, read_change_records
 
@@ -87,6 +88,16 @@ def compact_change_log(spark: SparkSession, folder: str, batch_id: int = 0) -> D
     return write_once(compacted, f"{run_dir(spark, 'compacted-log')}/batch={batch_id}")
 
 
+def compact_change_log_batch(spark: SparkSession, records: DataFrame, root: str,
+                             batch_id: int, buckets: int = 64) -> DataFrame:
+    """Fold a batch of records into the compacted log at ``root`` and return
+    the compacted log after it.  Only the hash buckets the batch touches are
+    rewritten; a batch id already merged changes nothing."""
+    table = BucketedTable(spark, root, ["db", "tbl", "record_key"], buckets)
+    state.compact_into(table, batch_id, records)
+    return table.read()
+
+
 def captured_tables(spark: SparkSession, folder: str) -> DataFrame:
     return activity.captured_tables(read_change_records(spark, folder))
 

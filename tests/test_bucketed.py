@@ -45,3 +45,24 @@ def test_empty_batch_keeps_the_manifest(spark, scratch):
     table.initialize(spark.createDataFrame([(1, "a", 0, "r")], SCHEMA))
     table.merge(0, spark.createDataFrame([], SCHEMA), merge)
     assert live(table) == [(1, "a", 0)]
+
+
+def test_incremental_compaction_builds_on_earlier_batches(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from rowtide.plans import feed
+    from rowtide.sources import read_change_records
+    from tests.conftest import data_dir
+    from tests.helpers import rows_of
+    records = read_change_records(spark, data_dir("odd"))
+    cut = records.approxQuantile("seq", [0.3, 0.7], 0.0)
+    root = os.path.join(scratch, "compacted")
+    parts = [records.where(F.col("seq") <= cut[0]),
+             records.where((F.col("seq") > cut[0]) & (F.col("seq") <= cut[1])),
+             records.where(F.col("seq") > cut[1])]
+    for batch_id, part in enumerate(parts):
+        compacted = feed.compact_change_log_batch(spark, part, root, batch_id)
+    # A replay of an earlier batch changes nothing.
+    compacted = feed.compact_change_log_batch(spark, parts[0], root, 1)
+    assert rows_of(state.state_from_compacted(compacted)) == rows_of(state.current_state(records))
+    assert rows_of(compacted) == rows_of(state.compact_change_log(records))

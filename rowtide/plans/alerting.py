@@ -16,6 +16,7 @@ CAMERA_DB, CAMERA_TABLE = "monitor", "camera_status"
 
 
 def parse_standard_envelope(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed envelope messages as change-log columns; unparseable values kept in ``corrupt``."""
     return envelopes.parse_standard_envelope(read_envelope_messages(spark, folder))
 
 
@@ -26,11 +27,14 @@ def reject_corrupt_envelopes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def after_images(spark: SparkSession, folder: str) -> DataFrame:
+    """The new row of each parseable envelope message, without null fields; deletes give
+    nothing."""
     return envelopes.after_images(read_envelope_messages(spark, folder))
 
 
 def alert_payloads(spark: SparkSession, folder: str,
                    mentions: list[str] | None = None) -> DataFrame:
+    """Webhook text messages with a mention list for each new or changed row."""
     return alerts.alert_payloads(read_envelope_messages(spark, folder),
                                  mentions or defaults.ALERT_MENTIONS)
 

@@ -58,6 +58,8 @@ def compact_envelope(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def standard_envelope(spark: SparkSession, folder: str) -> DataFrame:
+    """Standard change envelopes (before, after, source, op, ts_ms), one per position, for
+    consumers of the usual CDC message shape."""
     return envelopes.standard_envelope(read_change_records(spark, folder))
 
 
@@ -72,11 +74,14 @@ def _changes(spark: SparkSession, folder: str, landed: str | None) -> DataFrame:
 
 
 def current_state(spark: SparkSession, folder: str, landed: str | None = None) -> DataFrame:
+    """The current rows of every captured table: the last change per key wins and a final
+    delete removes the key."""
     return state.current_state(_changes(spark, folder, landed))
 
 
 def state_as_of(spark: SparkSession, folder: str,
                 as_of: int = defaults.DEFAULT_AS_OF) -> DataFrame:
+    """The rows of every captured table as they stood at feed position ``as_of``."""
     return state.state_as_of(read_change_records(spark, folder), as_of)
 
 
@@ -99,37 +104,46 @@ def compact_change_log_batch(spark: SparkSession, records: DataFrame, root: str,
 
 
 def captured_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Inventory of the tables in the feed: first and last position and counts per operation."""
     return activity.captured_tables(read_change_records(spark, folder))
 
 
 def image_schema_drift(spark: SparkSession, folder: str, landed: str | None = None) -> DataFrame:
+    """Each table's image fields over time: first and last position and how many changes
+    carried them."""
     return activity.image_schema_drift(_changes(spark, folder, landed))
 
 
 def table_activity(spark: SparkSession, folder: str, size: str = "10 minutes",
                    slide: str | None = None, landed: str | None = None) -> DataFrame:
+    """Changes per table per window (default ten minutes, tumbling) with a '[start-end]' label."""
     return activity.table_activity(_changes(spark, folder, landed), size, slide)
 
 
 def sliding_table_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Changes per table over ten-minute windows starting every five minutes."""
     return activity.table_activity(read_change_records(spark, folder),
                                    "10 minutes", "5 minutes")
 
 
 def daily_activity_half_open_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Changes per table per UTC day with the half-open '窗口[ start,end ) ' label."""
     return activity.daily_activity_half_open(read_change_records(spark, folder))
 
 
 def distinct_keys_per_window_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate distinct keys changed per table per hour, for dashboards over large feeds."""
     return activity.distinct_keys_per_window(read_change_records(spark, folder))
 
 
 def arrival_lag_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Capture delay per table (commit second to connector time): count, p50, p99 and maximum."""
     return activity.arrival_lag_quantiles(read_change_records(spark, folder))
 
 
 def late_arrivals(spark: SparkSession, folder: str,
                   threshold_ms: int = defaults.LATE_THRESHOLD_MS) -> DataFrame:
+    """Changes that reached the feed more than ``threshold_ms`` after their commit."""
     return activity.late_arrivals(read_change_records(spark, folder), threshold_ms)
 
 
@@ -153,13 +167,16 @@ def change_feed_activity_job(spark: SparkSession, folder: str,
 
 def activity_by_operation(spark: SparkSession, folder: str, size: str = "10 minutes",
                           landed: str | None = None) -> DataFrame:
+    """Changes per table per ten-minute window split into reads, inserts, updates and deletes."""
     return activity.activity_by_operation(_changes(spark, folder, landed), size)
 
 
 def hot_keys_report(spark: SparkSession, folder: str, top: int = 10,
                     landed: str | None = None) -> DataFrame:
+    """The ``top`` keys with the most changes per table per UTC day, to find skew early."""
     return activity.hot_keys(_changes(spark, folder, landed), top)
 
 
 def noop_updates(spark: SparkSession, folder: str, landed: str | None = None) -> DataFrame:
+    """Per table, the updates whose before and after images are equal, to find wasteful writers."""
     return activity.noop_updates(_changes(spark, folder, landed))

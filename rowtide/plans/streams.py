@@ -43,6 +43,7 @@ def _dirs(spark: SparkSession, name: str, out: str | None, checkpoint: str | Non
 def stream_land_feed(spark: SparkSession, folder: str, source: str | None = None,
                      max_files: int | None = None, out: str | None = None,
                      checkpoint: str | None = None) -> DataFrame:
+    """Land the streamed feed partitioned by db and tbl, one row per position, rejects aside."""
     out, checkpoint = _dirs(spark, "land-feed", out, checkpoint)
     stream_feed.land_feed(_stream(spark, folder, "change_records", source, max_files),
                           out, checkpoint)
@@ -111,6 +112,7 @@ def change_feed_publish_job(spark: SparkSession, folder: str, source: str | None
 def stream_current_state(spark: SparkSession, folder: str, source: str | None = None,
                          max_files: int | None = None, out: str | None = None,
                          checkpoint: str | None = None) -> DataFrame:
+    """Keep the current rows of every table up to date as changes stream in, deletes included."""
     out, checkpoint = _dirs(spark, "current-state", out, checkpoint)
     stream_feed.current_state(_stream(spark, folder, "change_records", source, max_files),
                               out, checkpoint)
@@ -120,6 +122,7 @@ def stream_current_state(spark: SparkSession, folder: str, source: str | None =
 def stream_table_activity(spark: SparkSession, folder: str, source: str | None = None,
                           max_files: int | None = None, out: str | None = None,
                           checkpoint: str | None = None) -> DataFrame:
+    """Per-table ten-minute counts kept up to date as changes stream in, late ones included."""
     out, checkpoint = _dirs(spark, "table-activity", out, checkpoint)
     stream_feed.table_activity(_stream(spark, folder, "change_records", source, max_files),
                                out, checkpoint)
@@ -142,6 +145,7 @@ def stream_changes_since(spark: SparkSession, folder: str, start: int | None = N
 def stream_retract_changelog(spark: SparkSession, folder: str, source: str | None = None,
                              max_files: int | None = None, out: str | None = None,
                              checkpoint: str | None = None) -> DataFrame:
+    """Stream the upsert topic as +I, -U, +U and -D rows, recalling each key's value in state."""
     out, checkpoint = _dirs(spark, "retractions", out, checkpoint)
     stream_tables.retract_changelog(_stream(spark, folder, "upsert_messages", source, max_files),
                                     out, checkpoint)
@@ -151,6 +155,7 @@ def stream_retract_changelog(spark: SparkSession, folder: str, source: str | Non
 def stream_upsert_log(spark: SparkSession, folder: str, source: str | None = None,
                       max_files: int | None = None, cutover: int = defaults.SNAPSHOT_CUTOVER,
                       out: str | None = None, checkpoint: str | None = None) -> DataFrame:
+    """Replicate the members table continuously into an upsert log keyed by user_id."""
     out, checkpoint = _dirs(spark, "members-upsert-log", out, checkpoint)
     stream_tables.members_upsert_log(
         spark, read_member_rows(spark, folder),
@@ -170,6 +175,7 @@ def replicate_members_job(spark: SparkSession, folder: str, source: str | None =
 def stream_orders_mirror(spark: SparkSession, folder: str, source: str | None = None,
                          max_files: int | None = None, cutover: int = defaults.SNAPSHOT_CUTOVER,
                          out: str | None = None, checkpoint: str | None = None) -> DataFrame:
+    """Keep the typed orders mirror merged micro-batch by micro-batch."""
     out, checkpoint = _dirs(spark, "orders-mirror", out, checkpoint)
     stream_tables.orders_mirror(spark, read_order_rows(spark, folder),
                                 _stream(spark, folder, "change_records", source, max_files),
@@ -183,6 +189,7 @@ def stream_snapshot_then_changes(spark: SparkSession, folder: str, source: str |
                                  cutover_ts: datetime = defaults.SNAPSHOT_TIME,
                                  out: str | None = None,
                                  checkpoint: str | None = None) -> DataFrame:
+    """Land the orders snapshot, then stream every later change, as one change log."""
     out, checkpoint = _dirs(spark, "snapshot-then-changes", out, checkpoint)
     stream_tables.snapshot_then_changes(
         spark, read_order_rows(spark, folder),
@@ -196,6 +203,7 @@ def stream_camera_alerts(spark: SparkSession, folder: str, sender: Sender,
                          start_offset: int = -1, source: str | None = None,
                          max_files: int | None = None, out: str | None = None,
                          checkpoint: str | None = None) -> DataFrame:
+    """The alerting job as a stream: camera alerts posted per micro-batch with statuses."""
     out, checkpoint = _dirs(spark, "camera-alerts", out, checkpoint)
     stream_alerts.camera_alert_stream(
         spark, _stream(spark, folder, "envelope_messages", source, max_files), out, checkpoint,
@@ -206,6 +214,7 @@ def stream_camera_alerts(spark: SparkSession, folder: str, sender: Sender,
 def table_activity_processing_time(spark: SparkSession, folder: str, source: str | None = None,
                                    max_files: int | None = None, out: str | None = None,
                                    checkpoint: str | None = None) -> DataFrame:
+    """Changes per table per 10 ms window of processing time, as records arrive."""
     out, checkpoint = _dirs(spark, "activity-processing-time", out, checkpoint)
     stream_activity.processing_time_activity(
         _stream(spark, folder, "change_records", source, max_files), out, checkpoint)
@@ -216,6 +225,7 @@ def table_activity_watermarked(spark: SparkSession, folder: str, source: str | N
                                max_files: int | None = None, delay: str = "1 hour",
                                out: str | None = None,
                                checkpoint: str | None = None) -> DataFrame:
+    """Per-table window counts on change time with a watermark bounding state."""
     out, checkpoint = _dirs(spark, "activity-watermarked", out, checkpoint)
     stream_activity.watermarked_activity(
         _stream(spark, folder, "change_records", source, max_files), out, checkpoint,

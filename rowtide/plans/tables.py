@@ -39,6 +39,7 @@ def normalize_temporals(spark: SparkSession, folder: str, zone: str = "UTC") ->
 
 
 def normalize_image_temporals(spark: SparkSession, folder: str, zone: str = "UTC") -> DataFrame:
+    """The orders changes with their date and time fields written as standard text in ``zone``."""
     return orders.order_image_temporals(_orders_changes(spark, folder), zone)
 
 

@@ -13,10 +13,12 @@ from rowtide.sources import read_member_rows, read_upsert_messages
 
 
 def read_upsert_log(spark: SparkSession, folder: str) -> DataFrame:
+    """The members upsert topic decoded into typed upserts and deletes ordered by offset."""
     return upserts.read_upsert_log(read_upsert_messages(spark, folder))
 
 
 def upsert_log_current_state(spark: SparkSession, folder: str) -> DataFrame:
+    """What the replicated members table holds now, from its upsert topic."""
     return state.upsert_log_current_state(read_upsert_log(spark, folder))
 
 
@@ -44,10 +46,12 @@ def read_replicated_members_job(spark: SparkSession, folder: str,
 
 
 def replicate_positional(spark: SparkSession, folder: str) -> DataFrame:
+    """The members snapshot copied into (user_id, user_name) by column position."""
     return upserts.replicate_positional(read_member_rows(spark, folder),
                                         upserts.REPLICATED_MEMBERS)
 
 
 def with_processing_time(spark: SparkSession, folder: str,
                          clock: datetime | None = None) -> DataFrame:
+    """The members snapshot with the time the batch was processed."""
     return upserts.with_processing_time(read_member_rows(spark, folder), clock)

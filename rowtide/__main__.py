@@ -1,6 +1,6 @@
 """Run one job from the command line.
 
-    spark-submit -m rowtide current_state /data/cdc --out /data/out/state
+    spark-submit --py-files rowtide.zip rowtide/__main__.py current_state /data/cdc --out /data/out/state
     python -m rowtide table_activity /data/cdc --out /data/out/activity --format json
     python -m rowtide --list
 

@@ -113,18 +113,27 @@ def match_capture_list(tables: DataFrame, capture_list: DataFrame) -> DataFrame:
             .select(tables["server"], tables["db"], tables["tbl"], "entry_id"))
 
 
+# Largest number of captured tables filtered by an IN list; beyond it the
+# captured topics are joined instead.
+TOPIC_LIST_LIMIT = 10_000
+
+
 def captured_records(records: DataFrame, capture_list: DataFrame) -> DataFrame:
     """Valid records of tables that some enabled capture-list entry names.
 
     The regular expressions are matched once per table, not per record: the
-    feed's distinct tables are matched against the list, and the captured
-    topics then filter the feed through a size-checked broadcast join."""
+    feed's distinct tables are matched against the list.  The captured
+    topics (one per table, at most ``TOPIC_LIST_LIMIT`` of them) then filter
+    the feed as an IN list, a narrow filter with no join; a longer list is
+    joined instead."""
     valid = valid_records(records)
     captured = (match_capture_list(feed_tables(valid), capture_list)
                 .select(F.concat_ws(".", "server", "db", "tbl").alias("_topic"))
                 .distinct())
     # A topic with more than three parts keeps its first three for matching.
     key = F.concat_ws(".", topic_server(), topic_db(), topic_tbl())
-    with_key = valid.withColumn("_topic", key)
-    return (with_key.join(broadcast_if_small(captured), "_topic", "left_semi")
+    found = [r["_topic"] for r in captured.limit(TOPIC_LIST_LIMIT + 1).collect()]
+    if len(found) <= TOPIC_LIST_LIMIT:
+        return valid.where(key.isin(found)) if found else valid.where(F.lit(False))
+    return (valid.withColumn("_topic", key).join(captured, "_topic", "left_semi")
             .drop("_topic"))

@@ -191,16 +191,18 @@ def noop_updates(records: DataFrame) -> DataFrame:
     """Updates that change nothing, per table: (db, tbl, updates, noop_updates,
     first_seq, last_seq), the last two over the no-op updates.  Images are
     compared as JSON values (key order and number spelling do not matter),
-    so a resent identical row counts, a changed field does not.  Takes raw
-    records or a landed change log."""
-    def canonical(col):
-        return F.to_json(F.parse_json(F.col(col)))
-
-    updates = _once_per_seq(records, "op", canonical("before").alias("b"),
-                            canonical("after").alias("a")).where(F.col("op") == "u")
-    same = F.col("a").eqNullSafe(F.col("b"))
+    so a resent identical row counts, a changed field does not.
+
+    The comparison runs before the dedupe step (copies agree on it), so only
+    a flag per change crosses the shuffle, and identical texts are not
+    parsed at all.  Takes raw records or a landed change log."""
+    before, after = F.col("before"), F.col("after")
+    same_value = F.to_json(F.parse_json(before)).eqNullSafe(F.to_json(F.parse_json(after)))
+    same = F.when(before.eqNullSafe(after), F.lit(True)).otherwise(same_value)
+    # The filter on op is pushed below the dedupe step by the optimizer.
+    updates = _once_per_seq(records, "op", same.alias("same")).where(F.col("op") == "u")
     return updates.groupBy("db", "tbl").agg(
         F.count(F.lit(1)).alias("updates"),
-        F.count(F.when(same, F.lit(1))).alias("noop_updates"),
-        F.min(F.when(same, F.col("seq"))).alias("first_seq"),
-        F.max(F.when(same, F.col("seq"))).alias("last_seq"))
+        F.count(F.when(F.col("same"), F.lit(1))).alias("noop_updates"),
+        F.min(F.when(F.col("same"), F.col("seq"))).alias("first_seq"),
+        F.max(F.when(F.col("same"), F.col("seq"))).alias("last_seq"))

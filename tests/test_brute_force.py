@@ -356,3 +356,44 @@ def test_reports_read_the_landed_log(spark, scratch):
                 feed.activity_by_operation, feed.hot_keys_report, feed.noop_updates):
         assert rows_of(job(spark, data_dir(SF), landed=landed)) == \
             rows_of(job(spark, data_dir(SF))), job.__name__
+
+
+@pytest.mark.parametrize("zone", ["UTC", "America/Los_Angeles"])
+def test_normalize_image_temporals(spark, records, zone):
+    from zoneinfo import ZoneInfo
+    got = {r["seq"]: r for r in tables.normalize_image_temporals(spark, data_dir(SF), zone)
+           .collect()}
+    changes = order_changes(records)
+    assert set(got) == {r["seq"] for r in changes}
+
+    def shifted(image):
+        if image.get("updated_at") is None:
+            return None
+        instant = image["updated_at"].replace(tzinfo=dt.timezone.utc)
+        return clock_text(instant.astimezone(ZoneInfo(zone)).replace(tzinfo=None))
+
+    for r in changes:
+        a, b, row = decode(exact(r["after"])), decode(exact(r["before"])), got[r["seq"]]
+        assert row["op"] == short_op(r["operation"])
+        assert row["order_date"] == (a["order_date"].isoformat() if a.get("order_date") else None)
+        assert row["pickup_time"] == time_text(a.get("pickup_time"))
+        assert row["created_at"] == (clock_text(a["created_at"]) if a.get("created_at") else None)
+        assert row["updated_at"] == shifted(a) and row["b_updated_at"] == shifted(b)
+
+
+def test_reject_corrupt_envelopes(spark, messages):
+    got = sorted((r["msg_offset"], r["msg_value"]) for r in
+                 alerting.reject_corrupt_envelopes(spark, data_dir(SF)).collect())
+    want = sorted((m["msg_offset"], m["msg_value"]) for m in messages
+                  if m["msg_value"] is not None and parse_object(m["msg_value"]) is None)
+    assert got == want and got
+
+
+def test_publish_job_sends_each_captured_line_without_a_key(spark, records):
+    from rowtide.plans import streams
+    published = streams.change_feed_publish_job(spark, data_dir(SF)).collect()
+    ledger = streams.change_feed_job(spark, data_dir(SF)).collect()
+    assert {r["key"] for r in published} == {None}
+    assert Counter(r["value"] for r in published) == Counter(r["line"] for r in ledger)
+    captured = [r for r in records if valid(r) and r["topic"].split(".")[1] != "billing"]
+    assert len(published) <= len(captured)

@@ -147,3 +147,26 @@ def test_change_feed_job_lines_and_rejects(spark, scratch):
     assert rejects.count() + captured <= records.count()
     for row in ledger.limit(50).collect():
         assert set(json.loads(row["line"])) == {"database", "table", "before", "after", "op", "ts"}
+
+
+def test_camera_alert_stream_equals_the_batch_job(spark, scratch):
+    from rowtide.plans import alerting
+
+    def sender(body, timeout):
+        return 503 if body.endswith('"]}}') and "online" in body else 200
+
+    source = land_table(spark, scratch, "envelope_messages", order="msg_offset")
+    streamed = streams.stream_camera_alerts(spark, data_dir(SF), sender, -1, source, 1)
+    batch = alerting.camera_alert_job(spark, data_dir(SF), sender)
+    assert rows_of(streamed) == rows_of(batch)
+    assert {r["status"] for r in batch.collect()} == {"sent", "failed"}
+
+
+def test_current_state_stream_equals_batch_on_odd_rows(spark, scratch):
+    odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    records = spark.read.parquet(os.path.join(odd, "change_records.parquet"))
+    source = os.path.join(scratch, "odd-landing")
+    for i, part in enumerate(records.randomSplit([1.0, 1.0, 1.0], seed=3)):
+        part.coalesce(1).write.parquet(f"{source}/part-{i:03d}")
+    streamed = streams.stream_current_state(spark, odd, source, max_files=1)
+    assert rows_of(streamed) == rows_of(feed.current_state(spark, odd))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.functions import (compact_op, image_object, image_object_or_empty, short_op,
+from rowtide.functions import (compact_op, image_object_or_empty, short_op,
                                topic_db, topic_server, topic_tbl)
 from rowtide.operators.feed import dedupe_redelivered, valid_records
 
@@ -146,10 +146,3 @@ def after_images(messages: DataFrame) -> DataFrame:
     deletes and tombstones give nothing.  Null fields are left out."""
     return (envelope_fields(messages).where(F.col("after").isNotNull())
             .select("msg_offset", "after"))
-
-
-def record_after_images(records: DataFrame) -> DataFrame:
-    """(seq, after) of connector records with an after image, null fields left
-    out; repeats kept."""
-    return (valid_records(records).where(F.col("after").isNotNull())
-            .select("seq", image_object("after").alias("after")))

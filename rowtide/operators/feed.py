@@ -36,12 +36,6 @@ def dedupe_redelivered(records: DataFrame) -> DataFrame:
     return records.dropDuplicates(["seq"])
 
 
-def with_source(records: DataFrame) -> DataFrame:
-    """Adds server, db and tbl (topic parts 1 to 3, case kept)."""
-    return records.select("*", topic_server().alias("server"), topic_db().alias("db"),
-                          topic_tbl().alias("tbl"))
-
-
 def change_log(records: DataFrame, distinct: bool = True) -> DataFrame:
     """Valid records as the change log (seq, db, tbl, op, ts, record_key,
     before, after), one row per feed position unless ``distinct`` is off."""

@@ -48,6 +48,18 @@ def change_log(records: DataFrame, distinct: bool = True) -> DataFrame:
         "record_key", "before", "after")
 
 
+def landed_change_log(records: DataFrame) -> DataFrame:
+    """The change log laid out for a table partitioned by db and tbl.
+
+    One range exchange on (db, tbl, seq) both removes copies (they share
+    their topic and position, so they meet in one task) and groups each
+    table's changes into few tasks, so the partitioned write makes about one
+    file per task instead of one per task and table, while a hot table is
+    still split over many tasks by position."""
+    log = change_log(records, distinct=False)
+    return log.repartitionByRange("db", "tbl", "seq").dropDuplicates(["db", "tbl", "seq"])
+
+
 def as_change_log(changes: DataFrame) -> DataFrame:
     """Change-log columns (seq, db, tbl, op, ts, record_key, before, after).
 

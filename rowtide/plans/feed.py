@@ -36,7 +36,7 @@ def land_feed_by_table(spark: SparkSession, folder: str, out: str | None = None)
     records = read_change_records(spark, folder)
     out = out or run_dir(spark, "landed-feed")
     write_once(feed.malformed_records(records), f"{out}/rejects")
-    landed = write_partitioned(feed.change_log(records), f"{out}/changes", ["db", "tbl"])
+    landed = write_partitioned(feed.landed_change_log(records), f"{out}/changes", ["db", "tbl"])
     return landed.select("seq", "db", "tbl", "op", "ts", "record_key", "before", "after")
 
 

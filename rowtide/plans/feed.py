@@ -40,6 +40,17 @@ def land_feed_by_table(spark: SparkSession, folder: str, out: str | None = None)
     return landed.select("seq", "db", "tbl", "op", "ts", "record_key", "before", "after")
 
 
+def compact_landed_files(spark: SparkSession, landed: str, out: str) -> DataFrame:
+    """Rewrite a landed change log (for example the many small files a
+    streaming landing leaves) into the new folder ``out``, partitioned by db
+    and tbl with few files per table.  The source folder is only read."""
+    log = spark.read.parquet(landed).select(
+        "seq", "db", "tbl", "op", "ts", "record_key", "before", "after")
+    packed = log.repartitionByRange("db", "tbl", "seq").sortWithinPartitions("db", "tbl", "seq")
+    return write_partitioned(packed, out, ["db", "tbl"]).select(
+        "seq", "db", "tbl", "op", "ts", "record_key", "before", "after")
+
+
 def select_tables(spark: SparkSession, folder: str,
                   databases: list[str] | None = None,
                   tables: list[str] | None = defaults.SELECTED_TABLES) -> DataFrame:

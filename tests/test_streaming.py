@@ -170,3 +170,13 @@ def test_current_state_stream_equals_batch_on_odd_rows(spark, scratch):
         part.coalesce(1).write.parquet(f"{source}/part-{i:03d}")
     streamed = streams.stream_current_state(spark, odd, source, max_files=1)
     assert rows_of(streamed) == rows_of(feed.current_state(spark, odd))
+
+
+def test_compacting_landed_files_keeps_every_row(spark, scratch):
+    source = land_table(spark, scratch, "change_records")
+    out = os.path.join(scratch, "landed")
+    streamed = streams.stream_land_feed(spark, data_dir(SF), source, 1, out,
+                                        os.path.join(scratch, "cp"))
+    packed = feed.compact_landed_files(spark, os.path.join(out, "changes"),
+                                       os.path.join(scratch, "packed"))
+    assert rows_of(packed) == rows_of(streamed)

@@ -160,3 +160,20 @@ def test_camera_alert_job_resumes_after_its_saved_offset(spark, scratch):
     assert first.count() > 0
     again = alerting.camera_alert_job(spark, data_dir("sf0.001"), flaky_sender, offsets=offsets)
     assert again.count() == 0
+
+
+def test_delivery_with_capped_concurrency(spark):
+    values = [envelope("c", {"id": i}) for i in range(1, 30)]
+    payloads = alerts.alert_payloads(messages(spark, values))
+    statuses = alerts.deliver_alerts(payloads, flaky_sender, timeout=1.0, max_concurrency=2)
+    assert statuses.rdd.getNumPartitions() == 2
+    rows = statuses.collect()
+    expected_failures = 0
+    for row in payloads.collect():
+        try:
+            code = flaky_sender(row["payload"], 1.0)
+        except ConnectionError:
+            code = None
+        expected_failures += code is None or not 200 <= code < 300
+    assert len(rows) == 29
+    assert sum(r["status"] == "failed" for r in rows) == expected_failures > 0

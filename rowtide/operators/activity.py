@@ -206,3 +206,28 @@ def noop_updates(records: DataFrame) -> DataFrame:
         F.count(F.when(F.col("same"), F.lit(1))).alias("noop_updates"),
         F.min(F.when(F.col("same"), F.col("seq"))).alias("first_seq"),
         F.max(F.when(F.col("same"), F.col("seq"))).alias("last_seq"))
+
+
+def field_churn(records: DataFrame) -> DataFrame:
+    """Per table and image field, how many updates changed its value:
+    (db, tbl, field, updates, changed).  ``updates`` counts the updates whose
+    images carry the field; a field present on one side only counts as
+    changed.  Values are compared as JSON, so number spelling and key order
+    inside nested values do not matter.  Takes raw records or a landed
+    change log."""
+    def fields(col):
+        return F.parse_json(F.col(col)).try_cast("map<string,variant>")
+
+    log = as_change_log(records).where(F.col("op") == "u").select(
+        "seq", "db", "tbl", fields("before").alias("b"), fields("after").alias("a"))
+    names = F.array_distinct(F.concat(F.coalesce(F.map_keys("b"), F.array().cast("array<string>")),
+                                      F.coalesce(F.map_keys("a"), F.array().cast("array<string>"))))
+    per_field = log.select("seq", "db", "tbl", "b", "a", F.explode(names).alias("field"))
+    value_b = F.to_json(F.element_at("b", F.col("field")))
+    value_a = F.to_json(F.element_at("a", F.col("field")))
+    changed = (~value_b.eqNullSafe(value_a)).alias("changed")
+    flags = per_field.select("seq", "db", "tbl", "field", changed)
+    flags = flags.distinct() if "topic" in records.columns else flags
+    return flags.groupBy("db", "tbl", "field").agg(
+        F.count(F.lit(1)).alias("updates"),
+        F.count(F.when(F.col("changed"), F.lit(1))).alias("changed"))

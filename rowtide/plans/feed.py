@@ -191,3 +191,8 @@ def hot_keys_report(spark: SparkSession, folder: str, top: int = 10,
 def noop_updates(spark: SparkSession, folder: str, landed: str | None = None) -> DataFrame:
     """Per table, the updates whose before and after images are equal, to find wasteful writers."""
     return activity.noop_updates(_changes(spark, folder, landed))
+
+
+def field_churn(spark: SparkSession, folder: str, landed: str | None = None) -> DataFrame:
+    """Per table and field, how many updates changed the field's value, to find noisy columns."""
+    return activity.field_churn(_changes(spark, folder, landed))

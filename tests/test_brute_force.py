@@ -353,7 +353,8 @@ def test_reports_read_the_landed_log(spark, scratch):
     landed = os.path.join(scratch, "landed")
     feed.land_feed_by_table(spark, data_dir(SF)).write.partitionBy("db", "tbl").parquet(landed)
     for job in (feed.current_state, feed.table_activity, feed.image_schema_drift,
-                feed.activity_by_operation, feed.hot_keys_report, feed.noop_updates):
+                feed.activity_by_operation, feed.hot_keys_report, feed.noop_updates,
+                feed.field_churn):
         assert rows_of(job(spark, data_dir(SF), landed=landed)) == \
             rows_of(job(spark, data_dir(SF))), job.__name__
 
@@ -397,3 +398,18 @@ def test_publish_job_sends_each_captured_line_without_a_key(spark, records):
     assert Counter(r["value"] for r in published) == Counter(r["line"] for r in ledger)
     captured = [r for r in records if valid(r) and r["topic"].split(".")[1] != "billing"]
     assert len(published) <= len(captured)
+
+
+def test_field_churn(spark, records):
+    want = defaultdict(lambda: [0, 0])
+    for r in once_per_seq([r for r in records if valid(r) and r["operation"] == "UPDATE"]):
+        db, tbl = r["topic"].split(".")[1:3]
+        before, after = exact(r["before"]) or {}, exact(r["after"]) or {}
+        for field in set(before) | set(after):
+            entry = want[(db, tbl, field)]
+            entry[0] += 1
+            missing = field not in before or field not in after
+            entry[1] += missing or canon(before[field]) != canon(after[field])
+    got = {(r["db"], r["tbl"], r["field"]): [r["updates"], r["changed"]]
+           for r in feed.field_churn(spark, data_dir(SF)).collect()}
+    assert got == dict(want)

@@ -177,3 +177,12 @@ def test_delivery_with_capped_concurrency(spark):
         expected_failures += code is None or not 200 <= code < 300
     assert len(rows) == 29
     assert sum(r["status"] == "failed" for r in rows) == expected_failures > 0
+
+
+def test_append_log_accumulates_batches(spark, scratch):
+    from rowtide.plans import tables
+    from tests.conftest import data_dir
+    log = os.path.join(scratch, "append-log")
+    first = tables.to_append_log(spark, data_dir("sf0.001"), log)
+    tables.to_append_log(spark, data_dir("sf0.001"), log)
+    assert spark.read.parquet(log).count() == 2 * first.count() > 0

@@ -5,6 +5,9 @@ from __future__ import annotations
 
 import os
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
 from rowtide.operators import state
 from rowtide.sinks.bucketed import BucketedTable
 
@@ -66,3 +69,34 @@ def test_incremental_compaction_builds_on_earlier_batches(spark, scratch):
     compacted = feed.compact_change_log_batch(spark, parts[0], root, 1)
     assert rows_of(state.state_from_compacted(compacted)) == rows_of(state.current_state(records))
     assert rows_of(compacted) == rows_of(state.compact_change_log(records))
+
+
+ids = st.integers(0, 12)
+batches = st.lists(st.lists(st.tuples(ids, st.sampled_from(["c", "u", "d"]),
+                                      st.sampled_from(["a", "b", None])),
+                            min_size=0, max_size=6), min_size=1, max_size=4)
+
+
+@settings(max_examples=5, deadline=None)
+@given(batches, st.integers(1, 5))
+def test_batches_and_replays_equal_a_single_merge(spark, tmp_path_factory, generated, buckets):
+    root = str(tmp_path_factory.mktemp("bucketed"))
+    table = BucketedTable(spark, root, ["id"], buckets=buckets)
+    table.initialize(spark.createDataFrame([(i, f"s{i}", 0, "r") for i in range(6)], SCHEMA))
+    seq, frames, everything = 0, [], []
+    for rows in generated:
+        batch = []
+        for key, op, name in rows:
+            seq += 1
+            batch.append((key, None if op == "d" else name, seq, op))
+        frames.append(batch)
+        everything += batch
+    for batch_id, batch in enumerate(frames):
+        table.merge(batch_id, spark.createDataFrame(batch, SCHEMA), merge)
+        if batch_id:
+            # A replay of the previous batch changes nothing.
+            table.merge(batch_id - 1, spark.createDataFrame(frames[batch_id - 1], SCHEMA), merge)
+    start = spark.createDataFrame([(i, f"s{i}", 0, "r") for i in range(6)], SCHEMA)
+    once = state.merge_mirror(start, spark.createDataFrame(everything, SCHEMA), "id")
+    expected = sorted((r["id"], r["name"], r["seq"]) for r in state.mirror_rows(once).collect())
+    assert live(table) == expected

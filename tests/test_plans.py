@@ -66,3 +66,10 @@ def test_state_shuffles_once_after_partial_aggregation(spark):
     tree = text.split("\n\n")[0]
     assert tree.count("Exchange") == 1
     assert "partial_max_by" in text and "before" not in text.split("partial_max_by")[1][:200]
+
+
+def test_landing_dedupes_and_groups_tables_in_one_exchange(spark):
+    text = plan_text(feed_ops.landed_change_log(read_change_records(spark, data_dir(SF))))
+    tree = text.split("\n\n")[0]
+    assert tree.count("Exchange") == 1
+    assert "rangepartitioning" in text.lower()

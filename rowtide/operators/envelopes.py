@@ -146,3 +146,20 @@ def after_images(messages: DataFrame) -> DataFrame:
     deletes and tombstones give nothing.  Null fields are left out."""
     return (envelope_fields(messages).where(F.col("after").isNotNull())
             .select("msg_offset", "after"))
+
+
+def envelope_change_log(messages: DataFrame) -> DataFrame:
+    """Landed standard-envelope messages as the change log (seq, db, tbl, op,
+    ts, record_key, before, after), so state jobs and reports run over a
+    change topic as they do over a landed feed.
+
+    seq is the message offset (all messages of a key share a partition, so
+    offsets order each key's changes), ts the source commit time and
+    record_key the message key.  Tombstones and unparseable messages give
+    no row."""
+    parsed = parse_standard_envelope(messages).where(
+        F.col("corrupt").isNull() & F.col("op").isNotNull())
+    return parsed.select(
+        F.col("msg_offset").alias("seq"), "db", "tbl", "op",
+        F.timestamp_millis("source_ts_ms").alias("ts"),
+        F.col("msg_key").alias("record_key"), "before", "after")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowtide.operators import alerts, envelopes, snapshots
+from rowtide.operators import alerts, envelopes, snapshots, state
 from rowtide.operators.alerts import Sender
 from rowtide.plans import defaults
 from rowtide.session import run_dir
@@ -20,6 +20,12 @@ def parse_standard_envelope(spark: SparkSession, folder: str) -> DataFrame:
     return envelopes.parse_standard_envelope(read_envelope_messages(spark, folder))
 
 
+def envelope_current_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Current rows of the tables in the landed envelope topic: the newest
+    message per key wins and a final delete removes the key."""
+    return state.current_state(envelopes.envelope_change_log(read_envelope_messages(spark, folder)))
+
+
 def reject_corrupt_envelopes(spark: SparkSession, folder: str) -> DataFrame:
     """Write unparseable envelope messages to their own table."""
     rejects = envelopes.reject_corrupt_envelopes(read_envelope_messages(spark, folder))

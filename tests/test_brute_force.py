@@ -413,3 +413,19 @@ def test_field_churn(spark, records):
     got = {(r["db"], r["tbl"], r["field"]): [r["updates"], r["changed"]]
            for r in feed.field_churn(spark, data_dir(SF)).collect()}
     assert got == dict(want)
+
+
+def test_envelope_current_state(spark, messages):
+    latest = {}
+    for m in sorted(messages, key=lambda m: m["msg_offset"]):
+        env = parse_object(m["msg_value"])
+        if env is None or env.get("op") is None:
+            continue
+        db, tbl = env["source"]["db"], env["source"]["table"]
+        latest[(db, tbl, m["msg_key"])] = (m["msg_offset"], env["op"], env.get("after"))
+    want = {k: v for k, v in latest.items() if v[1] != "d"}
+    got = {(r["db"], r["tbl"], r["record_key"]): (r["seq"], r["op"], exact(r["row"]))
+           for r in alerting.envelope_current_state(spark, data_dir(SF)).collect()}
+    assert set(got) == set(want)
+    for key, (offset, op, after) in want.items():
+        assert got[key][:2] == (offset, op) and canon(got[key][2]) == canon(after)

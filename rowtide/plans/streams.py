@@ -2,8 +2,9 @@
 
 ``folder`` holds the static tables (snapshots, capture list).  ``source``
 is the landing folder the streamed table arrives in, one Parquet file per
-delivery; without it the table's own file in ``folder`` is streamed as a
-single micro-batch.  ``max_files`` caps the files per micro-batch.  Each
+delivery, or a streaming DataFrame with the table's columns (for example a
+topic read with ``sources.kafka.read_topic``); without it the table's own
+file in ``folder`` is streamed as a single micro-batch.  ``max_files`` caps the files per micro-batch.  Each
 job runs with an available-now trigger into a new run folder under the
 session's working folder (or ``out``/``checkpoint`` when given, to resume
 an earlier run) and returns what its sink holds.
@@ -28,8 +29,10 @@ from rowtide.streaming import feed as stream_feed
 from rowtide.streaming import tables as stream_tables
 
 
-def _stream(spark: SparkSession, folder: str, name: str, source: str | None,
+def _stream(spark: SparkSession, folder: str, name: str, source: str | DataFrame | None,
             max_files: int | None) -> DataFrame:
+    if isinstance(source, DataFrame):
+        return source
     if source:
         return stream_table(spark, source, name, max_files)
     return stream_table(spark, folder, name, single_file=True)

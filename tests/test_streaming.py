@@ -180,3 +180,11 @@ def test_compacting_landed_files_keeps_every_row(spark, scratch):
     packed = feed.compact_landed_files(spark, os.path.join(out, "changes"),
                                        os.path.join(scratch, "packed"))
     assert rows_of(packed) == rows_of(streamed)
+
+
+def test_stream_jobs_take_a_streaming_dataframe(spark, scratch):
+    from rowtide.sources import stream_table
+    folder = land_table(spark, scratch, "upsert_messages", order="msg_offset")
+    topic = stream_table(spark, folder, "upsert_messages", 1)
+    streamed = streams.stream_retract_changelog(spark, data_dir(SF), source=topic)
+    assert rows_of(streamed) == rows_of(upserts.retract_changelog(spark, data_dir(SF)))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from rowtide.operators.alerts import Sender
 from rowtide.plans import defaults
-from rowtide.session import run_dir
+from rowtide.session import run_dir, table_exists
 from rowtide.sinks import TopicSink, read_lines, read_topic_folder
 from rowtide.sources import read_capture_list, read_member_rows, read_order_rows, stream_table
 from rowtide.streaming import activity as stream_activity
@@ -138,10 +138,17 @@ def stream_changes_since(spark: SparkSession, folder: str, start: int | None = N
     """Follow new changes from a start saved beside the checkpoint."""
     out, checkpoint = _dirs(spark, "changes-since", out, checkpoint)
     records = _stream(spark, folder, "change_records", source, max_files)
-    batch = (spark.read.schema(records.schema).parquet(source) if source
-             else spark.read.schema(records.schema).parquet(f"{folder}/change_records.parquet"))
-    stream_feed.changes_since(spark, records, out, checkpoint, f"{checkpoint}-start", start,
-                              batch)
+    store = f"{checkpoint}-start"
+    if isinstance(source, DataFrame):
+        if start is None and not table_exists(spark, store, "json"):
+            raise ValueError("a streaming DataFrame source needs a start position on its first run")
+        batch = None
+    elif source:
+        batch = spark.read.schema(records.schema).option("recursiveFileLookup", "true") \
+            .parquet(source)
+    else:
+        batch = spark.read.schema(records.schema).parquet(f"{folder}/change_records.parquet")
+    stream_feed.changes_since(spark, records, out, checkpoint, store, start, batch)
     return spark.read.parquet(out)
 
 

@@ -213,21 +213,28 @@ def field_churn(records: DataFrame) -> DataFrame:
     (db, tbl, field, updates, changed).  ``updates`` counts the updates whose
     images carry the field; a field present on one side only counts as
     changed.  Values are compared as JSON, so number spelling and key order
-    inside nested values do not matter.  Takes raw records or a landed
+    inside nested values do not matter.
+
+    Each update's (field, changed) pairs are built as one array before the
+    dedupe step, so one row per update crosses that shuffle; the exploded
+    pairs are then aggregated map-side.  Takes raw records or a landed
     change log."""
     def fields(col):
         return F.parse_json(F.col(col)).try_cast("map<string,variant>")
 
-    log = as_change_log(records).where(F.col("op") == "u").select(
-        "seq", "db", "tbl", fields("before").alias("b"), fields("after").alias("a"))
-    names = F.array_distinct(F.concat(F.coalesce(F.map_keys("b"), F.array().cast("array<string>")),
-                                      F.coalesce(F.map_keys("a"), F.array().cast("array<string>"))))
-    per_field = log.select("seq", "db", "tbl", "b", "a", F.explode(names).alias("field"))
-    value_b = F.to_json(F.element_at("b", F.col("field")))
-    value_a = F.to_json(F.element_at("a", F.col("field")))
-    changed = (~value_b.eqNullSafe(value_a)).alias("changed")
-    flags = per_field.select("seq", "db", "tbl", "field", changed)
-    flags = flags.distinct() if "topic" in records.columns else flags
-    return flags.groupBy("db", "tbl", "field").agg(
+    empty = F.array().cast("array<string>")
+    b, a = fields("before"), fields("after")
+    names = F.array_distinct(F.concat(F.coalesce(F.map_keys(b), empty),
+                                      F.coalesce(F.map_keys(a), empty)))
+
+    def pair(name):
+        same = F.to_json(F.element_at(b, name)).eqNullSafe(F.to_json(F.element_at(a, name)))
+        return F.struct(name.alias("field"), (~same).alias("changed"))
+
+    # The filter on op is pushed below the dedupe step by the optimizer.
+    per_update = _once_per_seq(records, "op", F.transform(names, pair).alias("pairs")) \
+        .where(F.col("op") == "u")
+    flags = per_update.select("db", "tbl", F.explode("pairs").alias("p"))
+    return flags.groupBy("db", "tbl", F.col("p.field").alias("field")).agg(
         F.count(F.lit(1)).alias("updates"),
-        F.count(F.when(F.col("changed"), F.lit(1))).alias("changed"))
+        F.count(F.when(F.col("p.changed"), F.lit(1))).alias("changed"))

@@ -188,3 +188,17 @@ def test_stream_jobs_take_a_streaming_dataframe(spark, scratch):
     topic = stream_table(spark, folder, "upsert_messages", 1)
     streamed = streams.stream_retract_changelog(spark, data_dir(SF), source=topic)
     assert rows_of(streamed) == rows_of(upserts.retract_changelog(spark, data_dir(SF)))
+
+
+def test_reference_style_activity_streams_obey_their_laws(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from rowtide.operators.feed import valid_records
+    source = land_table(spark, scratch, "change_records")
+    records = spark.read.parquet(os.path.join(data_dir(SF), "change_records.parquet"))
+    valid = valid_records(records)
+    arrived = streams.table_activity_processing_time(spark, data_dir(SF), source, 1)
+    assert arrived.agg(F.sum("n")).first()[0] == valid.count()
+    watermarked = streams.table_activity_watermarked(spark, data_dir(SF), source, 1)
+    total = watermarked.agg(F.sum("n")).first()[0] or 0
+    assert 0 < total <= valid.select("seq").distinct().count()

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowtide.llm import pieces, token_counts
+from rowtide.llm import pieces, simhash, token_counts
 from rowtide.session import run_dir
 
 TOKEN_LIMIT = 512
@@ -40,3 +40,11 @@ def document_tokens(spark: SparkSession, folder: str, tokenizer: str = "byte_bpe
     return counted.select(
         "doc_id", F.octet_length(F.coalesce("text", F.lit(""))).cast("bigint").alias("n_bytes"),
         "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"))
+
+
+def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """SimHash fingerprint of every document and the group of near duplicates it is in:
+    shingles of four words, at most four differing bits."""
+    found = simhash.near_duplicates(documents(spark, folder), shingle=4, distance=4)
+    return found.select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"),
+                        F.col("component").alias("component_id"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowtide.llm import pieces, simhash, token_counts
+from rowtide.llm import mixing, pieces, simhash, token_counts
 from rowtide.session import run_dir
 
 TOKEN_LIMIT = 512
@@ -48,3 +48,12 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     found = simhash.near_duplicates(documents(spark, folder), shingle=4, distance=4)
     return found.select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"),
                         F.col("component").alias("component_id"))
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document go into a mix with source weights 1, 2, 3, ..., none
+    used more than three times."""
+    drawn = mixing.draw(documents(spark, folder).select("doc_id", "source", "text"))
+    return drawn.select("doc_id", F.col("mix_size").alias("size"),
+                        F.col("mix_source_size").alias("source_size"), F.col("mix_target").alias("target"),
+                        (F.col("mix_size") * F.size("mix_shards")).alias("taken"))

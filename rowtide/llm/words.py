@@ -16,7 +16,7 @@ import pyarrow.compute
 # The same words as a regular expression, for SQL.
 WORD = r"[^\x20\x09-\x0D]+"
 # Bytes of text that are worked on at once; one longer text is taken whole.
-PART_BYTES = 8 << 20
+PART_BYTES = 4 << 20
 
 
 @dataclass
@@ -72,12 +72,12 @@ def find_words(texts: pa.Array) -> Words:
     return Words(data, starts, ends, np.searchsorted(starts, bounds))
 
 
-def parts(texts: pa.Array) -> Iterator[pa.Array]:
-    """``texts`` in slices of about PART_BYTES."""
+def parts(texts: pa.Array, rows: int = 1 << 30) -> Iterator[pa.Array]:
+    """``texts`` in slices of about PART_BYTES and at most ``rows`` texts."""
     if not len(texts):
         return
     sizes = np.asarray(pa.compute.binary_length(texts).fill_null(0), dtype=np.int64)
     part = (np.cumsum(sizes) - sizes) // PART_BYTES
-    cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(texts)]
+    cuts = sorted({0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), *range(0, len(texts), rows), len(texts)})
     for begin, end in zip(cuts, cuts[1:]):
         yield texts.slice(begin, end - begin)

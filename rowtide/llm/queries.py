@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowtide.llm import mixing, pieces, simhash, token_counts
+from rowtide.llm import languages, mixing, pieces, simhash, token_counts
 from rowtide.session import run_dir
 
 TOKEN_LIMIT = 512
@@ -57,3 +57,14 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     return drawn.select("doc_id", F.col("mix_size").alias("size"),
                         F.col("mix_source_size").alias("source_size"), F.col("mix_target").alias("target"),
                         (F.col("mix_size") * F.size("mix_shards")).alias("taken"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, learned from two thirds of the labelled ones.
+
+    The rest (``held_out``) measure how often the prediction is right."""
+    docs = documents(spark, folder)
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    model = languages.fit(docs.where(~held_out))
+    return languages.identify(docs.select("doc_id", "text"), model).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", F.col("lang_score").alias("score"))

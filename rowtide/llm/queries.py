@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowtide.llm import languages, mixing, pieces, simhash, token_counts
+from rowtide.llm import languages, mixing, pieces, simhash, token_counts, url_rules
 from rowtide.session import run_dir
 
 TOKEN_LIMIT = 512
@@ -34,12 +34,12 @@ def document_tokens(spark: SparkSession, folder: str, tokenizer: str = "byte_bpe
                     cache: str | None = None) -> DataFrame:
     """Tokens of every text, and whether they exceed the model's context of 512."""
     content = pieces.read_model(pieces.default_model(tokenizer))
-    counted = token_counts.count_tokens(
-        documents(spark, folder).select("doc_id", "text"), content,
-        cache or run_dir(spark, "token-counts"), is_json=tokenizer.endswith(".json"))
-    return counted.select(
-        "doc_id", F.octet_length(F.coalesce("text", F.lit(""))).cast("bigint").alias("n_bytes"),
-        "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"))
+    # Sizes are taken first, so that no text has to follow its count through the join.
+    sized = documents(spark, folder).select(
+        "doc_id", "text", F.octet_length(F.coalesce("text", F.lit(""))).cast("bigint").alias("n_bytes"))
+    counted = token_counts.count_tokens(sized, content, cache or run_dir(spark, "token-counts"),
+                                        is_json=tokenizer.endswith(".json"))
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"))
 
 
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,3 +68,15 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     model = languages.fit(docs.where(~held_out))
     return languages.identify(docs.select("doc_id", "text"), model).select(
         "doc_id", held_out.alias("held_out"), "lang_pred", F.col("lang_score").alias("score"))
+
+
+# Hosts with the beginning of a path, and what becomes of the pages below it.
+SITE_RULES = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"),
+              ("com", "/fr/", "allow"), ("com", "/de/", "block")]
+
+
+def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Verdict of the site rules on every page's URL."""
+    rules = spark.createDataFrame(SITE_RULES, "host string, path string, verdict string")
+    pages = spark.read.parquet(f"{folder}/pages.parquet").select("page_id", "url")
+    return url_rules.judge_urls(pages, rules).select("page_id", "host", "path", "rule", "verdict")

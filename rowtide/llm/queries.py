@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowtide.llm import languages, mixing, pieces, simhash, token_counts, url_rules
+from rowtide.llm import languages, mixing, pieces, simhash, sketches, token_counts, url_rules
 from rowtide.session import run_dir
 
 TOKEN_LIMIT = 512
@@ -80,3 +80,15 @@ def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
     rules = spark.createDataFrame(SITE_RULES, "host string, path string, verdict string")
     pages = spark.read.parquet(f"{folder}/pages.parquet").select("page_id", "url")
     return url_rules.judge_urls(pages, rules).select("page_id", "host", "path", "rule", "verdict")
+
+
+def document_sketches(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint of every text and of an edited copy, and how much each text resembles its
+    edited copy and the next document."""
+    found = sketches.compare_with_edit(documents(spark, folder))
+    return found.select(
+        "doc_id", "n_chars", F.sha2("edited_text", 256).alias("edited_sha256"),
+        sketches.as_text(F.col("sketch")).alias("fingerprint"),
+        sketches.as_text(F.col("edited_sketch")).alias("edited_fingerprint"),
+        sketches.resemblance(F.col("sketch"), F.col("edited_sketch")).alias("near_edited"),
+        sketches.resemblance(F.col("sketch"), F.col("next_sketch")).alias("near_next"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowtide.llm import languages, mixing, pieces, simhash, sketches, token_counts, url_rules
+from rowtide.llm import languages, mixing, pieces, repeats, simhash, sketches, token_counts, url_rules
 from rowtide.session import run_dir
 
 TOKEN_LIMIT = 512
@@ -92,3 +92,9 @@ def document_sketches(spark: SparkSession, folder: str) -> DataFrame:
         sketches.as_text(F.col("edited_sketch")).alias("edited_fingerprint"),
         sketches.resemblance(F.col("sketch"), F.col("edited_sketch")).alias("near_edited"),
         sketches.resemblance(F.col("sketch"), F.col("next_sketch")).alias("near_next"))
+
+
+def without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages of 35 words or more that also stand elsewhere."""
+    found = repeats.remove_repeats(documents(spark, folder), window=35)
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))

@@ -43,17 +43,16 @@ def text_fingerprints(texts: pa.Array, shingle: int) -> np.ndarray:
     words = find_words(texts)
     counts = np.diff(words.texts)
     sizes = words.ends - words.starts
-    # The words of each text joined by single spaces.
-    begins = np.cumsum(sizes + 1) - sizes - 1
-    joined = np.full(int((sizes + 1).sum()), 32, np.uint8)
-    joined[np.arange(int(sizes.sum())) + np.repeat(np.arange(len(sizes)), sizes)] = _fold(
-        words.data[np.repeat(words.starts - (np.cumsum(sizes) - sizes), sizes)
-                   + np.arange(int(sizes.sum()))])
+    data, _ = words.joined(np.ones(len(sizes), bool))
+    data = memoryview(_fold(data))
+    # Words are followed by one space, but for the last of a text.
+    last_of_text = np.zeros(len(sizes), np.int64)
+    last_of_text[words.texts[1:][counts > 0] - 1] = 1
+    begins = np.append(0, np.cumsum(sizes + 1 - last_of_text))[:-1]
     shingles = np.where(counts > 0, np.maximum(counts - shingle + 1, 1), 0)
     owners = np.repeat(np.arange(len(counts)), shingles)
     first = words.texts[owners] + np.arange(len(owners)) - (np.cumsum(shingles) - shingles)[owners]
     last = np.minimum(first + shingle, words.texts[owners + 1]) - 1
-    data = memoryview(joined)
     hashes = np.fromiter((xxh64_intdigest(data[a:b], HASH_SEED) for a, b in
                           zip(begins[first].tolist(), (begins[last] + sizes[last]).tolist())),
                          np.uint64, len(first))

@@ -45,6 +45,20 @@ class Words:
             live, at, left = live[more], at[more] + 8, left[more] - 8
         return out
 
+    def joined(self, kept: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The bytes of the words of each text that are ``kept``, joined by single spaces, and
+        where each text begins in them."""
+        at = np.flatnonzero(kept)
+        text = np.searchsorted(self.texts, at, side="right") - 1
+        gap = np.append(False, text[1:] == text[:-1])[:len(at)]
+        sizes = self.ends[at] - self.starts[at]
+        ends = np.cumsum(sizes + gap)
+        total = int(ends[-1]) if len(ends) else 0
+        out = np.full(total, 32, np.uint8)
+        step = np.arange(int(sizes.sum())) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        out[np.repeat(ends - sizes, sizes) + step] = self.data[np.repeat(self.starts[at], sizes) + step]
+        return out, np.append(0, ends)[np.searchsorted(text, np.arange(len(self.texts)))]
+
 
 def mixed(x: np.ndarray) -> np.ndarray:
     """A bijection of 64-bit numbers that spreads every bit over all others."""

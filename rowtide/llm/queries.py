@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowtide.llm import languages, mixing, pieces, repeats, simhash, sketches, token_counts, url_rules
+from rowtide.llm import languages, mixing, near_lines, pieces, repeats, simhash, sketches, token_counts, url_rules
 from rowtide.session import run_dir
 
 TOKEN_LIMIT = 512
@@ -98,3 +98,9 @@ def without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the passages of 35 words or more that also stand elsewhere."""
     found = repeats.remove_repeats(documents(spark, folder), window=35)
     return found.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that repeat an earlier line, but for one character at most."""
+    docs = documents(spark, folder).select("doc_id", "text")
+    return near_lines.drop_repeated_lines(docs).select("doc_id", "n_lines", "n_lines_removed", "text")

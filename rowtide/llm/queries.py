@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowtide.llm import languages, mixing, near_lines, pieces, repeats, simhash, sketches, token_counts, url_rules
+from rowtide.llm import languages, mixing, near_lines, pieces, repeats, simhash, sketches, token_counts, url_rules, vectors
 from rowtide.session import run_dir
 
 TOKEN_LIMIT = 512
@@ -104,3 +104,11 @@ def without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines that repeat an earlier line, but for one character at most."""
     docs = documents(spark, folder).select("doc_id", "text")
     return near_lines.drop_repeated_lines(docs).select("doc_id", "n_lines", "n_lines_removed", "text")
+
+
+def vector_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Links of every embedding at a cosine of 0.9 or more, and one vector kept of each group."""
+    rows = spark.read.parquet(f"{folder}/embeddings.parquet")
+    return vectors.near_vectors(rows, threshold=0.9).select(
+        "vec_id", "n_links", F.col("component").alias("component_id"),
+        (F.col("vec_id") == F.col("component")).alias("kept"), "recall")

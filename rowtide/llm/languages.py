@@ -110,8 +110,14 @@ def fit(docs: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc
         found = cluster(points, clusters)
         return pd.DataFrame({"lang": rows["lang"].iloc[0], "centroid": list(found)})
 
+    # Only the texts with the smallest places can be picked, so the others stay where they are.
     ranked = Window.partitionBy("lang").orderBy("place")
-    learned = (docs.withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= per_language)
+    below = F.lit(False)
+    for lang, number in docs.groupBy("lang").count().collect():
+        part = min(1.0, 4 * per_language / number)
+        below |= (F.col("lang") == lang) & (F.col("place") <= int((2 * part - 1) * (2**63 - 1)))
+    learned = (docs.where(below).withColumn("rank", F.row_number().over(ranked))
+               .where(F.col("rank") <= per_language)
                .groupBy("lang").applyInPandas(centroids, "lang string, centroid array<float>").toPandas())
     learned = learned.sort_values("lang", kind="stable")
     return LanguageModel(learned["lang"].tolist(),

@@ -25,8 +25,9 @@ from pyspark.sql import functions as F
 from rowtide.llm.words import Words, find_words, mixed
 from rowtide.session import ship_by_value
 
-# A group of texts has about this many bytes, and a slot about this many hashes.
-GROUP_BYTES, SLOT_HASHES = 4 << 20, 500_000
+# A group of texts has about this many bytes, and a slot about this many hashes.  Every group
+# sends every slot one row, so slots are large.
+GROUP_BYTES, SLOT_HASHES = 4 << 20, 4_000_000
 MULTIPLIER = np.array([0x9E3779B97F4A7C15], np.uint64)
 SENT = "slot bigint, grp bigint, step int, hashes binary, asked binary"
 ANSWERED = "grp bigint, step int, slot bigint, hits binary"
@@ -143,7 +144,7 @@ def remove_repeats(docs: DataFrame, window: int = 35, key: str = "doc_id", text:
     ship_by_value(find_words, remove_repeats)
     size = docs.agg(F.count("*"), F.sum(F.octet_length(text))).first()
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    groups = max((size[1] or 0) // GROUP_BYTES, 2 * partitions)
+    groups = max((size[1] or 0) // GROUP_BYTES, partitions)
     slots = max((size[1] or 0) // 6 // SLOT_HASHES, partitions)
     dealt = docs.select(F.pmod(F.xxhash64(key), F.lit(groups)).alias("grp"),
                         F.col(key).alias("key"), F.col(text).alias("text"))

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowtide.llm.words import WORD
+from rowtide.operators.common import even_cuts, range_number
 
 SIZE, SHINGLE = 256, 5
 # Hashes have 48 bits.
@@ -88,19 +89,12 @@ def with_next(docs: DataFrame, key: str, columns: dict[str, Column]) -> DataFram
     range is ordered by itself and texts are shuffled once.  Rows without a key come first."""
     at = F.coalesce(F.col(key), F.lit(FIRST))
     ranges = RANGES * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    cuts = docs.select(at.alias("at")).agg(F.percentile_approx(
-        "at", [i / ranges for i in range(ranges)], 20 * ranges)).first()[0]
-    cuts = sorted(set(cuts or [FIRST]))
-    # The range of a key, found by halving.
-    steps = [1 << s for s in range(len(cuts).bit_length() - 1, -1, -1)]
-    edges = F.lit(cuts)
-    found = F.aggregate(F.lit(steps), F.lit(0), lambda low, step: F.when(
-        F.coalesce(F.get(edges, low + step - 1) <= F.col("_at"), F.lit(False)), low + step).otherwise(low))
+    cuts = even_cuts(docs.select(at.alias("at")), "at", ranges) or [FIRST]
     own = F.struct(F.col("_range"), F.col("_at").alias("_order"), F.lit(True).alias("_own"))
     end = F.struct(F.when(F.col("_range") > 1, F.col("_range") - 1).otherwise(len(cuts)).alias("_range"),
                    F.lit(LAST).alias("_order"), F.lit(False).alias("_own"))
-    first = F.get(edges, F.col("_range") - 1) == F.col("_at")
-    placed = (docs.withColumn("_at", at).withColumn("_range", found)
+    first = F.get(F.lit(cuts), F.col("_range") - 1) == F.col("_at")
+    placed = (docs.withColumn("_at", at).withColumn("_range", range_number(F.col("_at"), cuts))
               .withColumn("_place", F.explode(F.when(first, F.array(own, end)).otherwise(F.array(own))))
               .drop("_at", "_range").select("*", "_place.*").drop("_place"))
     order = Window.partitionBy("_range").orderBy("_order", F.desc("_own"))

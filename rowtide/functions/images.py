@@ -21,11 +21,11 @@ def image_variant(image) -> Column:
 def image_object(image) -> Column:
     """The image as a JSON object with null-valued fields left out.
 
-    SQL NULL when the image is absent (or the JSON literal null).  Numbers
+    SQL NULL when the image is absent, blank or the JSON literal null.  Numbers
     keep every digit.  Text without the token ``null`` cannot hold a null
     field, so it passes through unchanged and unparsed; other images are
     parsed as variants, filtered and written back (keys then sorted)."""
-    text = _col(image)
+    text = F.when(F.trim(_col(image)) != "", _col(image))
     fields = F.parse_json(text).cast("map<string,variant>")
     kept = F.to_json(F.map_filter(fields, lambda k, v: ~F.is_variant_null(v)))
     return F.when(text.isNull(), F.lit(None).cast("string")) \
@@ -38,6 +38,17 @@ def image_object_or_empty(image) -> Column:
     return F.coalesce(image_object(image), F.lit("{}"))
 
 
+def image_digest(image, nulls: bool = True) -> Column:
+    """A digest that images share if they are equal as parsed JSON: key order and spelling of
+    numbers don't matter.  Without ``nulls`` a null field equals a missing one.  Null if the image is absent."""
+    value = image_variant(F.when(F.trim(_col(image)) != "", _col(image)))
+    if nulls:
+        text = F.to_json(value)
+    else:
+        text = F.to_json(F.map_filter(value.cast("map<string,variant>"), lambda k, v: ~F.is_variant_null(v)))
+    return F.when(value.isNotNull(), F.md5(text))
+
+
 def image_field(image, path: str, type_: str) -> Column:
     """One typed field of an image, null when the image or field is absent."""
     return F.try_variant_get(F.parse_json(_col(image)), path, type_)

@@ -72,14 +72,14 @@ def daily_activity_half_open(records: DataFrame) -> DataFrame:
 
 
 def distinct_keys_per_window(records: DataFrame, size: str = "1 hour",
-                             rsd: float = 0.01) -> DataFrame:
+                             precision: int = 14) -> DataFrame:
     """Approximate distinct record keys changed per table per window
-    (HyperLogLog++, relative standard deviation ``rsd``).  Copies of a change
+    (a HyperLogLog sketch of 2**``precision`` registers, exact for small counts).  Copies of a change
     cannot change a distinct count, so no dedupe step is needed.  Takes raw
     records or a landed change log."""
     valid = as_change_log(records).select("ts", "db", "tbl", "record_key")
     return (valid.groupBy(F.window("ts", size).alias("w"), "db", "tbl")
-            .agg(F.approx_count_distinct("record_key", rsd).alias("keys"))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("record_key", precision)).alias("keys"))
             .select(F.col("w.start").alias("window_start"), "db", "tbl", "keys"))
 
 

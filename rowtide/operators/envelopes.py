@@ -75,11 +75,18 @@ def standard_envelope(records: DataFrame) -> DataFrame:
     return valid.select("seq", standard_line().alias("envelope"))
 
 
+# Follows a message when it is parsed, to tell whether anything else came between.
+END = "end of the message"
+
+
 def _parsed_object(value: Column) -> Column:
-    """The message value as a variant when it is one complete JSON object."""
-    v = F.try_parse_json(value)
-    is_object = F.ltrim(value).startswith("{") & v.isNotNull()
-    return F.when(is_object, v)
+    """The message value as a variant when it is one complete JSON object.
+
+    The parser ignores what follows a complete value.  The message is therefore parsed as the first
+    element of an array whose second one must be the end mark."""
+    both = F.try_parse_json(F.concat(F.lit("["), value, F.lit(f', "{END}"]')))
+    alone = F.try_variant_get(both, "$[1]", "string") == END
+    return F.when(value.rlike(r"\A[ \t\r\n]*\{") & alone, F.try_variant_get(both, "$[0]", "variant"))
 
 
 def _image_text(v: Column, path: str) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from rowtide.functions import (is_valid_record, reject_reason, short_op, topic_db,
                                topic_part_count, topic_server, topic_tbl)
-from rowtide.operators.common import broadcast_if_small, full_match
+from rowtide.operators.common import full_match
 
 
 def valid_records(records: DataFrame) -> DataFrame:
@@ -70,11 +70,11 @@ def as_change_log(changes: DataFrame) -> DataFrame:
     return change_log(changes, distinct=False)
 
 
-def table_changes(records: DataFrame, db: str, tbl: str) -> DataFrame:
-    """Valid, distinct records of one table (``db.tbl``), change-log columns
-    plus ts_sec, ts_ms and operation."""
+def table_changes(records: DataFrame, db: str, tbl: str, distinct: bool = True) -> DataFrame:
+    """Valid records of one table (``db.tbl``), change-log columns plus ts_sec,
+    ts_ms and operation; one per feed position unless ``distinct`` is off."""
     one = valid_records(records).where((topic_db() == db) & (topic_tbl() == tbl))
-    return dedupe_redelivered(one).select(
+    return (dedupe_redelivered(one) if distinct else one).select(
         "seq", F.lit(db).alias("db"), F.lit(tbl).alias("tbl"), short_op().alias("op"),
         F.timestamp_seconds("ts_sec").alias("ts"), "ts_sec", "ts_ms", "operation",
         "record_key", "before", "after")
@@ -113,33 +113,23 @@ def match_capture_list(tables: DataFrame, capture_list: DataFrame) -> DataFrame:
     and database, pattern matching the whole table name."""
     wanted = capture_list.where(F.col("enabled"))
     joined = tables.join(
-        broadcast_if_small(wanted),
+        wanted,
         (tables["server"] == wanted["server"]) & (tables["db"] == wanted["db_name"]))
     return (joined.where(full_match("tbl", "table_pattern"))
             .select(tables["server"], tables["db"], tables["tbl"], "entry_id"))
 
 
-# Largest number of captured tables filtered by an IN list; beyond it the
-# captured topics are joined instead.
-TOPIC_LIST_LIMIT = 10_000
-
-
 def captured_records(records: DataFrame, capture_list: DataFrame) -> DataFrame:
     """Valid records of tables that some enabled capture-list entry names.
 
     The regular expressions are matched once per table, not per record: the
-    feed's distinct tables are matched against the list.  The captured
-    topics (one per table, at most ``TOPIC_LIST_LIMIT`` of them) then filter
-    the feed as an IN list, a narrow filter with no join; a longer list is
-    joined instead."""
+    feed's distinct tables are matched against the list, and a semi-join keeps
+    the records of the tables found."""
     valid = valid_records(records)
     captured = (match_capture_list(feed_tables(valid), capture_list)
                 .select(F.concat_ws(".", "server", "db", "tbl").alias("_topic"))
                 .distinct())
     # A topic with more than three parts keeps its first three for matching.
     key = F.concat_ws(".", topic_server(), topic_db(), topic_tbl())
-    found = [r["_topic"] for r in captured.limit(TOPIC_LIST_LIMIT + 1).collect()]
-    if len(found) <= TOPIC_LIST_LIMIT:
-        return valid.where(key.isin(found)) if found else valid.where(F.lit(False))
     return (valid.withColumn("_topic", key).join(captured, "_topic", "left_semi")
             .drop("_topic"))

@@ -16,33 +16,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Target rows per (key, bucket) when the bucket width is derived from the data.
+from rowtide.operators.common import even_cuts, range_number
+
+# Target rows per range of the order column.
 ROWS_PER_BUCKET = 1_000_000
 
 
-def bucket_width(df: DataFrame, order: str, rows_per_bucket: int = ROWS_PER_BUCKET) -> int:
-    """A bucket width over ``order`` giving about ``rows_per_bucket`` rows per
-    bucket even if every row had one key.  One aggregate over one column."""
-    stats = df.agg(F.min(order).alias("lo"), F.max(order).alias("hi"),
-                   F.count(F.lit(1)).alias("n")).first()
-    if stats is None or stats["n"] == 0 or stats["lo"] is None:
-        return 1
-    span = int(stats["hi"]) - int(stats["lo"]) + 1
-    buckets = max(1, -(-int(stats["n"]) // rows_per_bucket))
-    return max(1, -(-span // buckets))
+def bucket_cuts(df: DataFrame, order: str, rows_per_bucket: int = ROWS_PER_BUCKET) -> list[int]:
+    """Cuts over ``order`` giving about ``rows_per_bucket`` rows per bucket, even if all rows
+    had one key and came in bursts."""
+    return even_cuts(df, order, -(-df.count() // rows_per_bucket))
 
 
 def previous_row(df: DataFrame, keys: list[str], order: str, carry: list[str],
-                 width: int | None = None) -> DataFrame:
+                 cuts: list[int] | None = None) -> DataFrame:
     """Adds ``_prev``: a struct of ``carry`` from the row before, in ``order``,
     within the same key; null for a key's first row.
 
     The key columns travel as one struct, which is never null and compares
     null fields as equal, so null keys group like any other key and the
     join back reuses the rows' partitioning on (key, bucket)."""
-    if width is None:
-        width = bucket_width(df, order)
-    bucket = F.floor(F.col(order) / F.lit(width)).cast("long")
+    if cuts is None:
+        cuts = bucket_cuts(df, order)
+    bucket = range_number(F.col(order), cuts)
     rows = (df.withColumn("_key", F.struct(*[F.col(k) for k in keys]))
             .withColumn("_bucket", bucket)
             .withColumn("_row", F.struct(*[F.col(c) for c in carry])))
@@ -62,14 +58,14 @@ def previous_row(df: DataFrame, keys: list[str], order: str, carry: list[str],
 
 
 def retractions(df: DataFrame, keys: list[str], order: str, value: str,
-                is_delete: str, width: int | None = None) -> DataFrame:
+                is_delete: str, cuts: list[int] | None = None) -> DataFrame:
     """Retraction rows (kind, *keys, value, order) from upserts and deletes.
 
     Per key, in ``order``: a value for an absent key gives +I; a different
     value gives -U(old) then +U(new); an equal value (null equals null)
     gives nothing; a delete of a present key gives -D(old); a delete of an
     absent key gives nothing."""
-    with_prev = previous_row(df, keys, order, [value, is_delete], width)
+    with_prev = previous_row(df, keys, order, [value, is_delete], cuts)
     prev_present = F.col("_prev").isNotNull() & ~F.col("_prev")[is_delete]
     old = F.col("_prev")[value]
     new = F.col(value)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.functions import short_op, topic_db, topic_tbl
-from rowtide.operators.common import broadcast_if_small, full_match
+from rowtide.operators.common import full_match
 from rowtide.operators.feed import dedupe_redelivered, feed_tables, valid_records
 from rowtide.session import table_exists
 
@@ -132,7 +132,7 @@ def backfill_plan(capture_list: DataFrame, records: DataFrame) -> DataFrame:
     tables = tables.join(read_tables, ["server", "db", "tbl"], "left")
     wanted = capture_list.where(F.col("enabled")).select(
         "entry_id", "server", "db_name", "table_pattern", "first_seq")
-    matched = (wanted.join(broadcast_if_small(tables.withColumnRenamed("server", "t_server")),
+    matched = (wanted.join(tables.withColumnRenamed("server", "t_server"),
                            (F.col("server") == F.col("t_server"))
                            & (F.col("db_name") == F.col("db"))
                            & full_match("tbl", "table_pattern"),

@@ -115,23 +115,3 @@ def merge_mirror(mirror: DataFrame, changes: DataFrame, key: str) -> DataFrame:
 def mirror_rows(mirror: DataFrame) -> DataFrame:
     """The live rows of a mirror: tombstones removed, op column dropped."""
     return mirror.where(F.col("op") != "d").drop("op")
-
-
-COMPACTED_COLUMNS = ["db", "tbl", "record_key", "op", "seq", "before", "after"]
-
-
-def compact_into(table, batch_id: int, records: DataFrame) -> None:
-    """Fold one batch of records into a compacted log kept as a
-    ``sinks.bucketed.BucketedTable`` keyed by (db, tbl, record_key).
-
-    The batch is compacted first (one row per key), then merged into the
-    buckets it touches; tombstones stay, so later batches build on it and a
-    replayed older change cannot revive a key."""
-    keys = ["db", "tbl", "record_key"]
-
-    def fold(current: DataFrame, new: DataFrame) -> DataFrame:
-        both = current.select(*COMPACTED_COLUMNS).unionByName(new.select(*COMPACTED_COLUMNS))
-        return last_change_per_key(both, keys, "seq", ["op", "before", "after"]) \
-            .select(*COMPACTED_COLUMNS)
-
-    table.merge(batch_id, compact_change_log(records), fold)

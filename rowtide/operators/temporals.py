@@ -36,8 +36,10 @@ def _rewrite(col: Column, dtype: T.DataType, zone: str, declared: str | None) ->
     if isinstance(dtype, T.TimestampType):
         return instant_text(col, zone)
     if isinstance(dtype, T.DayTimeIntervalType):
-        micros = F.unix_micros(F.lit("1970-01-01 00:00:00").cast("timestamp") + col)
-        return time_text(micros)
+        span = col.cast("interval day to second")
+        part = lambda unit: F.extract(F.lit(unit), span)
+        seconds = (part("DAY") * 24 + part("HOUR")) * 3600 + part("MINUTE") * 60 + part("SECOND")
+        return time_text((seconds * 1_000_000).cast("bigint"))
     if isinstance(dtype, T.StructType):
         return F.when(col.isNull(), F.lit(None)).otherwise(F.struct(*[
             _rewrite(col[f.name], f.dataType, zone, None).alias(f.name)

@@ -10,9 +10,9 @@ from rowtide.operators import activity, envelopes, feed, state
 from rowtide.plans import defaults
 from rowtide.session import run_dir
 from rowtide.sinks import read_lines, write_once, write_partitioned
-from rowtide.sinks.bucketed import BucketedTable
 from rowtide.sinks import write_lines as write_text
 from rowtide.sources import read_capture_list, read_change_records
+from rowtide.streaming.keyed import KeyedLog
 
 
 def reject_malformed_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -105,13 +105,13 @@ def compact_change_log(spark: SparkSession, folder: str, batch_id: int = 0) -> D
 
 
 def compact_change_log_batch(spark: SparkSession, records: DataFrame, root: str,
-                             batch_id: int, buckets: int = 64) -> DataFrame:
+                             batch_id: int, every: int = 100) -> DataFrame:
     """Fold a batch of records into the compacted log at ``root`` and return
-    the compacted log after it.  Only the hash buckets the batch touches are
-    rewritten; a batch id already merged changes nothing."""
-    table = BucketedTable(spark, root, ["db", "tbl", "record_key"], buckets)
-    state.compact_into(table, batch_id, records)
-    return table.read()
+    the compacted log after it.  The batch writes only the last change of its own keys;
+    a batch id already there changes nothing."""
+    log = KeyedLog(spark, root, ["db", "tbl", "record_key"], every)
+    log.append(batch_id, state.compact_change_log(records))
+    return log.read()
 
 
 def captured_tables(spark: SparkSession, folder: str) -> DataFrame:

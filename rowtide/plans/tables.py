@@ -20,12 +20,14 @@ from rowtide.sources import (read_capture_list, read_change_records, read_member
                              read_order_rows)
 
 
-def _orders_changes(spark: SparkSession, folder: str) -> DataFrame:
-    return feed.table_changes(read_change_records(spark, folder), "shop", "orders")
+# Jobs that keep the last change of each key take the feed with its copies
+# (``distinct=False``): the copies vanish in the same aggregate.
+def _orders_changes(spark: SparkSession, folder: str, distinct: bool = True) -> DataFrame:
+    return feed.table_changes(read_change_records(spark, folder), "shop", "orders", distinct)
 
 
-def _members_changes(spark: SparkSession, folder: str) -> DataFrame:
-    return feed.table_changes(read_change_records(spark, folder), "crm", "members")
+def _members_changes(spark: SparkSession, folder: str, distinct: bool = True) -> DataFrame:
+    return feed.table_changes(read_change_records(spark, folder), "crm", "members", distinct)
 
 
 def typed_changes(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,20 +78,33 @@ def members_mirror_merge(spark: SparkSession, folder: str,
     a mirror table that keeps tombstones; returns the live rows."""
     start = read_member_rows(spark, folder).select(
         "id", "name", F.lit(cutover).cast("long").alias("seq"), F.lit("r").alias("op"))
-    later = _members_changes(spark, folder).where(F.col("seq") > F.lit(cutover))
+    later = _members_changes(spark, folder, distinct=False).where(F.col("seq") > F.lit(cutover))
     changes = upserts.keyed_member_changes(later)
     merged = state.merge_mirror(start, changes, "id")
     stored = write_once(merged, f"{run_dir(spark, 'members-mirror')}/batch=0")
     return state.mirror_rows(stored).select("id", "name", "seq")
 
 
+def _orders_mirror(spark: SparkSession, folder: str, cutover: int, until: int | None) -> DataFrame:
+    """The orders snapshot merged with the changes after it, up to ``until``; tombstones kept."""
+    start = orders.order_snapshot_mirror(read_order_rows(spark, folder), cutover)
+    later = _orders_changes(spark, folder, distinct=False).where(F.col("seq") > F.lit(cutover))
+    if until is not None:
+        later = later.where(F.col("seq") <= F.lit(until))
+    return state.merge_mirror(start, orders.order_mirror_changes(later), "order_id")
+
+
+def orders_state(spark: SparkSession, folder: str, cutover: int = defaults.SNAPSHOT_CUTOVER,
+                 until: int | None = None) -> DataFrame:
+    """The typed orders rows now, or as they were at feed position ``until``."""
+    return state.mirror_rows(_orders_mirror(spark, folder, cutover, until))
+
+
 def orders_mirror_merge(spark: SparkSession, folder: str,
                         cutover: int = defaults.SNAPSHOT_CUTOVER) -> DataFrame:
     """The typed orders mirror: the snapshot merged with all later changes."""
-    start = orders.order_snapshot_mirror(read_order_rows(spark, folder), cutover)
-    later = _orders_changes(spark, folder).where(F.col("seq") > F.lit(cutover))
-    merged = state.merge_mirror(start, orders.order_mirror_changes(later), "order_id")
-    stored = write_once(merged, f"{run_dir(spark, 'orders-mirror')}/batch=0")
+    stored = write_once(_orders_mirror(spark, folder, cutover, None),
+                        f"{run_dir(spark, 'orders-mirror')}/batch=0")
     return state.mirror_rows(stored)
 
 
@@ -109,7 +124,8 @@ def member_log(spark: SparkSession, folder: str,
 def members_retractions(spark: SparkSession, folder: str,
                         cutover: int = defaults.SNAPSHOT_CUTOVER) -> DataFrame:
     """The members snapshot and later changes as a retraction changelog."""
-    log = member_log(spark, folder, cutover)
+    # Several steps read the log, which is written once in narrow form.
+    log = write_once(member_log(spark, folder, cutover), run_dir(spark, "member-log"))
     return retract.retractions(log, ["id"], "seq", "name", "is_delete") \
         .select("kind", "id", "name", "seq")
 

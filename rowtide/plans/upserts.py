@@ -32,7 +32,7 @@ def upsert_log_compaction(spark: SparkSession, folder: str,
 
 def retract_changelog(spark: SparkSession, folder: str) -> DataFrame:
     """The upsert log as +I, -U, +U and -D rows."""
-    decoded = read_upsert_log(spark, folder)
+    decoded = write_once(read_upsert_log(spark, folder), run_dir(spark, "upserts"))
     rows = retract.retractions(decoded, ["user_id"], "seq", "user_name", "is_delete")
     return rows.select("kind", "user_id", "user_name", rows["seq"].alias("msg_offset"))
 

@@ -18,6 +18,7 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
     "upsert_messages": schemas.UPSERT_MESSAGES,
     "member_rows": schemas.MEMBER_ROWS,
     "order_rows": schemas.ORDER_ROWS,
+    "order_rows_later": schemas.ORDER_ROWS,
     "capture_list": schemas.CAPTURE_LIST,
 }
 

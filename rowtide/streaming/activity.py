@@ -16,7 +16,8 @@ COUNT_SCHEMA = "window_start timestamp, window_end timestamp, db string, tbl str
 
 
 def processing_time_activity(records: DataFrame, out: str, checkpoint: str,
-                             size: str = "10 milliseconds") -> StreamingQuery:
+                             size: str = "10 milliseconds",
+                             every: str | None = None) -> StreamingQuery:
     """Changes per table per window of processing time, as records arrive.
 
     The clock is read once per micro-batch, so a batch's records share one
@@ -30,11 +31,12 @@ def processing_time_activity(records: DataFrame, out: str, checkpoint: str,
     def write(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, out, batch_id)
 
-    return run(counts.writeStream.outputMode("update").foreachBatch(write), checkpoint)
+    return run(counts.writeStream.outputMode("update").foreachBatch(write), checkpoint, every)
 
 
 def watermarked_activity(records: DataFrame, out: str, checkpoint: str,
-                         size: str = "10 minutes", delay: str = "1 hour") -> StreamingQuery:
+                         size: str = "10 minutes", delay: str = "1 hour",
+                         every: str | None = None) -> StreamingQuery:
     """Per-table window counts on change time with a watermark ``delay``
     behind the latest change seen.  State for windows behind the watermark
     is dropped, and so are changes arriving after it; copies of a position
@@ -48,7 +50,7 @@ def watermarked_activity(records: DataFrame, out: str, checkpoint: str,
                .dropDuplicatesWithinWatermark(["seq"]))
     counts = activity.window_counts(changes, "ts", size)
     return run(counts.writeStream.outputMode("append").format("parquet").option("path", out),
-               checkpoint)
+               checkpoint, every)
 
 
 def read_window_counts(spark: SparkSession, out: str, batched: bool = True) -> DataFrame:

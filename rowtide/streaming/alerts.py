@@ -14,7 +14,8 @@ from rowtide.streaming.batches import batch_written, read_batches, run, write_ba
 def camera_alert_stream(spark: SparkSession, messages: DataFrame, out: str, checkpoint: str,
                         sender: Sender, start_offset: int = -1,
                         mentions: list[str] | tuple[str, ...] = alerts.DEFAULT_MENTIONS,
-                        timeout: float = 10.0) -> StreamingQuery:
+                        timeout: float = 10.0,
+                        every: str | None = None) -> StreamingQuery:
     """Per micro-batch: quarantine unparseable messages into ``out/rejects``,
     build alerts for camera-status rows after ``start_offset``, post each
     once and write the status rows once to ``out/alerts``.
@@ -33,7 +34,7 @@ def camera_alert_stream(spark: SparkSession, messages: DataFrame, out: str, chec
         write_batch(statuses.select("msg_offset", "alert_id", "payload", "status", "error"),
                     f"{out}/alerts", batch_id)
 
-    return run(messages.writeStream.foreachBatch(write), checkpoint)
+    return run(messages.writeStream.foreachBatch(write), checkpoint, every)
 
 
 def read_camera_alerts(spark: SparkSession, out: str) -> DataFrame:

@@ -25,22 +25,35 @@ def committed(spark: SparkSession, folder: str) -> bool:
 
 def write_batch(df: DataFrame, root: str, batch_id: int | str, fmt: str = "parquet",
                 partition_by: list[str] | None = None) -> bool:
-    """Write one micro-batch to its own folder, once.
+    """Write one micro-batch to its own folder, so that a retry ends like one write.
 
     A replayed batch whose folder already committed is skipped: its inputs
-    are the same, so is its output.  A folder left half-written by a crash
-    is never removed; the write then fails so it can be inspected.  Returns
-    whether anything was written."""
+    are the same, so is its output.  A write that failed leaves no rows that a reader sees,
+    and the retry goes into the same folder.  If a write was cut off while it
+    committed, some of its files are there; the retry then adds only the rows that are missing.
+    Nothing is ever removed.  Returns whether anything was written."""
     folder = batch_folder(root, batch_id)
     if committed(df.sparkSession, folder):
         return False
-    writer = df.write.mode("errorifexists").format(fmt)
+    present = _rows_present(df, folder, fmt)
+    if present is not None:
+        df = df.exceptAll(present)
+    writer = df.write.mode("append").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(folder)
     return True
 
 
+def _rows_present(df: DataFrame, folder: str, fmt: str) -> DataFrame | None:
+    """The rows that an unfinished write left in ``folder``, or None."""
+    try:
+        present = df.sparkSession.read.format(fmt).schema(df.schema).load(folder)
+        return None if present.isEmpty() else present
+    except AnalysisException:
+        return None
+
+
 def batch_written(spark: SparkSession, root: str, batch_id: int | str) -> bool:
     return committed(spark, batch_folder(root, batch_id))
 
@@ -67,8 +80,13 @@ def start(writer: DataStreamWriter, checkpoint: str, available_now: bool = True,
     return writer.start()
 
 
-def run(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
-    """Start with an available-now trigger and wait until it has finished."""
+def run(writer: DataStreamWriter, checkpoint: str, every: str | None = None) -> StreamingQuery:
+    """Run a query over what is there and wait until it has finished.
+
+    With ``every`` (a time such as '1 second') the query goes on with new data
+    at that interval, and the running query is returned at once."""
+    if every is not None:
+        return start(writer, checkpoint, available_now=False, processing_time=every)
     query = start(writer, checkpoint)
     query.awaitTermination()
     return query

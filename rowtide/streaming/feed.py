@@ -15,9 +15,11 @@ from rowtide.sinks import TopicSink, write_topic
 from rowtide.sinks.writers import encode_lines
 from rowtide.streaming.batches import (batch_written, each_batch, read_batches, run, start,
                                       write_batch)
+from rowtide.streaming.keyed import KeyedLog
 
 
-def land_feed(records: DataFrame, out: str, checkpoint: str) -> list[StreamingQuery]:
+def land_feed(records: DataFrame, out: str, checkpoint: str,
+              every: str | None = None) -> list[StreamingQuery]:
     """Land a streamed feed into ``out/changes`` partitioned by db and tbl,
     one row per position even when copies arrive in different micro-batches
     (the positions seen are kept in state), and quarantine malformed records
@@ -27,7 +29,7 @@ def land_feed(records: DataFrame, out: str, checkpoint: str) -> list[StreamingQu
               .option("path", f"{out}/changes"))
     rejects = (feed.malformed_records(records).writeStream.format("parquet")
                .option("path", f"{out}/rejects"))
-    return [run(landed, f"{checkpoint}/changes"), run(rejects, f"{checkpoint}/rejects")]
+    return [run(landed, f"{checkpoint}/changes", every), run(rejects, f"{checkpoint}/rejects", every)]
 
 
 def compact_envelopes(records: DataFrame, out: str, checkpoint: str,
@@ -42,7 +44,8 @@ def compact_envelopes(records: DataFrame, out: str, checkpoint: str,
 
 
 def change_feed(records: DataFrame, capture_list: DataFrame, out: str, checkpoint: str,
-                topic: TopicSink | None = None) -> StreamingQuery:
+                topic: TopicSink | None = None,
+                every: str | None = None) -> StreamingQuery:
     """The change-feed job: every record of a captured table becomes one
     compact line.
 
@@ -69,40 +72,38 @@ def change_feed(records: DataFrame, capture_list: DataFrame, out: str, checkpoin
         finally:
             lines.unpersist()
 
-    return run(records.writeStream.foreachBatch(each_batch(write)), checkpoint)
+    return run(records.writeStream.foreachBatch(each_batch(write)), checkpoint, every)
 
 
-def current_state(records: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
-    """Keep the last change per (db, tbl, record_key) in state and write each
-    micro-batch's updated keys, deletes included, to ``out/batch=<id>``.
+STATE_KEYS = ["db", "tbl", "record_key"]
 
-    The state holds tombstones, so a replayed older change never revives a
-    deleted key or overrides a larger position.  ``read_current_state``
-    resolves the written updates into the current rows."""
+
+def current_state(records: DataFrame, out: str, checkpoint: str,
+                  every: str | None = None) -> StreamingQuery:
+    """Keep the current rows of every table up to date as changes stream in.
+
+    Each micro-batch appends the last change of its own keys, deletes included, to a
+    ``KeyedLog``; no state is held between batches.  ``read_current_state`` gives the
+    current rows."""
     keyed = feed.valid_records(records).select(
-        topic_db().alias("db"), topic_tbl().alias("tbl"), "record_key", "seq",
+        *[c.alias(n) for c, n in ((topic_db(), "db"), (topic_tbl(), "tbl"))], "record_key", "seq",
         short_op().alias("op"), "after")
-    last = (keyed.groupBy("db", "tbl", "record_key")
-            .agg(F.max_by(F.struct("seq", "op", "after"), "seq").alias("w"))
-            .select("db", "tbl", "record_key", "w.seq", "w.op", "w.after"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, out, batch_id)
+        last = state.last_change_per_key(batch, STATE_KEYS, "seq", ["op", "after"])
+        KeyedLog(batch.sparkSession, out, STATE_KEYS).append(batch_id, last)
 
-    return run(last.writeStream.outputMode("update").foreachBatch(write), checkpoint)
+    return run(keyed.writeStream.foreachBatch(write), checkpoint, every)
 
 
 def read_current_state(spark: SparkSession, out: str) -> DataFrame:
-    """The current rows from the updates written by ``current_state``."""
-    updates = read_batches(spark, out).select("db", "tbl", "record_key", "seq", "op", "after")
-    last = state.last_change_per_key(updates, ["db", "tbl", "record_key"], "seq",
-                                     ["op", "after"])
-    return (last.where(F.col("op") != "d")
-            .select("db", "tbl", "record_key", "op", "seq", F.col("after").alias("row")))
+    """The current rows written by ``current_state``."""
+    return state.state_from_compacted(KeyedLog(spark, out, STATE_KEYS).read())
 
 
 def table_activity(records: DataFrame, out: str, checkpoint: str,
-                   size: str = "10 minutes") -> StreamingQuery:
+                   size: str = "10 minutes",
+                   every: str | None = None) -> StreamingQuery:
     """Per-table window counts kept up to date as changes stream in, with no
     watermark, so no change is dropped however late.  Positions already
     counted are kept in state, so a copy counts once.  Each micro-batch's
@@ -116,7 +117,7 @@ def table_activity(records: DataFrame, out: str, checkpoint: str,
     def write(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, out, batch_id)
 
-    return run(counts.writeStream.outputMode("update").foreachBatch(write), checkpoint)
+    return run(counts.writeStream.outputMode("update").foreachBatch(write), checkpoint, every)
 
 
 def read_table_activity(spark: SparkSession, out: str) -> DataFrame:
@@ -131,7 +132,8 @@ def read_table_activity(spark: SparkSession, out: str) -> DataFrame:
 
 def changes_since(spark: SparkSession, records: DataFrame, out: str, checkpoint: str,
                   store: str, start_position: int | None = None,
-                  batch_records: DataFrame | None = None) -> StreamingQuery:
+                  batch_records: DataFrame | None = None,
+                  every: str | None = None) -> StreamingQuery:
     """Follow only changes after a start position.  The start is chosen on the
     first run (``start_position``, or the largest position present in
     ``batch_records``) and saved in ``store``; a restart reuses it and
@@ -139,14 +141,15 @@ def changes_since(spark: SparkSession, records: DataFrame, out: str, checkpoint:
     begin = snapshots.resolve_start(spark, store, batch_records if batch_records is not None
                                     else records, start_position)
     rows = snapshots.changes_since(records, begin)
-    return run(rows.writeStream.format("parquet").option("path", out), checkpoint)
+    return run(rows.writeStream.format("parquet").option("path", out), checkpoint, every)
 
 
 def write_lines(stream: DataFrame, column: str, out: str, checkpoint: str,
-                encoding: str = "raw") -> StreamingQuery:
+                encoding: str = "raw",
+                every: str | None = None) -> StreamingQuery:
     """Write a string column of a stream to a text folder, one record per
     line, through the exactly-once file sink: a restart from the same
     checkpoint neither loses nor repeats lines.  See ``sinks.encode_lines``
     for the encodings."""
     lines = encode_lines(stream, column, encoding).where(F.col("value").isNotNull())
-    return run(lines.writeStream.format("text").option("path", out), checkpoint)
+    return run(lines.writeStream.format("text").option("path", out), checkpoint, every)

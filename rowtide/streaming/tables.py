@@ -16,16 +16,12 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from rowtide.functions import short_op, topic_db, topic_tbl
 from rowtide.operators import feed, orders, snapshots, state, upserts
 from rowtide.session import ship_by_value
-from rowtide.sinks.bucketed import BucketedTable
-from rowtide.streaming.batches import batch_folder, each_batch, read_batches, run, write_batch
+from rowtide.streaming.batches import read_batches, run, write_batch
+from rowtide.streaming.keyed import KeyedLog
 
 REPLICATED_WITH_POSITION = T.StructType(upserts.REPLICATED_MEMBERS.fields + [
     T.StructField("seq", T.LongType()), T.StructField("op", T.StringType())])
 
-# Hash buckets of the streaming orders mirror: a micro-batch rewrites only
-# the buckets its changes fall in.
-MIRROR_BUCKETS = 64
-
 RETRACTION_SCHEMA = "kind string, user_id bigint, user_name string, msg_offset bigint"
 RETRACTION_STATE = "last_offset bigint, present boolean, value string"
 
@@ -68,7 +64,8 @@ def _retract_group(key, batches: Iterator[pd.DataFrame], group: GroupState):
                         "user_name": pd.Series(names, dtype=object), "msg_offset": offsets})
 
 
-def retract_changelog(messages: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
+def retract_changelog(messages: DataFrame, out: str, checkpoint: str,
+                      every: str | None = None) -> StreamingQuery:
     """Stream upsert messages as +I, -U, +U and -D rows, keeping per user the
     last offset and value in state; rows go to a Parquet folder through the
     exactly-once file sink.  Messages must arrive in offset order across
@@ -78,11 +75,12 @@ def retract_changelog(messages: DataFrame, out: str, checkpoint: str) -> Streami
     rows = decoded.groupBy("user_id").applyInPandasWithState(
         _retract_group, RETRACTION_SCHEMA, RETRACTION_STATE, "append",
         GroupStateTimeout.NoTimeout)
-    return run(rows.writeStream.format("parquet").option("path", out), checkpoint)
+    return run(rows.writeStream.format("parquet").option("path", out), checkpoint, every)
 
 
 def members_upsert_log(spark: SparkSession, member_rows: DataFrame, records: DataFrame,
-                       out: str, checkpoint: str, cutover: int) -> StreamingQuery:
+                       out: str, checkpoint: str, cutover: int,
+                       every: str | None = None) -> StreamingQuery:
     """Replicate the members table into an upsert log keyed by user_id.
 
     The snapshot is landed first, at position ``cutover``, as batch
@@ -112,7 +110,7 @@ def members_upsert_log(spark: SparkSession, member_rows: DataFrame, records: Dat
         ordered = log.repartitionByRange("key", "seq").sortWithinPartitions("key", "seq")
         write_batch(ordered, out, batch_id)
 
-    return run(changes.writeStream.foreachBatch(write), checkpoint)
+    return run(changes.writeStream.foreachBatch(write), checkpoint, every)
 
 
 def read_upsert_log_folder(spark: SparkSession, out: str) -> DataFrame:
@@ -121,17 +119,14 @@ def read_upsert_log_folder(spark: SparkSession, out: str) -> DataFrame:
 
 def orders_mirror(spark: SparkSession, order_rows: DataFrame, records: DataFrame,
                   out: str, checkpoint: str, cutover: int,
-                  buckets: int = MIRROR_BUCKETS) -> StreamingQuery:
-    """Keep the typed orders mirror merged micro-batch by micro-batch.
-
-    The mirror is a ``BucketedTable`` keyed by order_id that starts as the
-    snapshot at ``cutover``.  Each micro-batch merges its changes into the
-    buckets they touch (largest position wins, tombstones kept), so a batch
-    rewrites only those buckets; a replayed batch finds its manifest
-    committed and leaves the mirror unchanged, and a deleted key cannot
-    revive."""
-    table = BucketedTable(spark, out, ["order_id"], buckets)
-    table.initialize(orders.order_snapshot_mirror(order_rows, cutover))
+                  every: str | None = None) -> StreamingQuery:
+    """Keep the typed orders mirror up to date micro-batch by micro-batch.
+
+    The mirror is a ``KeyedLog`` by order_id that starts as the snapshot at
+    ``cutover``.  Each micro-batch appends its changes; the largest position wins when
+    the mirror is read, so a copy that comes again changes nothing."""
+    table = KeyedLog(spark, out, ["order_id"])
+    table.start(orders.order_snapshot_mirror(order_rows, cutover))
 
     changes = (feed.valid_records(records)
                .where((topic_db() == "shop") & (topic_tbl() == "orders")
@@ -139,21 +134,20 @@ def orders_mirror(spark: SparkSession, order_rows: DataFrame, records: DataFrame
                .select("seq", short_op().alias("op"), "record_key", "before", "after"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        typed = orders.order_mirror_changes(batch)
-        table.merge(batch_id, typed,
-                    lambda current, new: state.merge_mirror(current, new, "order_id"))
+        table.append(batch_id, orders.order_mirror_changes(batch))
 
-    return run(changes.writeStream.foreachBatch(each_batch(write)), checkpoint)
+    return run(changes.writeStream.foreachBatch(write), checkpoint, every)
 
 
 def read_orders_mirror(spark: SparkSession, out: str) -> DataFrame:
     """The live rows of a mirror written by ``orders_mirror``."""
-    return state.mirror_rows(BucketedTable(spark, out, ["order_id"]).read())
+    return state.mirror_rows(KeyedLog(spark, out, ["order_id"]).read())
 
 
 def snapshot_then_changes(spark: SparkSession, order_rows: DataFrame, records: DataFrame,
                           out: str, checkpoint: str, cutover: int,
-                          cutover_ts: datetime) -> StreamingQuery:
+                          cutover_ts: datetime,
+                          every: str | None = None) -> StreamingQuery:
     """Land the orders snapshot as the first part of the log (op 'r' at
     ``cutover``), then stream every later change, one row per position."""
     write_batch(snapshots.snapshot_as_changes(order_rows, "order_id", cutover, cutover_ts),
@@ -168,7 +162,7 @@ def snapshot_then_changes(spark: SparkSession, order_rows: DataFrame, records: D
     def write(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, out, batch_id)
 
-    return run(rows.writeStream.foreachBatch(write), checkpoint)
+    return run(rows.writeStream.foreachBatch(write), checkpoint, every)
 
 
 def read_log_folder(spark: SparkSession, out: str) -> DataFrame:

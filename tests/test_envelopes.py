@@ -119,3 +119,26 @@ def test_select_tables_is_case_sensitive_and_anchored(spark):
     assert sorted(r["seq"] for r in picked.collect()) == [1, 2, 4]
     everything = feed.select_tables(df, ["shop", "crm"])
     assert sorted(r["seq"] for r in everything.collect()) == [1, 2, 3, 7]
+
+
+def test_only_one_complete_object_is_a_message(spark):
+    from rowtide.operators import envelopes
+    # Made-up messages, some deliberately broken.
+    good = ['{"op":"c"}', '\n {"op":"c"}', '{"op":"c"} \n']
+    bad = ['{"op":"c"} x', '{"op":"c"}}', '{"op":"c"}]', '{"op":"c"},{"op":"c"}', '["op"]', '{"op":"c"', "7", ""]
+    messages = spark.createDataFrame([(i, "k", v) for i, v in enumerate(good + bad)],
+                                     "msg_offset long, msg_key string, msg_value string")
+    parsed = {r.msg_offset: (r.op, r.corrupt) for r in envelopes.parse_standard_envelope(messages).collect()}
+    assert parsed == {i: ("c", None) if v in good else (None, v) for i, v in enumerate(good + bad)}
+    assert {r.msg_value for r in envelopes.reject_corrupt_envelopes(messages).collect()} == set(bad)
+
+
+def test_a_blank_image_counts_as_absent(spark):
+    import json
+
+    from rowtide.operators import envelopes
+    rows = spark.createDataFrame([(1, "s.d.t", "UPDATE", 1, 1, "{}", " ", '{"a":1}')],
+                                 "seq long, topic string, operation string, ts_sec long, ts_ms long, "
+                                 "record_key string, before string, after string")
+    line = json.loads(envelopes.compact_envelope(rows).first()["envelope"])
+    assert line["after"] == {"a": 1} and not line["before"]

@@ -74,9 +74,9 @@ def member_log(spark, rows):
     return typed.selectExpr("seq", "id", "name", "op = 'd' AS is_delete")
 
 
-def retractions(spark, rows, width=None):
+def retractions(spark, rows, cuts=None):
     out = retract.retractions(member_log(spark, rows), ["id"], "seq", "name", "is_delete",
-                              width)
+                              cuts)
     return sorted((r["seq"], r["kind"], r["id"], r["name"]) for r in out.collect())
 
 
@@ -90,9 +90,9 @@ def test_retractions_of_the_keyed_log(spark):
     assert retractions(spark, LOG) == EXPECTED_RETRACTIONS
 
 
-def test_retractions_do_not_depend_on_bucket_width(spark):
-    for width in (1, 2, 3, 1000):
-        assert retractions(spark, LOG, width) == EXPECTED_RETRACTIONS
+def test_retractions_do_not_depend_on_the_buckets(spark):
+    for cuts in ([1, 2, 3, 4, 5, 6, 7, 8], [1, 3, 5], [0], [4]):
+        assert retractions(spark, LOG, cuts) == EXPECTED_RETRACTIONS
 
 
 def fold(rows):
@@ -110,11 +110,11 @@ ops = st.lists(st.tuples(st.integers(1, 4), st.sampled_from(["c", "u", "d"]),
 
 
 @settings(max_examples=8, deadline=None)
-@given(ops, st.integers(1, 5))
-def test_folding_retractions_gives_current_state(spark, steps, width):
+@given(ops, st.sets(st.integers(1, 25)))
+def test_folding_retractions_gives_current_state(spark, steps, cuts):
     rows = [change(i + 1, op, key, name) for i, (key, op, name) in enumerate(steps)]
     rows += rows[:3]  # redelivered copies
-    folded = fold(retractions(spark, rows, width))
+    folded = fold(retractions(spark, rows, sorted(cuts | {1})))
     expected = sorted((json.loads(r["row"])["id"], json.loads(r["row"])["name"])
                       for r in state.current_state(frame(spark, rows)).collect())
     assert folded == expected

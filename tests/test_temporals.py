@@ -55,3 +55,15 @@ def test_normalize_temporals_by_schema(spark):
     assert out[1]["dt"] == "2022-10-11 11:50:00.12"
     assert out[1]["d"] is None and out[1]["t"] is None and out[1]["img"] is None
     assert out[0]["id"] == 1
+
+
+def test_intervals_do_not_depend_on_the_session_zone(spark):
+    from rowtide.operators.temporals import normalize_temporals
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    rows = spark.sql("SELECT INTERVAL '0 11:50:00.12' DAY TO SECOND a, INTERVAL '01:00:00' HOUR TO SECOND b, "
+                     "INTERVAL '1 00:00:00' DAY TO SECOND c")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Shanghai")
+        assert tuple(normalize_temporals(rows).first()) == ("11:50:00.12", "01:00:00", None)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

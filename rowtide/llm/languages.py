@@ -115,7 +115,7 @@ def fit(docs: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc
     below = F.lit(False)
     for lang, number in docs.groupBy("lang").count().collect():
         part = min(1.0, 4 * per_language / number)
-        below |= (F.col("lang") == lang) & (F.col("place") <= int((2 * part - 1) * (2**63 - 1)))
+        below |= (F.col("lang") == lang) & (F.col("place") <= min(int((2 * part - 1) * 2**63), 2**63 - 1))
     learned = (docs.where(below).withColumn("rank", F.row_number().over(ranked))
                .where(F.col("rank") <= per_language)
                .groupBy("lang").applyInPandas(centroids, "lang string, centroid array<float>").toPandas())

@@ -1,9 +1,10 @@
 """Lines that repeat an earlier line of the corpus, exactly or but for one character.
 
 Equal lines are one line, known by the place where it stands first.  Two different lines are within one edit
-(a character replaced, added or left out) only if they agree in their whole first or second half.  So a line emits hashes of both halves,
-and only lines that share a half with another line go on.  These emit their deletion neighbourhood: the hash of the other half with each character left out in
-turn.  Lines with a neighbour in common meet; the edit distance is verified; and of two such lines the earlier one stays.
+(a character replaced, added or left out) only if they agree in their whole first or second half.  So a
+line emits hashes of both halves, and only lines that share a half with another line go on.  Their other half
+is narrowed to a small window in the same way.  The window emits its deletion neighbourhood: its hash with each
+character left out in turn.  Lines with a neighbour in common meet; the edit distance is verified; and of two such lines the earlier one stays.
 
 Grouping by a neighbour needs no pairs.  Lines that become equal by leaving out the same position differ in
 that position only, so all of them are compared with the first.  A line that equals a longer one
@@ -18,23 +19,40 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rowtide.session import run_dir
+from rowtide.sinks import write_once
+
 LEAST = 12
+# Windows into which a differing half-line is cut.
+FINE = 16
+
+
+def _windows(text: Column, number: int) -> Column:
+    """Hashes of all but one window of a text, for each of ``number`` windows.
+
+    Two texts of one length that differ in one character agree outside the window that holds
+    it.  A text also emits the windows of a text shorter by one character, to
+    meet those: (hash, before, after), the last two being the characters around the window."""
+    def windows(of: Column) -> Column:
+        def window(i: Column) -> Column:
+            before = F.floor(i * of / number).cast("int")
+            after = (of - F.floor((i + 1) * of / number)).cast("int")
+            return F.struct(F.xxhash64(of, i, F.left(text, before), F.right(text, after)).alias("hash"),
+                            before.alias("before"), after.alias("after"))
+        return F.transform(F.sequence(F.lit(0), F.lit(number - 1)), window)
 
+    size = F.length(text)
+    return F.concat(windows(size), F.when(size > 0, windows(size - 1)).otherwise(F.slice(windows(size), 1, 0)))
 
-def _halves(line: Column) -> Column:
-    """The four half-lines under which a line can meet one of its own length, or one longer or shorter by a
-    character: (hash of the shared half, whether it comes first, length of the shared half)."""
-    size = F.length(line)
 
-    def halves(of: Column) -> list[Column]:
-        cut = F.floor(of / 2).cast("int")
-        ahead, behind = cut, of - cut
-        return [F.struct(F.xxhash64(F.lit(first), of, half).alias("half"), F.lit(first).alias("first"),
-                         shared.cast("int").alias("shared"))
-                for first, shared, half in ((True, ahead, F.left(line, ahead)),
-                                            (False, behind, F.right(line, behind)))]
+def _inside(text: Column, window: Column) -> Column:
+    return F.substr(text, window["before"] + 1, F.length(text) - window["before"] - window["after"])
 
-    return F.array(*halves(size), *halves(size - 1))
+
+def _met(rows: DataFrame, by: str) -> DataFrame:
+    """The rows whose ``by`` another line has too."""
+    shared = rows.groupBy(by).agg(F.min("line").alias("a"), F.max("line").alias("b")).where("a < b")
+    return rows.join(shared.select(by), by)
 
 
 def _neighbours(part: Column) -> Column:
@@ -55,58 +73,64 @@ def _neighbours(part: Column) -> Column:
 
 def _near(lines: DataFrame, texts: DataFrame) -> DataFrame:
     """Hashes of the lines that have an earlier line within one edit."""
-    halves = lines.select("line", "place", F.explode("halves").alias("h")).select("line", "place", "h.*")
-    shared = halves.groupBy("half").agg(F.min("line").alias("a"), F.max("line").alias("b")).where("a < b")
-    met = halves.join(shared.select("half"), "half")
+    met = _met(lines.select("line", F.explode("halves").alias("half")), "half")
     # Only now is the text of these few lines fetched.
-    wanted = met.groupBy("place.key", "place.digest").agg(F.collect_list(F.struct(
-        F.col("place.number"), "line", "place", "half", "first", "shared")).alias("wanted"))
-    split = F.split("text", "\n")
-    parts = (texts.join(wanted, texts.key.eqNullSafe(wanted.key) & (texts.digest == wanted.digest))
-             .select(split.alias("lines"), F.explode("wanted").alias("w"))
-             .select("w.*", F.get("lines", F.col("w.number")).alias("text")))
-    rest = F.when(F.col("first"), F.substr("text", F.col("shared") + 1)).otherwise(
-        F.left("text", F.length("text") - F.col("shared")))
+    wanted = (met.select("line").distinct().join(lines, "line").groupBy(
+        F.col("place.key").alias("_key"), F.col("place.digest").alias("_digest"))
+        .agg(F.collect_list(F.struct("line", "place")).alias("_wanted")))
+    found = (_of_document(texts, wanted, "inner").select(F.split("_text", "\n").alias("lines"),
+                                                         F.explode("_wanted").alias("w"))
+             .select("w.line", "w.place", F.get("lines", F.col("w.place.number")).alias("text")))
+    # The differing half is narrowed down to a small window, again by what is around it.
+    halves = found.select("line", "place", "text", F.explode(_windows(F.col("text"), 2)).alias("w"))
+    halves = _met(halves.select("line", "place", F.col("w.hash").alias("half"),
+                                _inside(F.col("text"), F.col("w")).alias("text")), "half")
+    small = halves.select("line", "place", "half", "text", F.explode(_windows(F.col("text"), FINE)).alias("w"))
+    small = _met(small.select("line", "place", F.xxhash64("half", "w.hash").alias("around"),
+                              _inside(F.col("text"), F.col("w")).alias("part")), "around")
     member = F.struct("place", "line", "part")
-    emitted = (parts.select("half", "line", "place", rest.alias("part")).distinct()
-               .select("half", "line", "place", "part", F.explode(_neighbours(F.col("part"))).alias("n"))
-               .select("half", "line", "place", "part", "n.hash", "n.role"))
-    met = emitted.groupBy("half", "hash").agg(
+    emitted = (small.distinct().withColumn("n", F.explode(_neighbours(F.col("part"))))
+               .select("around", "line", "place", "part", "n.hash", "n.role"))
+    groups = emitted.groupBy("around", "hash").agg(
         F.count("*").alias("members"),
         *[F.min(F.when(F.col("role") == role, member)).alias(f"first{role}") for role in range(3)])
     # Role 1 meets role 2 and the other way round.
     other = F.when(F.col("role") == 0, F.col("first0")).when(F.col("role") == 1, F.col("first2")) \
         .otherwise(F.col("first1"))
-    return (emitted.join(met.where("members > 1"), ["half", "hash"]).withColumn("other", other)
+    return (emitted.join(groups.where("members > 1"), ["around", "hash"]).withColumn("other", other)
             .where(F.col("other.place") < F.col("place"))
             .where(F.levenshtein("part", "other.part", 1) == 1).select("line").distinct())
 
 
+def _of_document(texts: DataFrame, found: DataFrame, how: str) -> DataFrame:
+    """``texts`` joined with what was found for each document.  Both uses shuffle the same columns,
+    so Spark shuffles the texts once."""
+    return texts.join(found, texts["_id"].eqNullSafe(found["_key"]) & (texts["_own"] == found["_digest"]), how)
+
+
 def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` without the lines that an earlier line equals or differs from by one edit.
 
     Earlier means in a document with a smaller key, or further up in the same one.  Adds ``n_lines`` and
     ``n_lines_removed``; columns of these names that ``docs`` already has are replaced."""
-    digest = F.xxhash64(F.col(text))
-    texts = docs.select(F.col(key).alias("key"), digest.alias("digest"), F.col(text).alias("text"))
-    place = F.struct("key", "digest", "number")
-    every = (texts.select("key", "digest", F.posexplode(F.split("text", "\n")).alias("number", "line"))
+    texts = docs.withColumns({"_own": F.xxhash64(F.col(text)), "_id": F.col(key), "_text": F.col(text)}).drop(text)
+    place = F.struct(F.col("_id").alias("key"), F.col("_own").alias("digest"), "number")
+    every = (texts.select("_id", "_own", F.posexplode(F.split("_text", "\n")).alias("number", "line"))
              .where(F.length("line") >= LEAST))
     lines = (every.select(F.xxhash64("line", F.length("line")).alias("hash"), place.alias("place"),
-                          _halves(F.col("line")).alias("halves"))
+                          _windows(F.col("line"), 2)["hash"].alias("halves"))
              .groupBy(F.col("hash").alias("line")).agg(F.min("place").alias("place"),
-                                                       F.first("halves").alias("halves"))).checkpoint()
+                                                       F.first("halves").alias("halves")))
+    lines = write_once(lines, run_dir(docs.sparkSession, "lines"))
     stay = (lines.join(_near(lines, texts), "line", "left_anti")
             .groupBy(F.col("place.key").alias("_key"), F.col("place.digest").alias("_digest"))
             .agg(F.collect_list("place.number").alias("_stay")))
-    split = F.split(text, "\n")
     short = F.filter(F.sequence(F.lit(0), F.size("_lines") - 1),
                      lambda i: F.length(F.get("_lines", i)) < LEAST)
     order = F.sort_array(F.concat(F.coalesce("_stay", F.array().cast("array<int>")), short))
-    return (docs.withColumn("_own", digest)
-            .join(stay, F.col(key).eqNullSafe(F.col("_key")) & (F.col("_own") == F.col("_digest")), "left")
-            .withColumn("_lines", split).withColumn("_order", order)
+    return (_of_document(texts, stay, "left")
+            .withColumn("_lines", F.split("_text", "\n")).withColumn("_order", order)
             .withColumn(text, F.array_join(F.transform("_order", lambda i: F.get("_lines", i)), "\n"))
             .withColumn("n_lines", F.coalesce(F.size("_lines"), F.lit(0)).cast("bigint"))
             .withColumn("n_lines_removed", F.coalesce(F.size("_lines") - F.size("_order"), F.lit(0)).cast("bigint"))
-            .drop("_own", "_key", "_digest", "_stay", "_lines", "_order"))
+            .select(*docs.columns, *[c for c in ("n_lines", "n_lines_removed") if c not in docs.columns]))

@@ -119,6 +119,14 @@ def match_capture_list(tables: DataFrame, capture_list: DataFrame) -> DataFrame:
             .select(tables["server"], tables["db"], tables["tbl"], "entry_id"))
 
 
+def server_zones(records: DataFrame, capture_list: DataFrame) -> DataFrame:
+    """(server, db, tbl, zone) of the captured tables in the feed: the zone of the enabled
+    capture-list entry that names the table, the one with the smallest id if several do."""
+    matched = match_capture_list(feed_tables(records), capture_list)
+    return (matched.join(capture_list.select("entry_id", "server_zone"), "entry_id")
+            .groupBy("server", "db", "tbl").agg(F.min_by("server_zone", "entry_id").alias("zone")))
+
+
 def captured_records(records: DataFrame, capture_list: DataFrame) -> DataFrame:
     """Valid records of tables that some enabled capture-list entry names.
 

@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rowtide.functions import (date_from_days, date_text, instant_text, time_text,
+from rowtide.functions import (date_from_days, date_text, image_variant, instant_text,
+                               instant_wall_clock, time_text, topic_db, topic_server, topic_tbl,
                                wall_clock_from_millis, wall_clock_text)
 
 DECLARED_KINDS = ("TIME", "DATE", "DATETIME")
@@ -60,3 +61,44 @@ def normalize_temporals(df: DataFrame, zone: str = "UTC",
     return df.select(*[
         _rewrite(F.col(f"`{f.name}`"), f.dataType, zone, declared.get(f.name)).alias(f.name)
         for f in df.schema.fields])
+
+
+# Date and time fields in the row images, by db.table.field, with the connector's encoding.
+IMAGE_FIELDS = {
+    "shop.orders.order_date": "DATE",
+    "shop.orders.pickup_time": "TIME",
+    "shop.orders.created_at": "DATETIME",
+    "shop.orders.updated_at": "TIMESTAMP",
+    "shop.Promo_Codes.valid_until": "DATE",
+    "audit.login_log.at": "DATETIME",
+    "monitor.camera_status.last_seen": "TIMESTAMP",
+}
+
+
+def local_time_images(records: DataFrame, zones: DataFrame,
+                      fields: dict[str, str] | None = None) -> DataFrame:
+    """Raw records whose images hold dates and times as standard text.
+
+    Instants are shifted to the zone of the source server: ``zones`` has (server, db, tbl, zone).  A TIME
+    outside [0, 24 h) is left out.  Other fields stay as they are."""
+    kinds = F.create_map(*[F.lit(x) for pair in (fields or IMAGE_FIELDS).items() for x in pair])
+    place = (F.col("_server") == F.col("server")) & (F.col("_db") == F.col("db")) & (F.col("_tbl") == F.col("tbl"))
+
+    def text(field: Column, value: Column) -> Column:
+        kind = kinds[F.concat_ws(".", "_db", "_tbl", field)]
+        number = value.try_cast("bigint")
+        utc = instant_wall_clock(F.try_to_timestamp(value.try_cast("string")))
+        shown = F.when(kind == "DATE", date_text(date_from_days(number))) \
+            .when(kind == "TIME", time_text(number)) \
+            .when(kind == "DATETIME", wall_clock_text(wall_clock_from_millis(number))) \
+            .otherwise(wall_clock_text(F.convert_timezone(F.lit("UTC"), F.col("zone"), utc)))
+        return F.when(kind.isNull(), value).otherwise(
+            F.parse_json(F.coalesce(F.concat(F.lit('"'), shown, F.lit('"')), F.lit("null"))))
+
+    def image(name: str) -> Column:
+        values = image_variant(F.when(F.trim(name) != "", F.col(name))).cast("map<string,variant>")
+        return F.to_json(F.transform_values(values, text))
+
+    named = records.withColumns({"_server": topic_server(), "_db": topic_db(), "_tbl": topic_tbl()})
+    return (named.join(zones, place, "left").withColumns({"before": image("before"), "after": image("after")})
+            .select(*records.columns))

@@ -19,10 +19,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.operators.alerts import Sender
+from rowtide.operators.feed import feed_tables, match_capture_list, valid_records
+from rowtide.operators.orders import order_images
 from rowtide.plans import defaults
+from rowtide.schemas import CHANGE_RECORDS
 from rowtide.session import run_dir, table_exists
 from rowtide.sinks import TopicSink, read_lines, read_topic_folder
-from rowtide.sources import read_capture_list, read_member_rows, read_order_rows, stream_table
+from rowtide.sources import (read_capture_list, read_member_rows, read_order_rows, read_table,
+                             stream_table)
 from rowtide.streaming import activity as stream_activity
 from rowtide.streaming import alerts as stream_alerts
 from rowtide.streaming import feed as stream_feed
@@ -92,6 +96,46 @@ def change_feed_job(spark: SparkSession, folder: str, source: str | None = None,
     return spark.read.parquet(f"{out}/ledger").select("seq", "line")
 
 
+def change_feed_local_times_job(spark: SparkSession, folder: str, source: str | None = None,
+                                max_files: int | None = None, out: str | None = None,
+                                checkpoint: str | None = None) -> DataFrame:
+    """The change-feed job with dates and times as standard text, instants in each server's zone."""
+    out, checkpoint = _dirs(spark, "change-feed-local", out, checkpoint)
+    stream_feed.change_feed(_stream(spark, folder, "change_records", source, max_files),
+                            read_capture_list(spark, folder), out, checkpoint, local_times=True)
+    return spark.read.parquet(f"{out}/ledger").select("seq", "line")
+
+
+def follow_captured_tables(spark: SparkSession, folder: str, out: str, checkpoint: str,
+                           without: tuple[str, str, str] | None = None,
+                           snapshots_of: dict[tuple[str, str, str], DataFrame] | None = None,
+                           cutover: int | None = None, source: str | None = None,
+                           max_files: int | None = None) -> DataFrame:
+    """Land the changes of the capture list's tables, but for ``without``; see
+    ``streaming.tables.follow_tables`` for what happens when a table is added later."""
+    present = spark.read.schema(CHANGE_RECORDS).option("recursiveFileLookup", "true").parquet(
+        source or f"{folder}/change_records.parquet")
+    tables = match_capture_list(feed_tables(valid_records(present)), read_capture_list(spark, folder))
+    if without:
+        tables = tables.where(F.struct("server", "db", "tbl") != F.struct(*[F.lit(x) for x in without]))
+    stream_tables.follow_tables(spark, _stream(spark, folder, "change_records", source, max_files), tables,
+                                out, checkpoint, snapshots_of, cutover)
+    return stream_tables.read_followed(spark, out)
+
+
+def restart_with_added_table_job(spark: SparkSession, folder: str, cutover: int = defaults.DEFAULT_AS_OF,
+                                 source: str | None = None, max_files: int | None = None,
+                                 out: str | None = None, checkpoint: str | None = None) -> DataFrame:
+    """Follow all captured tables but the orders, then start again with the orders added: they
+    begin with a snapshot taken at ``cutover`` while the other tables resume."""
+    out, checkpoint = _dirs(spark, "added-table", out, checkpoint)
+    added = ("dbsrv1", "shop", "orders")
+    follow_captured_tables(spark, folder, out, checkpoint, without=added, source=source, max_files=max_files)
+    return follow_captured_tables(
+        spark, folder, out, checkpoint, source=source, max_files=max_files, cutover=cutover,
+        snapshots_of={added: order_images(read_table(spark, folder, "order_rows_later"))})
+
+
 def change_feed_lines(spark: SparkSession, out: str) -> DataFrame:
     """The text lines a change-feed run wrote."""
     return read_lines(spark, f"{out}/lines")

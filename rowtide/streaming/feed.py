@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rowtide.functions import bracket_label, short_op, topic_db, topic_tbl
-from rowtide.operators import activity, envelopes, feed, snapshots, state
+from rowtide.operators import activity, envelopes, feed, snapshots, state, temporals
 from rowtide.operators.envelopes import compact_line
 from rowtide.sinks import TopicSink, write_topic
 from rowtide.sinks.writers import encode_lines
@@ -44,10 +44,11 @@ def compact_envelopes(records: DataFrame, out: str, checkpoint: str,
 
 
 def change_feed(records: DataFrame, capture_list: DataFrame, out: str, checkpoint: str,
-                topic: TopicSink | None = None,
+                topic: TopicSink | None = None, local_times: bool = False,
                 every: str | None = None) -> StreamingQuery:
     """The change-feed job: every record of a captured table becomes one
-    compact line.
+    compact line.  With ``local_times`` the images' dates and times are standard text, instants
+    in the source server's zone.
 
     Per micro-batch: malformed records go to ``out/rejects``; the lines go to
     the text folder ``out/lines`` and, with their positions, to the ledger
@@ -57,8 +58,10 @@ def change_feed(records: DataFrame, capture_list: DataFrame, out: str, checkpoin
 
     def write(batch: DataFrame, batch_id: int) -> None:
         write_batch(feed.malformed_records(batch), f"{out}/rejects", batch_id)
-        lines = feed.captured_records(batch, capture_list) \
-            .select("seq", compact_line().alias("line"))
+        captured = feed.captured_records(batch, capture_list)
+        if local_times:
+            captured = temporals.local_time_images(captured, feed.server_zones(batch, capture_list))
+        lines = captured.select("seq", compact_line().alias("line"))
         lines.persist()
         try:
             # Publish before the ledger commits: a batch replayed after a crash

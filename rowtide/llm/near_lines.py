@@ -25,6 +25,8 @@ from rowtide.sinks import write_once
 LEAST = 12
 # Windows into which a differing half-line is cut.
 FINE = 16
+# Bits of the bitmaps that keep unneeded rows out of joins: one megabyte.
+BITS = 1 << 23
 
 
 def _windows(text: Column, number: int) -> Column:
@@ -33,26 +35,41 @@ def _windows(text: Column, number: int) -> Column:
     Two texts of one length that differ in one character agree outside the window that holds
     it.  A text also emits the windows of a text shorter by one character, to
     meet those: (hash, before, after), the last two being the characters around the window."""
-    def windows(of: Column) -> Column:
-        def window(i: Column) -> Column:
-            before = F.floor(i * of / number).cast("int")
-            after = (of - F.floor((i + 1) * of / number)).cast("int")
-            return F.struct(F.xxhash64(of, i, F.left(text, before), F.right(text, after)).alias("hash"),
-                            before.alias("before"), after.alias("after"))
-        return F.transform(F.sequence(F.lit(0), F.lit(number - 1)), window)
+    def window(of: Column, i: int) -> Column:
+        before = F.floor(i * of / number).cast("int")
+        after = (of - F.floor((i + 1) * of / number)).cast("int")
+        return F.struct(F.xxhash64(of, F.lit(i), F.left(text, before), F.right(text, after)).alias("hash"),
+                        before.alias("before"), after.alias("after"))
 
     size = F.length(text)
-    return F.concat(windows(size), F.when(size > 0, windows(size - 1)).otherwise(F.slice(windows(size), 1, 0)))
+    return F.array(*[window(of, i) for of in (size, F.greatest(size - 1, F.lit(0))) for i in range(number)])
 
 
 def _inside(text: Column, window: Column) -> Column:
     return F.substr(text, window["before"] + 1, F.length(text) - window["before"] - window["after"])
 
 
+def _likely(rows: DataFrame, column: str, few: DataFrame) -> DataFrame:
+    """``rows`` without most of those whose ``column`` isn't in ``few``.
+
+    A bitmap of fixed size says which hashes can occur, so a join with few rows doesn't have to
+    shuffle all others.  Where many occur it lets more rows pass, never fewer."""
+    def slot() -> Column:
+        return F.pmod(F.col(column), F.lit(BITS))
+
+    bits = few.select(slot().alias("s")).groupBy(F.bitmap_bucket_number("s").alias("_bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("s")).alias("_bits"))
+    at = F.bitmap_bit_position(slot())
+    byte = F.conv(F.hex(F.substr("_bits", F.floor(at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return (rows.join(F.broadcast(bits), F.bitmap_bucket_number(slot()) == F.col("_bucket"))
+            .where(F.getbit(byte, (at % 8).cast("int")) == 1).select(*rows.columns))
+
+
 def _met(rows: DataFrame, by: str) -> DataFrame:
-    """The rows whose ``by`` another line has too."""
-    shared = rows.groupBy(by).agg(F.min("line").alias("a"), F.max("line").alias("b")).where("a < b")
-    return rows.join(shared.select(by), by)
+    """The rows whose ``by`` another line has too, in the checkpoint folder."""
+    shared = (rows.groupBy(by).agg(F.min("line").alias("a"), F.max("line").alias("b")).where("a < b")
+              .select(by).checkpoint())
+    return _likely(rows, by, shared).join(shared, by).checkpoint()
 
 
 def _neighbours(part: Column) -> Column:
@@ -78,9 +95,11 @@ def _near(lines: DataFrame, texts: DataFrame) -> DataFrame:
     wanted = (met.select("line").distinct().join(lines, "line").groupBy(
         F.col("place.key").alias("_key"), F.col("place.digest").alias("_digest"))
         .agg(F.collect_list(F.struct("line", "place")).alias("_wanted")))
-    found = (_of_document(texts, wanted, "inner").select(F.split("_text", "\n").alias("lines"),
+    wanted = wanted.checkpoint()
+    likely = _likely(texts, "_own", wanted.select(F.col("_digest").alias("_own")))
+    found = (_of_document(likely, wanted).select(F.split("_text", "\n").alias("lines"),
                                                          F.explode("_wanted").alias("w"))
-             .select("w.line", "w.place", F.get("lines", F.col("w.place.number")).alias("text")))
+             .select("w.line", "w.place", F.get("lines", F.col("w.place.number")).alias("text"))).checkpoint()
     # The differing half is narrowed down to a small window, again by what is around it.
     halves = found.select("line", "place", "text", F.explode(_windows(F.col("text"), 2)).alias("w"))
     halves = _met(halves.select("line", "place", F.col("w.hash").alias("half"),
@@ -102,9 +121,8 @@ def _near(lines: DataFrame, texts: DataFrame) -> DataFrame:
             .where(F.levenshtein("part", "other.part", 1) == 1).select("line").distinct())
 
 
-def _of_document(texts: DataFrame, found: DataFrame, how: str) -> DataFrame:
-    """``texts`` joined with what was found for each document.  Both uses shuffle the same columns,
-    so Spark shuffles the texts once."""
+def _of_document(texts: DataFrame, found: DataFrame, how: str = "inner") -> DataFrame:
+    """``texts`` joined with what was found for each document."""
     return texts.join(found, texts["_id"].eqNullSafe(found["_key"]) & (texts["_own"] == found["_digest"]), how)
 
 

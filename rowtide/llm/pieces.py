@@ -32,7 +32,7 @@ SPACE = "▁"
 # of the flat array makes one merge in each run.
 LONG_RUN = 200
 # Encoded words that a worker keeps before it starts afresh.
-KEPT_WORDS = 1_000_000
+KEPT_WORDS = 500_000
 # Rank of a pair that no piece joins.
 NEVER = np.iinfo(np.int64).max
 
@@ -225,40 +225,49 @@ def _found(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default) ->
     return np.where(keys[at] == wanted, values[at], default)
 
 
-def _slices(array: pa.Array, rows: int = 1000) -> Iterator[pa.Array]:
+def _slices(array: pa.Array, rows: int = 500) -> Iterator[pa.Array]:
     for at in range(0, len(array), rows):
         yield array.slice(at, rows)
 
 
 def encode(text: Column, model: bytes) -> Column:
     """Ids (array of int) of a text column under the BPE model ``model``."""
+    return _coded(text, model, decoded=False)["ids"]
+
+
+def _coded(text: Column, model: bytes, decoded: bool = True) -> Column:
+    """A struct of the ids of each text and, if wanted, the text that they decode to.
+
+    One Python worker does both, so a task holds one copy of the model."""
     ship_by_value(PieceEncoder)
     encoder = PieceEncoder(model)
 
-    def ids(part: pa.Array) -> pa.Array:
-        values, begins = encoder.encode(part.to_pylist())
-        return pa.ListArray.from_arrays(pa.array(begins, pa.int32()), pa.array(values, pa.int32()))
-
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        import sentencepiece
+        library = sentencepiece.SentencePieceProcessor(model_proto=model)
+
+        def coded(part: pa.Array) -> pa.Array:
+            values, begins = encoder.encode(part.to_pylist())
+            ids = pa.ListArray.from_arrays(pa.array(begins, pa.int32()), pa.array(values, pa.int32()))
+            texts = [library.decode(values[a:b].tolist()) if decoded and a < b else ""
+                     for a, b in zip(begins.tolist(), begins[1:].tolist())]
+            return pa.StructArray.from_arrays([ids, pa.array(texts, pa.string())], ["ids", "decoded"])
+
         for batch in batches:
-            yield pa.concat_arrays([ids(part) for part in _slices(batch)]
-                                   or [pa.array([], pa.list_(pa.int32()))])
+            yield pa.concat_arrays([coded(part) for part in _slices(batch)] or [coded(pa.array([], pa.string()))])
 
     run.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
-    return F.arrow_udf(run, "array<int>")(text)
+    return F.arrow_udf(run, "ids array<int>, decoded string")(text)
 
 
 def decode(ids: Column, model: bytes) -> Column:
-    """Text of a column of ids; null ids give an empty text."""
-    ship_by_value(PieceEncoder)
-
+    """Text of a column of ids; null or empty ids give an empty text."""
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         import sentencepiece
         library = sentencepiece.SentencePieceProcessor(model_proto=model)
         for batch in batches:
-            yield pa.concat_arrays([
-                pa.array([library.decode(i) if i else "" for i in part.to_pylist()], pa.string())
-                for part in _slices(batch)] or [pa.array([], pa.string())])
+            yield pa.array([library.decode(i) if i else "" for part in _slices(batch)
+                            for i in part.to_pylist()], pa.string())
 
     run.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
     return F.arrow_udf(run, "string")(ids)
@@ -269,5 +278,5 @@ def encode_and_decode(docs: DataFrame, model: bytes, text: str = "text",
     """``docs`` with the ids of each text and the text those ids give back.
 
     Columns of these two names that ``docs`` already has are replaced."""
-    return (docs.withColumn(ids, encode(F.col(text), model))
-            .withColumn(decoded, decode(F.col(ids), model)))
+    return (docs.withColumn("_coded", _coded(F.col(text), model))
+            .withColumns({ids: F.col("_coded.ids"), decoded: F.col("_coded.decoded")}).drop("_coded"))

@@ -14,7 +14,7 @@ from rowtide.operators.common import full_match
 from rowtide.operators.envelopes import compact_line
 from rowtide.operators.temporals import normalize_temporals as normalize
 from rowtide.plans import defaults
-from rowtide.session import run_dir
+from rowtide.session import run_dir, table_exists
 from rowtide.sinks import TopicSink, read_topic_folder, write_once, write_ordered_log, write_topic
 from rowtide.sources import (read_capture_list, read_change_records, read_member_rows,
                              read_order_rows)
@@ -46,14 +46,19 @@ def normalize_image_temporals(spark: SparkSession, folder: str, zone: str = "UTC
 
 
 def snapshot_then_changes(spark: SparkSession, folder: str,
-                          cutover: int = defaults.SNAPSHOT_CUTOVER,
-                          cutover_ts: datetime = defaults.SNAPSHOT_TIME) -> DataFrame:
+                          cutover: int | None = defaults.SNAPSHOT_CUTOVER,
+                          cutover_ts: datetime = defaults.SNAPSHOT_TIME,
+                          store: str | None = None) -> DataFrame:
     """The orders table as one change log: its snapshot at ``cutover``, then
-    every later change.  When taking a new snapshot, record the position
-    with ``snapshots.feed_position`` before reading the table."""
+    every later change.
+
+    The position is saved in ``store`` before the table is read, and a later run with the same store
+    uses the saved one.  Without a ``cutover`` it is the largest position in the feed."""
+    store = store or f"{run_dir(spark, 'snapshot')}/cutover"
+    position = snapshots.resolve_start(spark, store, read_change_records(spark, folder), cutover)
     return snapshots.snapshot_then_changes(read_order_rows(spark, folder),
                                            _orders_changes(spark, folder), "order_id",
-                                           cutover, cutover_ts)
+                                           position, cutover_ts)
 
 
 def changes_since(spark: SparkSession, folder: str, start: int | None = None,
@@ -164,33 +169,35 @@ def publish_changes(spark: SparkSession, folder: str, key_by: str | None = None,
 
 
 def backfill_landed_feed(spark: SparkSession, folder: str, landed: str,
-                         snapshots_by_table: dict[tuple[str, str], tuple[DataFrame, list[str]]],
+                         snapshots_by_table: dict[tuple[str, str, str], tuple[DataFrame, list[str]]],
                          snapshot_ts: datetime) -> DataFrame | None:
     """Append snapshots of newly wanted tables to a landed change log.
 
-    A table offered in ``snapshots_by_table`` ((db, tbl) to its rows and key
-    columns) is backfilled when the backfill plan says it needs a snapshot:
-    it is in the feed but was never snapshotted, or an enabled entry naming
-    it matched nothing in the feed yet.  For each, the feed position is
-    recorded, the rows are read, and they are appended to ``landed``
+    A table offered in ``snapshots_by_table`` ((server, db, tbl) to its rows and key
+    columns) is backfilled when the backfill plan says it needs a snapshot and ``landed`` holds
+    no snapshot reads of it yet, so a job can call this at every start.  For each, the feed
+    position is recorded, the rows are read, and they are appended to ``landed``
     (partitioned by db and tbl) as snapshot reads at that table's own
     cutover.  Tables already captured resume from the feed.  Returns the
     appended rows, or None when nothing needed a snapshot."""
     records = read_change_records(spark, folder)
     capture_list = read_capture_list(spark, folder)
     plan = snapshots.backfill_plan(capture_list, records).where(F.col("needs_snapshot"))
-    offered = spark.createDataFrame(sorted(snapshots_by_table), "db string, tbl string")
+    offered = spark.createDataFrame(sorted(snapshots_by_table), "server string, db string, tbl string")
     in_feed = plan.where(F.col("tbl").isNotNull()).select(
-        F.col("db_name").alias("db"), "tbl")
+        "server", F.col("db_name").alias("db"), "tbl")
     not_yet = (plan.where(F.col("tbl").isNull()).select("entry_id")
-               .join(capture_list, "entry_id")
-               .join(offered, (F.col("db_name") == F.col("db"))
+               .join(capture_list.withColumnRenamed("server", "from_server"), "entry_id")
+               .join(offered, (F.col("from_server") == F.col("server")) & (F.col("db_name") == F.col("db"))
                      & full_match("tbl", "table_pattern"))
-               .select("db", "tbl"))
-    wanted = offered.join(in_feed.unionByName(not_yet), ["db", "tbl"], "left_semi")
+               .select("server", "db", "tbl"))
+    wanted = offered.join(in_feed.unionByName(not_yet), ["server", "db", "tbl"], "left_semi")
+    if table_exists(spark, landed):
+        taken = spark.read.parquet(landed).where(F.col("op") == "r").select("db", "tbl").distinct()
+        wanted = wanted.join(taken, ["db", "tbl"], "left_anti")
     chosen = {}
     for row in wanted.collect():
-        rows, key_cols = snapshots_by_table[(row["db"], row["tbl"])]
+        rows, key_cols = snapshots_by_table[(row["server"], row["db"], row["tbl"])]
         taken, position = snapshots.take_snapshot(records, lambda rows=rows: rows)
         chosen[(row["db"], row["tbl"])] = (taken, key_cols, position)
     appended = snapshots.backfill_snapshots(chosen, snapshot_ts)

@@ -22,8 +22,10 @@ def test_backfill_appends_only_tables_needing_a_snapshot(spark, scratch):
     invoices = spark.createDataFrame([(1, "a", 10.5), (2, None, 3.0)],
                                      "invoice_id long, customer string, total double")
     members = spark.read.parquet(os.path.join(data_dir(SF), "member_rows.parquet"))
-    offered = {("billing", "invoices"): (invoices, ["invoice_id"]),
-               ("crm", "members"): (members, ["id"])}
+    server = spark.read.parquet(os.path.join(data_dir(SF), "capture_list.parquet")) \
+        .where("db_name = 'billing'").first()["server"]
+    offered = {(server, "billing", "invoices"): (invoices, ["invoice_id"]),
+               ("dbsrv2", "crm", "members"): (members, ["id"])}
     when = dt.datetime(2024, 3, 12, tzinfo=dt.timezone.utc)
     appended = tables.backfill_landed_feed(spark, data_dir(SF), path, offered, when)
     assert appended is not None
@@ -37,6 +39,19 @@ def test_backfill_appends_only_tables_needing_a_snapshot(spark, scratch):
         .agg({"seq": "max"}).first()[0]
     assert {r["seq"] for r in part} == {position}
     assert after.count() == landed.count() + 2
+    # The same start again appends nothing, nor does a table of that name on another server.
+    assert tables.backfill_landed_feed(spark, data_dir(SF), path, offered, when) is None
+    other = {("elsewhere", "billing", "invoices"): (invoices, ["invoice_id"])}
+    assert tables.backfill_landed_feed(spark, data_dir(SF), os.path.join(scratch, "new"), other, when) is None
+
+
+def test_the_cutover_of_a_snapshot_is_saved(spark, scratch):
+    store = os.path.join(scratch, "cutover")
+    cut = 170985600000000000
+    first = tables.snapshot_then_changes(spark, data_dir(SF), cut, store=store)
+    again = tables.snapshot_then_changes(spark, data_dir(SF), cut + 10**12, store=store)
+    assert {r["seq"] for r in again.where("op = 'r'").select("seq").distinct().collect()} == {cut}
+    assert first.count() == again.count()
 
 
 def test_streaming_lines_survive_a_restart(spark, scratch):

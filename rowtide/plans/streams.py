@@ -203,7 +203,7 @@ def stream_retract_changelog(spark: SparkSession, folder: str, source: str | Non
     out, checkpoint = _dirs(spark, "retractions", out, checkpoint)
     stream_tables.retract_changelog(_stream(spark, folder, "upsert_messages", source, max_files),
                                     out, checkpoint)
-    return spark.read.parquet(out)
+    return stream_tables.read_retractions(spark, out)
 
 
 def stream_upsert_log(spark: SparkSession, folder: str, source: str | None = None,

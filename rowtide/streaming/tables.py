@@ -3,80 +3,56 @@ replication, the typed orders mirror and snapshot-then-changes logs."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from datetime import datetime
 
-import pandas as pd
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from rowtide.functions import short_op, topic_db, topic_server, topic_tbl
-from rowtide.operators import feed, orders, snapshots, state, upserts
-from rowtide.session import ship_by_value
-from rowtide.streaming.batches import read_batches, run, write_batch
+from rowtide.operators import feed, orders, retract, snapshots, state, upserts
+from rowtide.streaming.batches import each_batch, read_batches, run, write_batch
 from rowtide.streaming.keyed import KeyedLog
 
 REPLICATED_WITH_POSITION = T.StructType(upserts.REPLICATED_MEMBERS.fields + [
     T.StructField("seq", T.LongType()), T.StructField("op", T.StringType())])
 
-RETRACTION_SCHEMA = "kind string, user_id bigint, user_name string, msg_offset bigint"
-RETRACTION_STATE = "last_offset bigint, present boolean, value string"
-
-
-def _retract_group(key, batches: Iterator[pd.DataFrame], group: GroupState):
-    """Emit retraction rows for one user's new messages, in offset order,
-    skipping any at or below the last offset already processed."""
-    if group.exists:
-        last_offset, present, value = group.get
-    else:
-        last_offset, present, value = -1, False, None
-    rows = pd.concat(list(batches), ignore_index=True).sort_values("seq", kind="stable")
-    kinds, names, offsets = [], [], []
-    for seq, name, is_delete in zip(rows["seq"], rows["user_name"], rows["is_delete"]):
-        seq = int(seq)
-        if seq <= last_offset:
-            continue
-        name = None if pd.isna(name) else name
-        if is_delete:
-            if present:
-                emitted = [("-D", value)]
-            else:
-                emitted = []
-            present, value = False, None
-        elif not present:
-            emitted = [("+I", name)]
-            present, value = True, name
-        elif name != value:
-            emitted = [("-U", value), ("+U", name)]
-            value = name
-        else:
-            emitted = []
-        for kind, shown in emitted:
-            kinds.append(kind)
-            names.append(shown)
-            offsets.append(seq)
-        last_offset = seq
-    group.update((last_offset, present, value))
-    yield pd.DataFrame({"kind": kinds, "user_id": [int(key[0])] * len(kinds),
-                        "user_name": pd.Series(names, dtype=object), "msg_offset": offsets})
+LAST_VALUES = "user_id bigint, seq bigint, user_name string, is_delete boolean"
 
 
 def retract_changelog(messages: DataFrame, out: str, checkpoint: str,
                       every: str | None = None) -> StreamingQuery:
-    """Stream upsert messages as +I, -U, +U and -D rows, keeping per user the
-    last offset and value in state; rows go to a Parquet folder through the
-    exactly-once file sink.  Messages must arrive in offset order across
-    micro-batches; within a batch they are sorted."""
-    decoded = upserts.read_upsert_log(messages)
-    ship_by_value(_retract_group)
-    rows = decoded.groupBy("user_id").applyInPandasWithState(
-        _retract_group, RETRACTION_SCHEMA, RETRACTION_STATE, "append",
-        GroupStateTimeout.NoTimeout)
-    return run(rows.writeStream.format("parquet").option("path", out), checkpoint, every)
+    """Stream upsert messages as +I, -U, +U and -D rows into ``out/rows``.
+
+    The last value of each user is kept in a ``KeyedLog``.  A micro-batch takes the values of its own
+    users from there and goes through the batch operator, which spreads a user with very many
+    messages over tasks.  Messages must arrive in offset order across
+    micro-batches; one at or below its user's last offset is a copy and gives nothing."""
+    spark = messages.sparkSession
+    last = KeyedLog(spark, f"{out}/last", ["user_id"])
+    last.start(spark.createDataFrame([], LAST_VALUES))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        decoded = upserts.read_upsert_log(batch).select("user_id", "seq", "user_name", "is_delete")
+        known = last.read().join(decoded.select("user_id").distinct(), "user_id", "left_semi").persist()
+        offsets = known.select("user_id", F.col("seq").alias("_last"))
+        new = (decoded.join(offsets, "user_id", "left")
+               .where(F.col("_last").isNull() | (F.col("seq") > F.col("_last"))).drop("_last"))
+        rows = retract.retractions(known.unionByName(new), ["user_id"], "seq", "user_name", "is_delete")
+        # A known value stands for itself only; it was reported when it came.
+        rows = rows.join(known.select("user_id", "seq"), ["user_id", "seq"], "left_anti")
+        write_batch(rows.select("kind", "user_id", "user_name", F.col("seq").alias("msg_offset")),
+                    f"{out}/rows", batch_id)
+        last.append(batch_id, state.last_change_per_key(new, ["user_id"], "seq", ["user_name", "is_delete"]))
+        known.unpersist()
+
+    return run(messages.writeStream.foreachBatch(each_batch(write)), checkpoint, every)
+
+
+def read_retractions(spark: SparkSession, out: str) -> DataFrame:
+    return read_batches(spark, f"{out}/rows").select("kind", "user_id", "user_name", "msg_offset")
 
 
 def members_upsert_log(spark: SparkSession, member_rows: DataFrame, records: DataFrame,

@@ -222,12 +222,14 @@ def field_churn(records: DataFrame) -> DataFrame:
         "seq", "db", "tbl", fields("before").alias("b"), fields("after").alias("a"))
     names = F.array_distinct(F.concat(F.coalesce(F.map_keys("b"), F.array().cast("array<string>")),
                                       F.coalesce(F.map_keys("a"), F.array().cast("array<string>"))))
-    per_field = log.select("seq", "db", "tbl", "b", "a", F.explode(names).alias("field"))
-    value_b = F.to_json(F.element_at("b", F.col("field")))
-    value_a = F.to_json(F.element_at("a", F.col("field")))
-    changed = (~value_b.eqNullSafe(value_a)).alias("changed")
-    flags = per_field.select("seq", "db", "tbl", "field", changed)
-    flags = flags.distinct() if "topic" in records.columns else flags
+    def compared(field):
+        same = F.to_json(F.element_at("b", field)).eqNullSafe(F.to_json(F.element_at("a", field)))
+        return F.struct(field.alias("field"), (~same).alias("changed"))
+
+    # One small row per update is deduplicated, and only then split into fields.
+    updates = log.select("seq", "db", "tbl", F.transform(names, compared).alias("fields"))
+    updates = updates.dropDuplicates(["seq"]) if "topic" in records.columns else updates
+    flags = updates.select("db", "tbl", F.explode("fields").alias("f")).select("db", "tbl", "f.*")
     return flags.groupBy("db", "tbl", "field").agg(
         F.count(F.lit(1)).alias("updates"),
         F.count(F.when(F.col("changed"), F.lit(1))).alias("changed"))

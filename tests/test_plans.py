@@ -8,7 +8,7 @@ import io
 
 import pytest
 
-from rowtide.operators import envelopes, feed as feed_ops
+from rowtide.operators import activity, envelopes, feed as feed_ops
 from rowtide.plans import alerting, feed, tables, upserts
 from rowtide.sources import read_change_records
 from tests.conftest import data_dir
@@ -73,3 +73,21 @@ def test_landing_dedupes_and_groups_tables_in_one_exchange(spark):
     tree = text.split("\n\n")[0]
     assert tree.count("Exchange") == 1
     assert "rangepartitioning" in text.lower()
+
+
+def exchanges(df):
+    """Shuffles and scans of a plan, each counted once."""
+    tree = plan_text(df).split("\n\n")[0]
+    return tree.count("Exchange hashpartitioning") + tree.count("Exchange ("), tree.count("Scan parquet")
+
+
+def test_mirrors_shuffle_once_and_churn_twice(spark):
+    mirror = tables._orders_mirror(spark, data_dir(SF), 0, None)
+    assert exchanges(mirror) == (1, 2)
+    churn = activity.field_churn(read_change_records(spark, data_dir(SF)))
+    assert exchanges(churn) == (2, 1)
+
+
+def test_retractions_read_the_written_log_only(spark):
+    shuffles, scans = exchanges(tables.members_retractions(spark, data_dir(SF)))
+    assert scans <= 2 and shuffles <= 4

@@ -29,20 +29,28 @@ FINE = 16
 BITS = 1 << 23
 
 
-def _windows(text: Column, number: int) -> Column:
-    """Hashes of all but one window of a text, for each of ``number`` windows.
+def _window(text: Column, of: Column, i: Column, number: int) -> Column:
+    """A hash of all but the ``i``-th of ``number`` windows of a text: (hash, before, after), the last
+    two being the characters around the window.
 
     Two texts of one length that differ in one character agree outside the window that holds
-    it.  A text also emits the windows of a text shorter by one character, to
-    meet those: (hash, before, after), the last two being the characters around the window."""
-    def window(of: Column, i: int) -> Column:
-        before = F.floor(i * of / number).cast("int")
-        after = (of - F.floor((i + 1) * of / number)).cast("int")
-        return F.struct(F.xxhash64(of, F.lit(i), F.left(text, before), F.right(text, after)).alias("hash"),
-                        before.alias("before"), after.alias("after"))
+    it.  To meet a text shorter by one character, a text also takes ``of``, the length that
+    is cut into windows, one less than its own."""
+    before = F.floor(i * of / number).cast("int")
+    after = (of - F.floor((i + 1) * of / number)).cast("int")
+    return F.struct(F.xxhash64(of, i, F.left(text, before), F.right(text, after)).alias("hash"),
+                    before.alias("before"), after.alias("after"))
 
-    size = F.length(text)
-    return F.array(*[window(of, i) for of in (size, F.greatest(size - 1, F.lit(0))) for i in range(number)])
+
+def _lengths(text: Column) -> list[Column]:
+    return [F.length(text), F.greatest(F.length(text) - 1, F.lit(0))]
+
+
+def _cut(rows: DataFrame, number: int) -> DataFrame:
+    """``rows`` with each window ``w`` of their text, one row for a window."""
+    return (rows.withColumn("_of", F.explode(F.array(*_lengths(F.col("text")))))
+            .withColumn("_i", F.explode(F.sequence(F.lit(0), F.lit(number - 1))))
+            .withColumn("w", _window(F.col("text"), F.col("_of"), F.col("_i"), number)).drop("_of", "_i"))
 
 
 def _inside(text: Column, window: Column) -> Column:
@@ -98,15 +106,13 @@ def _near(lines: DataFrame, texts: DataFrame) -> DataFrame:
     wanted = wanted.checkpoint()
     likely = _likely(texts, "_own", wanted.select(F.col("_digest").alias("_own")))
     found = (_of_document(likely, wanted).select(F.split("_text", "\n").alias("lines"),
-                                                         F.explode("_wanted").alias("w"))
+                                                 F.explode("_wanted").alias("w"))
              .select("w.line", "w.place", F.get("lines", F.col("w.place.number")).alias("text"))).checkpoint()
     # The differing half is narrowed down to a small window, again by what is around it.
-    halves = found.select("line", "place", "text", F.explode(_windows(F.col("text"), 2)).alias("w"))
-    halves = _met(halves.select("line", "place", F.col("w.hash").alias("half"),
-                                _inside(F.col("text"), F.col("w")).alias("text")), "half")
-    small = halves.select("line", "place", "half", "text", F.explode(_windows(F.col("text"), FINE)).alias("w"))
-    small = _met(small.select("line", "place", F.xxhash64("half", "w.hash").alias("around"),
-                              _inside(F.col("text"), F.col("w")).alias("part")), "around")
+    halves = _met(_cut(found, 2).select("line", "place", F.col("w.hash").alias("half"),
+                                         _inside(F.col("text"), F.col("w")).alias("text")), "half")
+    small = _met(_cut(halves, FINE).select("line", "place", F.xxhash64("half", "w.hash").alias("around"),
+                                           _inside(F.col("text"), F.col("w")).alias("part")), "around")
     member = F.struct("place", "line", "part")
     emitted = (small.distinct().withColumn("n", F.explode(_neighbours(F.col("part"))))
                .select("around", "line", "place", "part", "n.hash", "n.role"))
@@ -136,7 +142,8 @@ def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text"
     every = (texts.select("_id", "_own", F.posexplode(F.split("_text", "\n")).alias("number", "line"))
              .where(F.length("line") >= LEAST))
     lines = (every.select(F.xxhash64("line", F.length("line")).alias("hash"), place.alias("place"),
-                          _windows(F.col("line"), 2)["hash"].alias("halves"))
+                          F.array(*[_window(F.col("line"), of, F.lit(i), 2)["hash"]
+                                    for of in _lengths(F.col("line")) for i in range(2)]).alias("halves"))
              .groupBy(F.col("hash").alias("line")).agg(F.min("place").alias("place"),
                                                        F.first("halves").alias("halves")))
     lines = write_once(lines, run_dir(docs.sparkSession, "lines"))

@@ -32,7 +32,7 @@ SPACE = "▁"
 # of the flat array makes one merge in each run.
 LONG_RUN = 200
 # Encoded words that a worker keeps before it starts afresh.
-KEPT_WORDS = 500_000
+KEPT_WORDS = 200_000
 # Rank of a pair that no piece joins.
 NEVER = np.iinfo(np.int64).max
 
@@ -254,7 +254,7 @@ def _coded(text: Column, model: bytes, decoded: bool = True) -> Column:
             return pa.StructArray.from_arrays([ids, pa.array(texts, pa.string())], ["ids", "decoded"])
 
         for batch in batches:
-            yield pa.concat_arrays([coded(part) for part in _slices(batch)] or [coded(pa.array([], pa.string()))])
+            yield from map(coded, _slices(batch))  # never a whole batch's ids at once
 
     run.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
     return F.arrow_udf(run, "ids array<int>, decoded string")(text)

@@ -36,9 +36,14 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    groups = simhash.near_duplicates(docs, shingle=4, distance=4)
-    return docs.join(groups.where("doc_id = component").select("doc_id").distinct(), "doc_id", "left_semi")
+    """Keep one document of each group of near duplicates: that with the smallest id.
+
+    Documents without an id come after all others, in the order of a digest of their text."""
+    rows = docs.withColumn("_row", F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id",
+                                            F.xxhash64("text").alias("digest")))
+    groups = simhash.near_duplicates(rows, shingle=4, distance=4, key="_row")
+    kept = groups.where(F.col("_row") == F.col("component")).select("_row").distinct()
+    return rows.join(kept, "_row", "left_semi").dropDuplicates(["_row"]).select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -111,8 +111,8 @@ def cells(prints: np.ndarray, distance: int) -> np.ndarray:
 
 
 def _cell_links(distance: int):
-    """A function for ``mapInArrow`` over rows (cell, print, node) sorted by cell: links
-    between nodes whose fingerprints are near, enough to connect every group."""
+    """A function for ``mapInArrow`` over rows (cell, print) sorted by cell: links
+    between fingerprints that are near, enough to connect every group."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
         for batch in batches:
@@ -127,8 +127,8 @@ def _cell_links(distance: int):
             yield from linked(held)
 
     def linked(rows: pa.Table) -> Iterator[pa.RecordBatch]:
-        cell, prints, node = (rows[c].to_numpy() for c in ("cell", "print", "node"))
-        prints = prints.view(np.uint64)
+        cell, node = (rows[c].to_numpy() for c in ("cell", "print"))
+        prints = node.view(np.uint64)
         points = segment_counts(prints)
         pairs = [(np.zeros(0, np.int64),) * 2]
         at, step = np.arange(len(cell)), 1
@@ -151,11 +151,12 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4, key: s
     that it reaches over links between fingerprints at most ``distance`` bits apart.
 
     Equal fingerprints are one node, so a large group of copies costs one row in the search.
-    Keys are whole numbers; documents with a null key take part and can't name a component."""
+    Keys are of any type with an order.  Documents with a null key take part and can't name a component; it is
+    null where no document of a group has a key."""
     ship_by_value(_cell_links, find_words, spanning_links)
     prints = docs.select(F.col(key).alias("key"),
                          fingerprint(F.col(text), shingle).alias("print")).checkpoint()
-    nodes = prints.groupBy("print").agg(F.min("key").alias("node"))
+    nodes = prints.groupBy("print").agg(F.min("key").alias("least")).checkpoint()
 
     def grids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
@@ -164,12 +165,12 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4, key: s
                 np.arange(len(found) + 1, dtype=np.int32) * found.shape[1], found.ravel())
 
     grids.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
-    met = (nodes.where("node is not null")
-           .select(F.explode(F.arrow_udf(grids, "array<bigint>")("print")).alias("cell"), "print", "node")
+    met = (nodes.select(F.explode(F.arrow_udf(grids, "array<bigint>")("print")).alias("cell"), "print")
            .repartition("cell").sortWithinPartitions("cell"))
     links = met.mapInArrow(_cell_links(distance), "a bigint, b bigint")
-    groups = smallest_reachable(links)
-    named = (nodes.join(groups, "node", "left")
-             .select(F.col("print").alias("_print"), F.coalesce("component", "node").alias("component")))
+    groups = smallest_reachable(links).toDF("print", "group")
+    grouped = nodes.join(groups, "print", "left").withColumn("group", F.coalesce("group", "print"))
+    named = (grouped.join(grouped.groupBy("group").agg(F.min("least").alias("component")), "group")
+             .select(F.col("print").alias("_print"), "component"))
     return (prints.join(named, F.col("print") == F.col("_print"))
             .select(F.col("key").alias(key), "print", "component"))

@@ -10,7 +10,8 @@ Grouping by a neighbour needs no pairs.  Lines that become equal by leaving out
 that position only, so all of them are compared with the first.  A line that equals a longer one
 with a character left out is compared with that one.
 
-Lines of fewer than ``LEAST`` characters, blank ones included, always stay.  A null text stays null.
+Lines of fewer than ``LEAST`` characters go only if they equal an earlier line, since short lines that differ
+mean different things.  Blank lines always stay.  A null text stays null.
 Rows with equal key and text count as one document that is listed more than once.  Documents without a key come first.
 """
 
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from rowtide.session import run_dir
 from rowtide.sinks import write_once
 
+# The shortest line that is compared within one edit.
 LEAST = 12
 # Windows into which a differing half-line is cut.
 FINE = 16
@@ -96,6 +98,10 @@ def _neighbours(part: Column) -> Column:
                     F.array(role(F.xxhash64(part), 2)))
 
 
+def _blank(line: Column) -> Column:
+    return ~F.regexp_like(line, F.lit(r"\S"))
+
+
 def _near(lines: DataFrame, texts: DataFrame) -> DataFrame:
     """Hashes of the lines that have an earlier line within one edit."""
     met = _met(lines.select("line", F.explode("halves").alias("half")), "half")
@@ -140,19 +146,19 @@ def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text"
     texts = docs.withColumns({"_own": F.xxhash64(F.col(text)), "_id": F.col(key), "_text": F.col(text)}).drop(text)
     place = F.struct(F.col("_id").alias("key"), F.col("_own").alias("digest"), "number")
     every = (texts.select("_id", "_own", F.posexplode(F.split("_text", "\n")).alias("number", "line"))
-             .where(F.length("line") >= LEAST))
+             .where(~_blank(F.col("line"))))
+    halves = F.array(*[_window(F.col("line"), of, F.lit(i), 2)["hash"]
+                       for of in _lengths(F.col("line")) for i in range(2)])
     lines = (every.select(F.xxhash64("line", F.length("line")).alias("hash"), place.alias("place"),
-                          F.array(*[_window(F.col("line"), of, F.lit(i), 2)["hash"]
-                                    for of in _lengths(F.col("line")) for i in range(2)]).alias("halves"))
+                          F.when(F.length("line") >= LEAST, halves).alias("halves"))
              .groupBy(F.col("hash").alias("line")).agg(F.min("place").alias("place"),
                                                        F.first("halves").alias("halves")))
     lines = write_once(lines, run_dir(docs.sparkSession, "lines"))
     stay = (lines.join(_near(lines, texts), "line", "left_anti")
             .groupBy(F.col("place.key").alias("_key"), F.col("place.digest").alias("_digest"))
             .agg(F.collect_list("place.number").alias("_stay")))
-    short = F.filter(F.sequence(F.lit(0), F.size("_lines") - 1),
-                     lambda i: F.length(F.get("_lines", i)) < LEAST)
-    order = F.sort_array(F.concat(F.coalesce("_stay", F.array().cast("array<int>")), short))
+    blank = F.filter(F.sequence(F.lit(0), F.size("_lines") - 1), lambda i: _blank(F.get("_lines", i)))
+    order = F.sort_array(F.concat(F.coalesce("_stay", F.array().cast("array<int>")), blank))
     return (_of_document(texts, stay, "left")
             .withColumn("_lines", F.split("_text", "\n")).withColumn("_order", order)
             .withColumn(text, F.array_join(F.transform("_order", lambda i: F.get("_lines", i)), "\n"))

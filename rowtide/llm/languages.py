@@ -6,7 +6,7 @@ several centroids, and a text gets the language of the centroid with the largest
 A text that lies further from every centroid than texts of its length do is rejected.
 
 A null text, or one without a letter, is rejected with the language ``und`` and score 0.
-Without any labelled text there is no language to learn and every text is ``und``.
+Without any labelled text there is no language to learn: every text is ``und``, and those with letters are kept.
 """
 
 from __future__ import annotations
@@ -152,10 +152,10 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataF
     """``docs`` with ``lang_pred``, ``lang_score`` (the cosine, 0 to 1) and ``lang_rejected``.
 
     A text with letters keeps the nearest language even if it is rejected."""
+    letters = F.coalesce(F.regexp_like(F.col(text), F.lit(r"\p{L}")), F.lit(False))
     if not model.languages:
         return (docs.withColumn("lang_pred", F.lit(UNKNOWN)).withColumn("lang_score", F.lit(0.0))
-                .withColumn("lang_rejected", F.lit(True)))
-    letters = F.coalesce(F.regexp_like(F.col(text), F.lit(r"\p{L}")), F.lit(False))
+                .withColumn("lang_rejected", ~letters))
     cosine, size = F.col("_near.cosine"), F.col("_near.trigrams")
     limit = FLOOR * F.sqrt(F.least(size, F.lit(FULL)) / FULL)
     return (docs.withColumn("_near", nearest(F.col(text), model)).withColumn("_letters", letters)

@@ -4,11 +4,11 @@ Equal vectors are one node.  Every node gets a list of its nearest nodes: first
 chunks of vectors that random hyperplanes put side by side, then round by round from the neighbours of its
 neighbours, until rounds find no more links at the threshold.  Nodes that are close enough link.
 
-A list whose entries all link is full and may lack others.  Such lists are enlarged to the
-whole component of their node: its members are compared in blocks, spread over tasks, which makes their link counts exact.
+A list whose entries all link is full and may lack others, also such that lead to another group.  A node
+with a full list is therefore compared with all nodes, in blocks spread over tasks, before groups are formed.
 
 The recall is audited against brute force on a fixed number of nodes.  While it is below the wanted recall, the search
-starts again with twice the chunks and lists twice as long, at most ``ATTEMPTS`` times.
+starts again with twice the chunks and lists twice as long.  After ``ATTEMPTS`` searches all nodes are compared with all.
 
 Vectors that are null, zero or empty, or have a null or non-finite component, link with
 nothing.  Vectors of different length don't link.
@@ -20,13 +20,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.llm.components import smallest_reachable
+from rowtide.llm.components import smallest_reachable, spanning_links
 from rowtide.session import ship_by_value
 
 CHUNK = 256
+# Nodes in a block, about; two blocks are compared at once.
+BLOCK = 1024
 AUDITED = 1000
 WANTED_RECALL = 0.97
 ATTEMPTS = 3
@@ -127,31 +129,39 @@ def _descend(nodes: DataFrame, threshold: float, length: int, tables: int, seed:
         lists = _lists(_entries(lists).unionByName(_round(nodes, lists, length)), length).checkpoint()
 
 
-def _full_counts(members: DataFrame, threshold: float) -> DataFrame:
-    """(node, links) by comparing all members (component, node, vector, copies) of each component."""
-    def counted(rows: pa.Table) -> pa.Table:
-        mine = rows["block"].to_numpy() == rows["i"].to_numpy()
+def _compared(nodes: DataFrame, full: DataFrame, threshold: float) -> DataFrame:
+    """(node, other, links) by comparing the nodes of ``full`` with all ``nodes``, block by block.
+
+    The sum of ``links`` is a node's number of links, copies included; for a node outside ``full``, of those to
+    nodes in it.  The links node - other are enough to connect every group."""
+    def compared(rows: pa.Table) -> pa.Table:
+        asking = rows["asking"].to_numpy()
         points, sizes = unit(rows["vector"])
-        node, copies = rows["node"].to_numpy(), rows["copies"].to_numpy()
-        alone = rows["i"][0].as_py() == rows["j"][0].as_py()
-        a, b = (mine, mine) if alone else (mine, ~mine)
+        node, copies, is_full = (rows[c].to_numpy() for c in ("node", "copies", "full"))
+        a, b = np.flatnonzero(asking), np.flatnonzero(~asking)
         near = cosines((points[a], sizes[a]), (points[b], sizes[b])) >= threshold
-        if alone:
-            np.fill_diagonal(near, False)
-            return pa.table({"node": node[a], "links": near @ copies[b]})
-        return pa.table({"node": np.append(node[a], node[b]),
-                         "links": np.append(near @ copies[b], near.T @ copies[a])})
-
-    sizes = members.groupBy("component").agg(
-        F.greatest(F.lit(1), F.least(F.ceil(F.count("*") / 128), F.lit(16))).cast("int").alias("blocks"))
-    every = F.sequence(F.lit(0), F.col("blocks") - 1)
-    return (members.join(sizes, "component")
-            .withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
-            .withColumn("with", F.explode(every))
-            .select("component", F.least("block", "with").alias("i"), F.greatest("block", "with").alias("j"),
-                    "block", "node", "vector", "copies")
-            .groupBy("component", "i", "j").applyInArrow(counted, "node bigint, links bigint")
-            .groupBy("node").agg(F.sum("links").alias("links")))
+        near &= node[a][:, None] != node[b]
+        i, j = np.nonzero(near)
+        u, v = spanning_links(a[i], b[j])
+        links = np.concatenate([near @ copies[b], np.where(is_full[b], 0, copies[a] @ near), np.zeros(len(u), int)])
+        out = pa.table({"node": np.concatenate([node[a], node[b], node[u]]),
+                        "other": np.concatenate([node[a], node[b], node[v]]), "links": links})
+        return out.filter((links > 0) | (np.arange(len(links)) >= len(node)))
+
+    spark = nodes.sparkSession
+    rows, columns = (-(-t.count() // BLOCK) for t in (full, nodes))
+    marked = nodes.select("node", "vector", "copies").join(full.withColumn("full", F.lit(True)), "node", "left") \
+        .withColumn("full", F.coalesce("full", F.lit(False)))
+
+    def block(number: int) -> Column:
+        return F.pmod(F.xxhash64("node"), F.lit(max(number, 1)))
+
+    asking = (marked.where("full").crossJoin(F.broadcast(spark.range(columns)))
+              .withColumn("part", block(rows) * columns + F.col("id")).withColumn("asking", F.lit(True)))
+    asked = (marked.crossJoin(F.broadcast(spark.range(rows)))
+             .withColumn("part", F.col("id") * columns + block(columns)).withColumn("asking", F.lit(False)))
+    return (asking.unionByName(asked).drop("id").groupBy("part")
+            .applyInArrow(compared, "node bigint, other bigint, links bigint"))
 
 
 def _audit(nodes: DataFrame, counts: DataFrame, threshold: float) -> float:
@@ -180,7 +190,7 @@ def near_vectors(rows: DataFrame, threshold: float = 0.9, key: str = "vec_id", v
                  length: int = 8, tables: int = 8, seed: int = 11) -> DataFrame:
     """(key, n_links, component, recall) for every row: how many other rows have a cosine of at least
     ``threshold`` with it, the smallest key it reaches over such links, and the audited recall."""
-    ship_by_value(near_vectors)
+    ship_by_value(near_vectors, spanning_links)
     values = F.col(vector)
     sound = F.coalesce(F.size(values) > 0, F.lit(False)) & F.forall(
         values, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists(
@@ -190,22 +200,24 @@ def near_vectors(rows: DataFrame, threshold: float = 0.9, key: str = "vec_id", v
     nodes = (rows.where(F.col("sound") & F.col("key").isNotNull()).groupBy("d1", "d2").agg(
         F.min("key").alias("node"), F.first("vector").alias("vector"), F.count("*").alias("copies"))
         .checkpoint())
-    for attempt in range(ATTEMPTS):
-        lists = _descend(nodes, threshold, length << attempt, tables << attempt, seed + attempt)
+    for attempt in range(ATTEMPTS + 1):
+        if attempt < ATTEMPTS:
+            lists = _descend(nodes, threshold, length << attempt, tables << attempt, seed + attempt)
+            full = lists.where((F.size("near") == length << attempt)
+                               & (F.element_at("near", -1)["cosine"] >= threshold)).select("node").checkpoint()
+        else:
+            full = nodes.select("node")
         links = _entries(lists).where(F.col("cosine") >= threshold)
         links = links.select("node", "other").unionByName(
             links.select(F.col("other").alias("node"), F.col("node").alias("other"))).distinct()
-        groups = smallest_reachable(links.select(F.col("node").alias("a"), F.col("other").alias("b")))
-        full = lists.where((F.size("near") == length << attempt)
-                           & (F.element_at("near", -1)["cosine"] >= threshold)).select("node")
-        enlarged = groups.unionByName(groups.select(F.col("component").alias("node"), "component")).distinct()
-        crowded = enlarged.join(full, "node").select("component").distinct()
-        members = enlarged.join(crowded, "component").join(nodes, "node").select(
-            "component", "node", "vector", "copies")
-        exact = _full_counts(members, threshold).withColumnRenamed("links", "exact")
-        counts = (links.join(nodes.select(F.col("node").alias("other"), "copies"), "other")
-                  .groupBy("node").agg(F.sum("copies").alias("listed")).join(exact, "node", "left")
-                  .select("node", F.coalesce("exact", "listed").alias("links"))).checkpoint()
+        compared = _compared(nodes, full, threshold).checkpoint()
+        groups = smallest_reachable(links.unionByName(compared.select("node", "other")).toDF("a", "b"))
+        # Links of full lists are counted already.
+        listed = (links.join(full, "node", "left_anti").join(full.toDF("other"), "other", "left_anti")
+                  .join(nodes.select(F.col("node").alias("other"), "copies"), "other")
+                  .select("node", F.col("copies").alias("links")))
+        counts = (listed.unionByName(compared.select("node", "links"))
+                  .groupBy("node").agg(F.sum("links").alias("links"))).checkpoint()
         recall = _audit(nodes, counts, threshold)
         if recall >= WANTED_RECALL:
             break

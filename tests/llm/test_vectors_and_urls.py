@@ -37,6 +37,18 @@ def test_vector_links_match_brute_force(spark):
     assert all(found[i] == want[i] for i in range(len(points) - 7, len(points)))
 
 
+def test_links_between_crowded_groups_join_them(spark):
+    # Cosines are about 0.99 within a group and 0.92 between the two.
+    rng = np.random.default_rng(4)
+    noise = rng.standard_normal((120, 62))
+    noise *= 0.1 / np.linalg.norm(noise, axis=1, keepdims=True)
+    side = np.where(np.arange(120) % 2, 1, -1) * 0.035 ** 0.5
+    points = np.column_stack([np.full(120, 0.955 ** 0.5), side, noise])
+    rows = spark.createDataFrame(list(enumerate(points.tolist())), "vec_id bigint, embedding array<double>")
+    found = vectors.near_vectors(rows).collect()
+    assert {(r.n_links, r.component, r.recall) for r in found} == {(119, 0, 1.0)}
+
+
 def test_vectors_of_an_empty_table(spark):
     rows = spark.createDataFrame([], "vec_id bigint, embedding array<float>")
     assert vectors.near_vectors(rows).count() == 0

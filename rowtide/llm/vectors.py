@@ -103,6 +103,20 @@ def _entries(lists: DataFrame) -> DataFrame:
     return lists.select("node", F.explode("near").alias("n")).select("node", "n.other", "n.cosine")
 
 
+def _parts(pairs: DataFrame) -> DataFrame:
+    """(part, other) for distinct pairs (node, other): any two others of a node meet in a part, and a
+    part has at most two blocks, however many others a node has."""
+    large = (pairs.groupBy("node").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+             .where("blocks > 1"))
+    mine = F.pmod(F.xxhash64("other"), F.col("blocks")).cast("int")
+    partners = F.when(F.col("blocks") > 1, F.array_remove(F.sequence(F.lit(0), F.col("blocks") - 1), F.col("mine")))
+    return (pairs.join(large, "node", "left").withColumn("mine", F.coalesce(mine, F.lit(0)))
+            .withColumn("with", F.explode(F.coalesce(partners, F.array(F.lit(0)))))
+            # One column, so that the parts of a node don't stay in the task of the node.
+            .select(F.struct("node", F.least("mine", "with").alias("i"), F.greatest("mine", "with").alias("j"))
+                    .alias("part"), "other"))
+
+
 def _round(nodes: DataFrame, lists: DataFrame, length: int) -> DataFrame:
     """Pairs of neighbours of one node that are nearer to each other than their lists' last entries."""
     def compared(rows: pa.Table) -> pa.Table:
@@ -114,7 +128,7 @@ def _round(nodes: DataFrame, lists: DataFrame, length: int) -> DataFrame:
     bars = lists.select(F.col("node").alias("other"), F.when(
         F.size("near") < length, -1.0).otherwise(F.element_at("near", -1)["cosine"]).alias("bar"))
     members = nodes.select(F.col("node").alias("other"), "vector").join(bars, "other")
-    return both.distinct().join(members, "other").groupBy("node").applyInArrow(compared, PAIRS)
+    return _parts(both.distinct()).join(members, "other").groupBy("part").applyInArrow(compared, PAIRS)
 
 
 def _descend(nodes: DataFrame, threshold: float, length: int, tables: int, seed: int) -> DataFrame:

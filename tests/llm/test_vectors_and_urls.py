@@ -8,6 +8,7 @@ import re
 import numpy as np
 
 from rowtide.llm import components, url_rules, vectors
+from rowtide.session import ship_by_value
 
 
 def test_vector_links_match_brute_force(spark):
@@ -49,6 +50,26 @@ def test_links_between_crowded_groups_join_them(spark):
     assert {(r.n_links, r.component, r.recall) for r in found} == {(119, 0, 1.0)}
 
 
+def test_neighbours_of_a_popular_node_are_compared_in_small_parts(spark, monkeypatch):
+    compare = vectors.cosines
+
+    def guarded(a, b):
+        assert len(a[0]) <= 200 and len(b[0]) <= 200
+        return compare(a, b)
+
+    monkeypatch.setattr(vectors, "cosines", guarded)
+    monkeypatch.setattr(vectors, "BLOCK", 64, raising=False)
+    # Node 0 is in every list; the others lie around it.
+    points = np.eye(64)[0] + 0.05 * np.random.default_rng(3).standard_normal((400, 64))
+    nodes = spark.createDataFrame(list(enumerate(points.tolist())), "node bigint, vector array<double>")
+    lists = spark.createDataFrame([(i, [(0.5, 0)]) for i in range(1, 400)],
+                                  "node bigint, near array<struct<cosine: double, other: bigint>>")
+    lists = lists.union(spark.createDataFrame([(0, [(0.5, 1)])], lists.schema))
+    ship_by_value(vectors.near_vectors)
+    found = {(r.node, r.other) for r in vectors._round(nodes, lists, 400).collect()}
+    assert found == {(i, j) for i in range(1, 400) for j in range(1, 400) if i != j}
+
+
 def test_vectors_of_an_empty_table(spark):
     rows = spark.createDataFrame([], "vec_id bigint, embedding array<float>")
     assert vectors.near_vectors(rows).count() == 0

@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowtide.llm import languages, mixing, near_lines, pieces, repeats, simhash, sketches, token_counts, url_rules, vectors
+from rowtide.llm import contamination, conversations, languages, mixing, near_lines, pieces, repeats, simhash, sketches, spellings, token_counts, url_rules, vectors
+from rowtide.llm.digests import digest_lines
 from rowtide.session import run_dir
 
 TOKEN_LIMIT = 512
@@ -112,3 +113,33 @@ def vector_groups(spark: SparkSession, folder: str) -> DataFrame:
     return vectors.near_vectors(rows, threshold=0.9).select(
         "vec_id", "n_links", F.col("component").alias("component_id"),
         (F.col("vec_id") == F.col("component")).alias("kept"), "recall")
+
+
+def conversation_repairs(turns: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Faults and cheapest repair of every ``wanted`` conversation, with a digest of the repaired turns.
+
+    A conversation of which no turn is left has no faults and an empty repair."""
+    repairs = conversations.repair(turns).checkpoint()
+    repaired = conversations.repaired_turns(turns, repairs).select(
+        "conv_id", F.concat("role", F.lit(":"), "text").alias("line"))
+    digests = digest_lines(repaired, "conv_id", "line", "repaired_sha256")
+    counts = ["gaps", "blank", "duplicate", "truncated", "illegal", "cost"]
+    return (wanted.join(repairs, "conv_id", "left").join(digests, "conv_id", "left")
+            .na.fill(0, counts).na.fill("", ["audit"])
+            .select("conv_id", *counts, "audit", F.coalesce("repaired_sha256", F.sha2(F.lit(""), 256)).alias("repaired_sha256")))
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document that stand in ten or more consecutive words of a benchmark item, and
+    the items concerned."""
+    items = spark.read.parquet(f"{folder}/benchmark.parquet")
+    found = contamination.find_leaks(documents(spark, folder).select("doc_id", "text"), items, window=10)
+    return found.select(
+        "doc_id", "leaks.n_words", "leaks.n_hit", F.size("leaks.items").cast("bigint").alias("n_items"),
+        F.sha2(F.array_join("leaks.items", ","), 256).alias("items_sha256"),
+        (F.col("leaks.n_hit") > 0).alias("contaminated"))
+
+
+def spelling_variants(words: DataFrame) -> DataFrame:
+    """Near words and common spelling of every word with five occurrences or more."""
+    return spellings.group_variants(words).select("word", "form", "root", "n", "n_near", "form_n")

@@ -19,3 +19,6 @@ LATE_THRESHOLD_MS = 10 * 60 * 1000
 
 # Mention list of webhook alerts.
 ALERT_MENTIONS = ["@all"]
+
+# Feed position at which the orders table is taken off the capture list.
+TAKEN_OFF = 170959680000000000

@@ -13,6 +13,7 @@ an earlier run) and returns what its sink holds.
 from __future__ import annotations
 
 import time
+from collections.abc import Iterable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +30,7 @@ from rowtide.sources import (read_capture_list, read_member_rows, read_order_row
                              stream_table)
 from rowtide.streaming import activity as stream_activity
 from rowtide.streaming import alerts as stream_alerts
+from rowtide.streaming import captured
 from rowtide.streaming import feed as stream_feed
 from rowtide.streaming import tables as stream_tables
 
@@ -109,18 +111,21 @@ def change_feed_local_times_job(spark: SparkSession, folder: str, source: str |
 def follow_captured_tables(spark: SparkSession, folder: str, out: str, checkpoint: str,
                            without: tuple[str, str, str] | None = None,
                            snapshots_of: dict[tuple[str, str, str], DataFrame] | None = None,
-                           cutover: int | None = None, source: str | None = None,
+                           position: int | None = None, source: str | None = None,
                            max_files: int | None = None) -> DataFrame:
     """Land the changes of the capture list's tables, but for ``without``; see
-    ``streaming.tables.follow_tables`` for what happens when a table is added later."""
+    ``streaming.captured`` for what happens when a later start has another list."""
     present = spark.read.schema(CHANGE_RECORDS).option("recursiveFileLookup", "true").parquet(
         source or f"{folder}/change_records.parquet")
     tables = match_capture_list(feed_tables(valid_records(present)), read_capture_list(spark, folder))
     if without:
         tables = tables.where(F.struct("server", "db", "tbl") != F.struct(*[F.lit(x) for x in without]))
-    stream_tables.follow_tables(spark, _stream(spark, folder, "change_records", source, max_files), tables,
-                                out, checkpoint, snapshots_of, cutover)
-    return stream_tables.read_followed(spark, out)
+    captured.follow_tables(spark, _stream(spark, folder, "change_records", source, max_files), present, tables,
+                           out, checkpoint, snapshots_of, position)
+    return captured.read_followed(spark, out)
+
+
+ORDERS = ("dbsrv1", "shop", "orders")
 
 
 def restart_with_added_table_job(spark: SparkSession, folder: str, cutover: int = defaults.DEFAULT_AS_OF,
@@ -129,11 +134,26 @@ def restart_with_added_table_job(spark: SparkSession, folder: str, cutover: int
     """Follow all captured tables but the orders, then start again with the orders added: they
     begin with a snapshot taken at ``cutover`` while the other tables resume."""
     out, checkpoint = _dirs(spark, "added-table", out, checkpoint)
-    added = ("dbsrv1", "shop", "orders")
-    follow_captured_tables(spark, folder, out, checkpoint, without=added, source=source, max_files=max_files)
+    follow_captured_tables(spark, folder, out, checkpoint, without=ORDERS, source=source, max_files=max_files)
     return follow_captured_tables(
-        spark, folder, out, checkpoint, source=source, max_files=max_files, cutover=cutover,
-        snapshots_of={added: order_images(read_table(spark, folder, "order_rows_later"))})
+        spark, folder, out, checkpoint, source=source, max_files=max_files, position=cutover,
+        snapshots_of={ORDERS: order_images(read_table(spark, folder, "order_rows_later"))})
+
+
+def recapture_table_job(spark: SparkSession, folder: str, deliveries: Iterable[str], off: int = defaults.TAKEN_OFF,
+                        back: int = defaults.DEFAULT_AS_OF, max_files: int | None = None,
+                        out: str | None = None, checkpoint: str | None = None) -> DataFrame:
+    """Follow all captured tables, take the orders off the list at position ``off`` and put them
+    back at ``back`` with a new snapshot.
+
+    ``deliveries`` gives the landing folder once for each of the three starts, when the
+    changes up to the next start have been delivered to it."""
+    out, checkpoint = _dirs(spark, "recapture", out, checkpoint)
+    lists = [{}, {"without": ORDERS, "position": off},
+             {"position": back, "snapshots_of": {ORDERS: order_images(read_table(spark, folder, "order_rows_later"))}}]
+    for source, listed in zip(deliveries, lists):
+        landed = follow_captured_tables(spark, folder, out, checkpoint, source=source, max_files=max_files, **listed)
+    return landed
 
 
 def change_feed_lines(spark: SparkSession, out: str) -> DataFrame:
@@ -193,7 +213,7 @@ def stream_changes_since(spark: SparkSession, folder: str, start: int | None = N
     else:
         batch = spark.read.schema(records.schema).parquet(f"{folder}/change_records.parquet")
     stream_feed.changes_since(spark, records, out, checkpoint, store, start, batch)
-    return spark.read.parquet(out)
+    return spark.read.parquet(out).drop("batch")
 
 
 def stream_retract_changelog(spark: SparkSession, folder: str, source: str | None = None,

@@ -16,20 +16,22 @@ from rowtide.sinks.writers import encode_lines
 from rowtide.streaming.batches import (batch_written, each_batch, read_batches, run, start,
                                       write_batch)
 from rowtide.streaming.keyed import KeyedLog
+from rowtide.streaming.seen import SeenPositions
 
 
 def land_feed(records: DataFrame, out: str, checkpoint: str,
-              every: str | None = None) -> list[StreamingQuery]:
+              every: str | None = None) -> StreamingQuery:
     """Land a streamed feed into ``out/changes`` partitioned by db and tbl,
-    one row per position even when copies arrive in different micro-batches
-    (the positions seen are kept in state), and quarantine malformed records
-    into ``out/rejects``.  Two queries, each with its own checkpoint."""
-    landed = (feed.change_log(records, distinct=False).dropDuplicates(["seq"])
-              .writeStream.format("parquet").partitionBy("db", "tbl")
-              .option("path", f"{out}/changes"))
-    rejects = (feed.malformed_records(records).writeStream.format("parquet")
-               .option("path", f"{out}/rejects"))
-    return [run(landed, f"{checkpoint}/changes", every), run(rejects, f"{checkpoint}/rejects", every)]
+    one row per position even when copies arrive in different micro-batches,
+    and quarantine malformed records into ``out/rejects``."""
+    seen = SeenPositions(records.sparkSession, f"{checkpoint}-seen")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_batch(feed.malformed_records(batch), f"{out}/rejects", batch_id)
+        with seen.new_rows(feed.change_log(batch, distinct=False), batch_id) as changes:
+            write_batch(changes, f"{out}/changes", batch_id, partition_by=["db", "tbl"])
+
+    return run(records.writeStream.foreachBatch(each_batch(write)), checkpoint, every)
 
 
 def compact_envelopes(records: DataFrame, out: str, checkpoint: str,
@@ -108,29 +110,24 @@ def table_activity(records: DataFrame, out: str, checkpoint: str,
                    size: str = "10 minutes",
                    every: str | None = None) -> StreamingQuery:
     """Per-table window counts kept up to date as changes stream in, with no
-    watermark, so no change is dropped however late.  Positions already
-    counted are kept in state, so a copy counts once.  Each micro-batch's
-    updated counts go to ``out/batch=<id>``."""
-    changes = (feed.valid_records(records)
-               .select("seq", topic_db().alias("db"), topic_tbl().alias("tbl"),
-                       F.timestamp_seconds("ts_sec").alias("ts"))
-               .dropDuplicates(["seq"]))
-    counts = activity.window_counts(changes, "ts", size)
+    watermark, so no change is dropped however late, and a copy counts
+    once.  Each micro-batch adds its own counts in ``out/batch=<id>``."""
+    changes = feed.valid_records(records).select(
+        "seq", topic_db().alias("db"), topic_tbl().alias("tbl"), F.timestamp_seconds("ts_sec").alias("ts"))
+    seen = SeenPositions(records.sparkSession, f"{checkpoint}-seen")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, out, batch_id)
+        with seen.new_rows(batch, batch_id) as new:
+            write_batch(activity.window_counts(new, "ts", size), out, batch_id)
 
-    return run(counts.writeStream.outputMode("update").foreachBatch(write), checkpoint, every)
+    return run(changes.writeStream.foreachBatch(write), checkpoint, every)
 
 
 def read_table_activity(spark: SparkSession, out: str) -> DataFrame:
-    """Latest count per window and table from the written updates; counts
-    only grow, so the largest written value is the current one."""
-    updates = read_batches(spark, out)
-    latest = updates.groupBy("window_start", "window_end", "db", "tbl").agg(
-        F.max("n").alias("n"))
-    return latest.withColumn("label", bracket_label(F.col("window_start"),
-                                                    F.col("window_end")))
+    """Count per window and table: the sum of what the micro-batches added."""
+    total = (read_batches(spark, out).groupBy("window_start", "window_end", "db", "tbl")
+             .agg(F.sum("n").alias("n")))
+    return total.withColumn("label", bracket_label(F.col("window_start"), F.col("window_end")))
 
 
 def changes_since(spark: SparkSession, records: DataFrame, out: str, checkpoint: str,
@@ -143,8 +140,13 @@ def changes_since(spark: SparkSession, records: DataFrame, out: str, checkpoint:
     continues from the checkpoint."""
     begin = snapshots.resolve_start(spark, store, batch_records if batch_records is not None
                                     else records, start_position)
-    rows = snapshots.changes_since(records, begin)
-    return run(rows.writeStream.format("parquet").option("path", out), checkpoint, every)
+    seen = SeenPositions(spark, f"{checkpoint}-seen")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        with seen.new_rows(snapshots.changes_since(batch, begin), batch_id) as new:
+            write_batch(new, out, batch_id)
+
+    return run(records.writeStream.foreachBatch(write), checkpoint, every)
 
 
 def write_lines(stream: DataFrame, column: str, out: str, checkpoint: str,

@@ -5,16 +5,16 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from rowtide.functions import short_op, topic_db, topic_server, topic_tbl
+from rowtide.functions import short_op, topic_db, topic_tbl
 from rowtide.operators import feed, orders, retract, snapshots, state, upserts
 from rowtide.streaming.batches import each_batch, read_batches, run, write_batch
 from rowtide.streaming.keyed import KeyedLog
+from rowtide.streaming.seen import SeenPositions
 
 REPLICATED_WITH_POSITION = T.StructType(upserts.REPLICATED_MEMBERS.fields + [
     T.StructField("seq", T.LongType()), T.StructField("op", T.StringType())])
@@ -75,17 +75,18 @@ def members_upsert_log(spark: SparkSession, member_rows: DataFrame, records: Dat
     changes = (feed.valid_records(records)
                .where((topic_db() == "crm") & (topic_tbl() == "members")
                       & (F.col("seq") > F.lit(cutover)))
-               .dropDuplicates(["seq"])
                .select("seq", short_op().alias("op"), "record_key", "before", "after"))
+    seen = SeenPositions(spark, f"{checkpoint}-seen")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        typed = upserts.keyed_member_changes(batch)
-        mapped = upserts.replicate_positional(typed.select("id", "name", "seq", "op"),
-                                              REPLICATED_WITH_POSITION)
-        log = upserts.upsert_messages(mapped, [("user_id", "user_id")],
-                                      [("user_id", "user_id"), ("user_name", "user_name")])
-        ordered = log.repartitionByRange("key", "seq").sortWithinPartitions("key", "seq")
-        write_batch(ordered, out, batch_id)
+        with seen.new_rows(batch, batch_id) as new:
+            typed = upserts.keyed_member_changes(new)
+            mapped = upserts.replicate_positional(typed.select("id", "name", "seq", "op"),
+                                                  REPLICATED_WITH_POSITION)
+            log = upserts.upsert_messages(mapped, [("user_id", "user_id")],
+                                          [("user_id", "user_id"), ("user_name", "user_name")])
+            ordered = log.repartitionByRange("key", "seq").sortWithinPartitions("key", "seq")
+            write_batch(ordered, out, batch_id)
 
     return run(changes.writeStream.foreachBatch(write), checkpoint, every)
 
@@ -131,70 +132,17 @@ def snapshot_then_changes(spark: SparkSession, order_rows: DataFrame, records: D
                 out, "snapshot")
     later = (feed.valid_records(records)
              .where((topic_db() == "shop") & (topic_tbl() == "orders"))
-             .dropDuplicates(["seq"])
              .select("seq", short_op().alias("op"),
                      F.timestamp_seconds("ts_sec").alias("ts"), "record_key", "before", "after"))
     rows = snapshots.changes_after(later, "order_id", cutover)
+    seen = SeenPositions(spark, f"{checkpoint}-seen")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, out, batch_id)
+        with seen.new_rows(batch, batch_id) as new:
+            write_batch(new, out, batch_id)
 
     return run(rows.writeStream.foreachBatch(write), checkpoint, every)
 
 
 def read_log_folder(spark: SparkSession, out: str) -> DataFrame:
     return read_batches(spark, out).drop("batch")
-
-
-FEED_ROW = ["server", "db", "tbl", "op", "seq", "record_key", "before", "after"]
-
-
-def follow_tables(spark: SparkSession, records: DataFrame, tables: DataFrame, out: str, checkpoint: str,
-                  snapshots_of: dict[tuple[str, str, str], DataFrame] | None = None,
-                  cutover: int | None = None, every: str | None = None) -> list[StreamingQuery]:
-    """Land the changes of the listed ``tables`` (server, db, tbl) in one feed, and take up
-    tables added to the list when the job starts again.
-
-    The tables that are new in a start form a group with a checkpoint of its own, so they are read
-    from the beginning of the feed while all others resume.  A new table in ``snapshots_of`` begins with its
-    snapshot: the feed position ``cutover`` is saved first, the rows (record_key, after) are written
-    once, and only changes after the position follow.  Starting again with the same list adds nothing."""
-    groups = f"{out}/groups"
-    try:
-        known = spark.read.parquet(groups)
-    except AnalysisException:
-        known = spark.createDataFrame([], "server string, db string, tbl string, start bigint, batch int")
-    names = ["server", "db", "tbl"]
-    added = tables.select(names).distinct().join(known, names, "left_anti").collect()
-    number = (known.agg(F.max("batch")).first()[0] or 0) + 1 if not known.isEmpty() else 0
-    if added:
-        starts = [(*t, cutover if tuple(t) in (snapshots_of or {}) else -1) for t in added]
-        write_batch(spark.createDataFrame(starts, "server string, db string, tbl string, start bigint"),
-                    groups, number)
-    known = spark.read.parquet(groups)
-    for (server, db, tbl), rows in (snapshots_of or {}).items():
-        start = known.where((F.col("server") == server) & (F.col("db") == db) & (F.col("tbl") == tbl)
-                            & (F.col("start") >= 0)).first()
-        if start is not None:
-            taken = rows.select(F.lit(server).alias("server"), F.lit(db).alias("db"), F.lit(tbl).alias("tbl"),
-                                F.lit("r").alias("op"), F.lit(start["start"]).cast("bigint").alias("seq"),
-                                "record_key", F.lit(None).cast("string").alias("before"), "after")
-            write_batch(taken, f"{out}/feed", f"snapshot-{server}.{db}.{tbl}")
-    changes = (feed.valid_records(records).select(
-        topic_server().alias("server"), topic_db().alias("db"), topic_tbl().alias("tbl"),
-        short_op().alias("op"), "seq", "record_key", "before", "after"))
-    queries = []
-    for group in sorted(r[0] for r in known.select("batch").distinct().collect()):
-        own = known.where(F.col("batch") == group).select(*names, "start")
-        rows = (changes.join(own, names).where(F.col("seq") > F.col("start")).select(FEED_ROW)
-                .dropDuplicates(["seq"]))
-
-        def write(batch: DataFrame, batch_id: int, group: int = group) -> None:
-            write_batch(batch, f"{out}/feed", f"{group}-{batch_id}")
-
-        queries.append(run(rows.writeStream.foreachBatch(write), f"{checkpoint}/{group}", every))
-    return queries
-
-
-def read_followed(spark: SparkSession, out: str) -> DataFrame:
-    return read_batches(spark, f"{out}/feed").select(FEED_ROW)

@@ -42,11 +42,19 @@ def image_digest(image, nulls: bool = True) -> Column:
     """A digest that images share if they are equal as parsed JSON: key order and spelling of
     numbers don't matter.  Without ``nulls`` a null field equals a missing one.  Null if the image is absent."""
     value = image_variant(F.when(F.trim(_col(image)) != "", _col(image)))
-    if nulls:
-        text = F.to_json(value)
-    else:
-        text = F.to_json(F.map_filter(value.cast("map<string,variant>"), lambda k, v: ~F.is_variant_null(v)))
-    return F.when(value.isNotNull(), F.md5(text))
+    fields = value.try_cast("map<string,variant>")
+    if not nulls:
+        fields = F.map_filter(fields, lambda k, v: ~F.is_variant_null(v))
+    # Only numbers with an exponent are not yet in one form.
+    text = F.when(_col(image).rlike("[0-9][eE][+-]?[0-9]"), F.to_json(F.transform_values(fields, lambda k, v: _plain_number(v)))) \
+        .otherwise(F.to_json(fields))
+    return F.when(value.isNotNull(), F.md5(F.coalesce(text, F.to_json(value))))
+
+
+def _plain_number(value: Column) -> Column:
+    """A variant number written with an exponent as the equal plain one; other values as they are."""
+    exact = F.coalesce(value.try_cast("decimal(38,18)").cast("string"), value.try_cast("decimal(38,0)").cast("string"))
+    return F.when(F.schema_of_variant(value) == "DOUBLE", F.coalesce(F.parse_json(exact), value)).otherwise(value)
 
 
 def image_field(image, path: str, type_: str) -> Column:

@@ -62,6 +62,18 @@ def alert_payloads(messages: DataFrame, mentions=DEFAULT_MENTIONS,
                          payload(F.col("after"), mentions).alias("payload"))
 
 
+def distinct_changes(messages: DataFrame, db: str, tbl: str) -> DataFrame:
+    """The changes of source ``db``.``tbl`` that raise alerts, resent copies removed: (alert_id, msg_key,
+    msg_offset, msg_ts, after, source_ms), offset and time being those of the first copy.
+
+    Copies share their source time; a change without one has 0."""
+    fields = envelope_fields(messages, ("msg_ts",)).where(
+        F.col("after").isNotNull() & (F.col("db") == db) & (F.col("tbl") == tbl))
+    first = F.min_by(F.struct("msg_key", "msg_offset", "msg_ts", "after",
+                              F.coalesce("source_ms", F.lit(0)).alias("source_ms")), "msg_offset")
+    return fields.groupBy(alert_id().alias("alert_id")).agg(first.alias("first")).select("alert_id", "first.*")
+
+
 def http_sender(url: str) -> Sender:
     """A sender that POSTs the payload as UTF-8 JSON to ``url``."""
     def send(body: str, timeout: float) -> int:
@@ -74,13 +86,14 @@ def http_sender(url: str) -> Sender:
     return send
 
 
-def _post_partition(sender: Sender, timeout: float, keep: tuple[str, ...]):
+def _post_partition(sender: Sender, timeout: float, keep: tuple[str, ...], context: tuple[str, ...] = ()):
     def post(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             statuses, errors = [], []
-            for body in batch["payload"]:
+            about = batch[list(context)].to_dict("records") if context else [None] * len(batch)
+            for body, facts in zip(batch["payload"], about):
                 try:
-                    code = int(sender(body, timeout))
+                    code = int(sender(body, timeout, facts) if context else sender(body, timeout))
                 except Exception as exc:  # a failed post is reported, never raised
                     statuses.append("failed")
                     errors.append(str(exc) or type(exc).__name__)
@@ -100,10 +113,12 @@ def _post_partition(sender: Sender, timeout: float, keep: tuple[str, ...]):
 
 
 def deliver_alerts(alerts: DataFrame, sender: Sender, timeout: float = 10.0,
-                   max_concurrency: int | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
+                   max_concurrency: int | None = None, keep: tuple[str, ...] = (),
+                   context: tuple[str, ...] = ()) -> DataFrame:
     """Post each alert (alert_id, payload) once and return (alert_id, status,
     error): 'sent' for a 2xx reply, else 'failed' with the status code or the
     raised message.  ``keep`` names input columns copied to each status row.
+    With ``context``, those of them that the sender gets as a third argument (a dict).
 
     Every action on the result posts again, so write it once (see
     ``sinks.write_once``).  ``max_concurrency`` caps the number of tasks
@@ -116,7 +131,7 @@ def deliver_alerts(alerts: DataFrame, sender: Sender, timeout: float = 10.0,
     ship_by_value(sender, _post_partition)
     types = {f.name: f.dataType.simpleString() for f in source.schema.fields}
     schema = STATUS_SCHEMA + "".join(f", {k} {types[k]}" for k in keep)
-    return source.mapInPandas(_post_partition(sender, timeout, keep), schema)
+    return source.mapInPandas(_post_partition(sender, timeout, keep, context), schema)
 
 
 def parse_payload(text: str) -> dict:

@@ -124,12 +124,13 @@ def reject_corrupt_envelopes(messages: DataFrame) -> DataFrame:
             .select("msg_offset", "msg_key", "msg_value"))
 
 
-def envelope_fields(messages: DataFrame) -> DataFrame:
+def envelope_fields(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Parseable, non-tombstone messages with the fields alerting needs:
-    msg_offset, msg_key, db, tbl, op, source file/pos/row and the after
-    image without null fields (null when absent or JSON null)."""
+    msg_offset, msg_key, db, tbl, op, source file/pos/row and time, and the after
+    image without null fields (null when absent or JSON null).  ``keep`` names
+    further message columns."""
     parsed = (messages.where(F.col("msg_value").isNotNull())
-              .select("msg_offset", "msg_key",
+              .select("msg_offset", "msg_key", *keep,
                       _parsed_object(F.col("msg_value")).alias("_v"))
               .where(F.col("_v").isNotNull()))
     v = F.col("_v")
@@ -137,13 +138,14 @@ def envelope_fields(messages: DataFrame) -> DataFrame:
     after_fields = F.map_filter(after.try_cast("map<string,variant>"),
                                 lambda k, x: ~F.is_variant_null(x))
     return parsed.select(
-        "msg_offset", "msg_key",
+        "msg_offset", "msg_key", *keep,
         F.try_variant_get(v, "$.source.db", "string").alias("db"),
         F.try_variant_get(v, "$.source.table", "string").alias("tbl"),
         F.try_variant_get(v, "$.op", "string").alias("op"),
         F.try_variant_get(v, "$.source.file", "string").alias("src_file"),
         F.try_variant_get(v, "$.source.pos", "bigint").alias("src_pos"),
         F.try_variant_get(v, "$.source.row", "bigint").alias("src_row"),
+        F.try_variant_get(v, "$.source.ts_ms", "bigint").alias("source_ms"),
         F.when(~F.is_variant_null(after), F.to_json(after_fields)).alias("after"),
     )
 

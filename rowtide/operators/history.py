@@ -7,42 +7,91 @@ from pyspark.sql import functions as F
 
 from rowtide.functions import image_digest
 from rowtide.operators.orders import ORDER_COLUMNS
+from rowtide.operators.feed import change_log
+from rowtide.operators.lookups import last_before
 from rowtide.operators.retract import previous_row
+from rowtide.operators.state import last_change_per_key
+from rowtide.schemas import CAMERA_IMAGE, EVENT_IMAGE
+from rowtide.sinks import write_once
 
 KEYS = ["db", "tbl", "record_key"]
 
 
-def lost_changes(log: DataFrame) -> DataFrame:
+def lost_changes(records: DataFrame, out: str) -> DataFrame:
     """Changes whose before image is not what the row's previous change left: (db, tbl,
     record_key, op, prev_seq, seq).
 
-    ``log`` is a change log with one row per position.  Only digests of the
-    images are shuffled.  A row's first change has nothing to be compared with."""
+    Digests are taken of the raw ``records`` before anything is shuffled, and written once to ``out``.  A
+    row's first change has nothing to be compared with."""
+    log = change_log(records, distinct=False)
     digests = log.select(*KEYS, "seq", "op", image_digest("before", nulls=False).alias("found"),
                          F.when(F.col("op") != "d", image_digest("after", nulls=False)).alias("left"))
-    previous = previous_row(digests, KEYS, "seq", ["seq", "left"])
+    previous = previous_row(write_once(digests.dropDuplicates(["seq"]), out), KEYS, "seq", ["seq", "left"])
     return (previous.where((F.col("op") != "r") & F.col("_prev").isNotNull()
                            & ~F.col("found").eqNullSafe(F.col("_prev.left")))
             .select(*KEYS, "op", F.col("_prev.seq").alias("prev_seq"), "seq"))
 
 
-def row_versions(log: DataFrame) -> DataFrame:
+def row_versions(records: DataFrame, out: str) -> DataFrame:
     """Every version of every row with the positions and times between which it was valid: (db,
     tbl, record_key, from_seq, to_seq, valid_from, valid_to, row).
 
-    ``log`` is a change log with one row per position.  A change that leaves the row as it was
-    opens no version.  ``to_seq`` and ``valid_to`` are null while a version is open."""
-    changes = log.select(*KEYS, "seq", "ts", "after", (F.col("op") == "d").alias("gone"),
-                         image_digest("after").alias("image"))
+    A change that leaves the row as it was opens no version.  ``to_seq`` and ``valid_to`` are null while a
+    version is open.  Versions are found on narrow rows with digests, written to ``out``; the images are
+    fetched at the end in one join."""
+    log = change_log(records, distinct=False)
+    changes = write_once(log.select(*KEYS, "seq", "ts", (F.col("op") == "d").alias("gone"), image_digest("after").alias("image"))
+                         .dropDuplicates(["seq"]), f"{out}/changes")
     before = previous_row(changes, KEYS, "seq", ["gone", "image"])
     same = (F.col("_prev").isNotNull() & ~F.col("_prev.gone")
             & F.col("image").eqNullSafe(F.col("_prev.image")))
-    ends = before.where(F.col("gone") | ~same).drop("_prev", "image").withColumn("back", -F.col("seq"))
+    ends = write_once(before.where(F.col("gone") | ~same).select(*KEYS, "seq", "ts", "gone", (-F.col("seq")).alias("back")),
+                      f"{out}/ends")
     # Backwards, the previous event is the one that ended a version.
-    return (previous_row(ends, KEYS, "back", ["seq", "ts"]).where(~F.col("gone"))
-            .select(*KEYS, F.col("seq").alias("from_seq"), F.col("_prev.seq").alias("to_seq"),
-                    F.col("ts").alias("valid_from"), F.col("_prev.ts").alias("valid_to"),
-                    F.col("after").alias("row")))
+    versions = previous_row(ends, KEYS, "back", ["seq", "ts"]).where(~F.col("gone"))
+    images = log.where("op != 'd'").groupBy("seq").agg(F.first("after").alias("row"))
+    return versions.join(images, "seq").select(
+        *KEYS, F.col("seq").alias("from_seq"), F.col("_prev.seq").alias("to_seq"),
+        F.col("ts").alias("valid_from"), F.col("_prev.ts").alias("valid_to"), "row")
+
+
+def event_context(events: DataFrame, statuses: DataFrame, out: str) -> DataFrame:
+    """Each new camera event with its camera's status at that moment: the last status change below the event's
+    position.  The status is null if there was none, if it was a delete, or if the event names no camera.
+
+    Both inputs are changes of one table (see ``feed.table_changes``); decoded statuses are written to ``out``."""
+    image = F.from_json("after", EVENT_IMAGE)
+    happened = events.where(F.col("op").isin("r", "c")).select(
+        "seq", F.get_json_object("record_key", "$.event_id").cast("bigint").alias("event_id"),
+        *[image[f].alias(f) for f in ("camera_id", "kind", "level")])
+    known = write_once(statuses.select(
+        F.get_json_object("record_key", "$.camera_id").cast("bigint").alias("camera_id"), "seq", "op",
+        F.from_json("after", CAMERA_IMAGE).alias("image")), out)
+    found = last_before(happened, known, ["camera_id"], "seq", "status")
+    there = lambda c: F.when(F.col("status.op") != "d", F.col(f"status.{c}"))
+    return found.select("seq", "event_id", "camera_id", "kind", "level", there("seq").alias("status_seq"),
+                        *[there(f"image.{f}").alias(f) for f in ("site", "state", "temp_c")])
+
+
+def orphaned_lines(orders: DataFrame, lines: DataFrame, out: str) -> DataFrame:
+    """Lines that outlived their order: (item_id, order_id, order_deleted_seq, line_deleted_seq).
+
+    A line ends at each of its deletes, or not at all if its last change is none.  Its order is gone if the order's last
+    change before that end is a delete.  Both inputs are changes of one table; narrow copies are written to ``out``."""
+    key = lambda name: F.get_json_object("record_key", f"$.{name}").cast("bigint")
+    changed = write_once(orders.select(key("order_id").alias("order_id"), "seq", (F.col("op") == "d").alias("gone")), f"{out}/orders")
+    image = F.when(F.col("op") == "d", F.col("before")).otherwise(F.col("after"))
+    items = write_once(lines.select(key("item_id").alias("item_id"), "seq", (F.col("op") == "d").alias("ended"),
+                                    F.get_json_object(image, "$.order_id").cast("bigint").alias("order_id")), f"{out}/lines")
+    deleted = last_before(items.where("ended AND order_id IS NOT NULL"), changed, ["order_id"], "seq", "last")
+    # Lines that still exist are compared with the orders' last changes, which are one row each.
+    alive = last_change_per_key(items, ["item_id"], "seq", ["ended", "order_id"]).where("NOT ended AND order_id IS NOT NULL")
+    last = last_change_per_key(changed, ["order_id"], "seq", ["gone"]).where("gone").select(
+        "order_id", F.col("seq").alias("order_deleted_seq"))
+    return (deleted.where("last.gone").select("item_id", "order_id", F.col("last.seq").alias("order_deleted_seq"),
+                                              F.col("seq").alias("line_deleted_seq"))
+            .unionByName(alive.join(last, "order_id").select(
+                "item_id", "order_id", "order_deleted_seq", F.lit(None).cast("bigint").alias("line_deleted_seq"))))
 
 
 def snapshot_drift(snapshot: DataFrame, expected: DataFrame) -> DataFrame:

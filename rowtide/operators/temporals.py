@@ -75,6 +75,17 @@ IMAGE_FIELDS = {
 }
 
 
+def temporal_text(kind: Column, value: Column, zone: Column) -> Column:
+    """A variant value of the connector as standard text; ``kind`` is DATE, TIME, DATETIME or else an instant,
+    which is shifted to ``zone``.  A TIME outside [0, 24 h) gives null."""
+    number = value.try_cast("bigint")
+    utc = instant_wall_clock(F.try_to_timestamp(value.try_cast("string")))
+    return (F.when(kind == "DATE", date_text(date_from_days(number)))
+            .when(kind == "TIME", time_text(number))
+            .when(kind == "DATETIME", wall_clock_text(wall_clock_from_millis(number)))
+            .otherwise(wall_clock_text(F.convert_timezone(F.lit("UTC"), zone, utc))))
+
+
 def local_time_images(records: DataFrame, zones: DataFrame,
                       fields: dict[str, str] | None = None) -> DataFrame:
     """Raw records whose images hold dates and times as standard text.
@@ -86,12 +97,7 @@ def local_time_images(records: DataFrame, zones: DataFrame,
 
     def text(field: Column, value: Column) -> Column:
         kind = kinds[F.concat_ws(".", "_db", "_tbl", field)]
-        number = value.try_cast("bigint")
-        utc = instant_wall_clock(F.try_to_timestamp(value.try_cast("string")))
-        shown = F.when(kind == "DATE", date_text(date_from_days(number))) \
-            .when(kind == "TIME", time_text(number)) \
-            .when(kind == "DATETIME", wall_clock_text(wall_clock_from_millis(number))) \
-            .otherwise(wall_clock_text(F.convert_timezone(F.lit("UTC"), F.col("zone"), utc)))
+        shown = temporal_text(kind, value, F.col("zone"))
         return F.when(kind.isNull(), value).otherwise(
             F.parse_json(F.coalesce(F.concat(F.lit('"'), shown, F.lit('"')), F.lit("null"))))
 

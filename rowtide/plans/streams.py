@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import time
 from collections.abc import Iterable
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +23,7 @@ from rowtide.operators.alerts import Sender
 from rowtide.operators.feed import feed_tables, match_capture_list, valid_records
 from rowtide.operators.orders import order_images
 from rowtide.plans import defaults
+from rowtide.plans.alerting import CAMERA_DB, CAMERA_TABLE
 from rowtide.schemas import CHANGE_RECORDS
 from rowtide.session import run_dir, table_exists
 from rowtide.sinks import TopicSink, read_lines, read_topic_folder
@@ -33,6 +34,8 @@ from rowtide.streaming import alerts as stream_alerts
 from rowtide.streaming import captured
 from rowtide.streaming import feed as stream_feed
 from rowtide.streaming import tables as stream_tables
+from rowtide.streaming.digests import AlertDigests
+from rowtide.streaming.retries import AttemptSender, RetriedAlerts
 
 
 def _stream(spark: SparkSession, folder: str, name: str, source: str | DataFrame | None,
@@ -285,6 +288,27 @@ def stream_camera_alerts(spark: SparkSession, folder: str, sender: Sender,
     return stream_alerts.read_camera_alerts(spark, out)
 
 
+def camera_alert_digest_job(spark: SparkSession, folder: str, sender: Sender, gap: timedelta = timedelta(minutes=10),
+                            source: str | None = None, max_files: int | None = None, out: str | None = None,
+                            checkpoint: str | None = None) -> DataFrame:
+    """Post one message for each burst of changes of a camera instead of one for each change."""
+    out, checkpoint = _dirs(spark, "camera-digests", out, checkpoint)
+    digests = AlertDigests(spark, out, checkpoint, sender, CAMERA_DB, CAMERA_TABLE, gap, defaults.ALERT_MENTIONS)
+    digests.run(_stream(spark, folder, "envelope_messages", source, max_files))
+    return digests.statuses()
+
+
+def alert_retry_job(spark: SparkSession, folder: str, sender: AttemptSender, retries: int = 2, pause: float = 5.0,
+                    source: str | None = None, max_files: int | None = None, out: str | None = None,
+                    checkpoint: str | None = None, **clock) -> DataFrame:
+    """Post the camera alerts, repeat failed posts after growing pauses, and set aside what never arrives."""
+    out, checkpoint = _dirs(spark, "retried-alerts", out, checkpoint)
+    retried = RetriedAlerts(spark, out, checkpoint, sender, CAMERA_DB, CAMERA_TABLE, retries, pause,
+                            defaults.ALERT_MENTIONS, **clock)
+    retried.run(_stream(spark, folder, "envelope_messages", source, max_files))
+    return retried.statuses()
+
+
 def table_activity_processing_time(spark: SparkSession, folder: str, source: str | None = None,
                                    max_files: int | None = None, out: str | None = None,
                                    checkpoint: str | None = None) -> DataFrame:

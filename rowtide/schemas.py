@@ -63,6 +63,24 @@ CAPTURE_LIST = T.StructType([
     T.StructField("server_zone", T.StringType()),
 ])
 
+# Key ranges in which a table's snapshot was read.
+ORDER_CHUNKS = T.StructType([
+    T.StructField("chunk_id", T.LongType()),
+    T.StructField("first_order_id", T.LongType()),
+    T.StructField("last_order_id", T.LongType()),
+    T.StructField("start_seq", T.LongType()),
+])
+
+# Columns of the source tables.
+SOURCE_COLUMNS = T.StructType([
+    T.StructField("column_id", T.LongType()),
+    T.StructField("server", T.StringType()),
+    T.StructField("db_name", T.StringType()),
+    T.StructField("table_name", T.StringType()),
+    T.StructField("column_name", T.StringType()),
+    T.StructField("sql_type", T.StringType()),
+])
+
 # The change log every operator works on: one row per change.
 CHANGE_LOG = T.StructType([
     T.StructField("seq", T.LongType()),
@@ -90,6 +108,24 @@ ORDER_IMAGE = T.StructType([
     T.StructField("channel", T.StringType()),
 ])
 
+LINE_IMAGE = T.StructType([
+    T.StructField("order_id", T.LongType()),
+    T.StructField("qty", T.LongType()),
+    T.StructField("price", T.DecimalType(22, 2)),
+])
+
+CAMERA_IMAGE = T.StructType([
+    T.StructField("site", T.StringType()),
+    T.StructField("state", T.StringType()),
+    T.StructField("temp_c", T.DoubleType()),
+])
+
+EVENT_IMAGE = T.StructType([
+    T.StructField("camera_id", T.LongType()),
+    T.StructField("kind", T.StringType()),
+    T.StructField("level", T.LongType()),
+])
+
 MEMBER_IMAGE = T.StructType([
     T.StructField("id", T.LongType()),
     T.StructField("name", T.StringType()),

@@ -20,6 +20,9 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
     "order_rows": schemas.ORDER_ROWS,
     "order_rows_later": schemas.ORDER_ROWS,
     "capture_list": schemas.CAPTURE_LIST,
+    "new_table_records": schemas.CHANGE_RECORDS,
+    "order_chunks": schemas.ORDER_CHUNKS,
+    "source_columns": schemas.SOURCE_COLUMNS,
 }
 
 

@@ -1,9 +1,9 @@
 """Feed positions that a stream has already taken, kept as a table beside its checkpoint.
 
 Copies of a change can come at any time after it, so a stream that counts each change once would have
-to keep every position in its state for ever.  Here each micro-batch writes its new positions to a table, sorted, and
-looks up only the ranges that its own positions fall into: Parquet's row-group statistics skip
-the rest.  A late copy adds one small range to that.  After every hundred batches their files are merged.
+to keep every position in its state for ever.  Here each micro-batch writes its new positions to a table.  After every
+hundred batches their positions are merged and sorted, and later batches look up only the ranges that their own
+positions fall into: Parquet's row-group statistics skip the rest.  A late copy adds one small range to that.
 """
 
 from __future__ import annotations
@@ -23,8 +23,13 @@ RANGES = 256
 
 
 class SeenPositions:
-    def __init__(self, spark: SparkSession, root: str, position: str = "seq", period: int = PERIOD):
-        self.spark, self.root, self.position, self.period = spark, root.rstrip("/"), position, period
+    """``position`` tells copies apart from other rows, or else ``key`` does; copies then share their position."""
+
+    def __init__(self, spark: SparkSession, root: str, position: str = "seq", key: str | None = None,
+                 period: int = PERIOD):
+        self.spark, self.root, self.period = spark, root.rstrip("/"), period
+        self.position, self.key = position, key or position
+        self.columns = list(dict.fromkeys([self.position, self.key]))
 
     @contextmanager
     def new_rows(self, rows: DataFrame, batch_id: int) -> Iterator[DataFrame]:
@@ -35,16 +40,12 @@ class SeenPositions:
         period = batch_id // self.period
         if period and not batch_written(self.spark, f"{self.root}/merged", period - 1):
             write_batch(self._sorted(self._recent(period - 1)), f"{self.root}/merged", period - 1)
-        one = rows.dropDuplicates([self.position]).persist()
+        new = rows.dropDuplicates([self.key]).join(self._near(rows, batch_id), self.key, "left_anti").persist()
         try:
-            new = one.join(self._near(one, batch_id), self.position, "left_anti").persist()
-            try:
-                yield new
-                write_batch(self._sorted(new), f"{self.root}/recent/period={period}", batch_id)
-            finally:
-                new.unpersist()
+            yield new
+            write_batch(new.select(self.columns), f"{self.root}/recent/period={period}", batch_id)
         finally:
-            one.unpersist()
+            new.unpersist()
 
     def add(self, rows: DataFrame, name: str) -> None:
         """Mark the positions of ``rows``, taken outside the stream, as seen."""
@@ -55,26 +56,30 @@ class SeenPositions:
         return self._near(rows, None)
 
     def _sorted(self, rows: DataFrame) -> DataFrame:
-        return rows.select(self.position).repartitionByRange(self.position).sortWithinPartitions(self.position)
+        return rows.select(self.columns).repartitionByRange(self.position).sortWithinPartitions(self.position)
 
     def _recent(self, period: int) -> DataFrame:
-        return self._read(f"{self.root}/recent/period={period}")
+        found = self._read(f"{self.root}/recent/period={period}")
+        return self.spark.createDataFrame([], f"`{self.key}` string, batch int") if found is None else found
 
-    def _read(self, path: str) -> DataFrame:
+    def _read(self, path: str) -> DataFrame | None:
         try:
             return self.spark.read.parquet(path)
         except AnalysisException:  # nothing written yet
-            return self.spark.createDataFrame([], f"`{self.position}` bigint, batch string")
+            return None
 
     def _near(self, rows: DataFrame, batch_id: int | None) -> DataFrame:
-        """Seen positions in the ranges of ``rows``, without those of the batch itself."""
-        inside = in_ranges(F.col(self.position), position_ranges(rows, self.position))
+        """Seen positions near those of ``rows``, without those of the batch itself."""
         if batch_id is None:
-            recent = self._read(f"{self.root}/recent")
+            found = self._read(f"{self.root}/recent")
+            found = self._recent(0) if found is None else found
         else:
-            recent = self._recent(batch_id // self.period).where(F.col("batch").cast("string") != str(batch_id))
-        return (self._read(f"{self.root}/merged").where(inside).select(self.position)
-                .unionByName(recent.where(inside).select(self.position)))
+            found = self._recent(batch_id // self.period).where(F.col("batch") != batch_id)
+        merged = self._read(f"{self.root}/merged")
+        if merged is not None:
+            found = found.select(self.key).unionByName(
+                merged.where(in_ranges(F.col(self.position), position_ranges(rows, self.position))).select(self.key))
+        return found.select(self.key)
 
 
 def position_ranges(rows: DataFrame, position: str, ranges: int = RANGES) -> list[tuple[int, int]]:

@@ -26,7 +26,7 @@ from rowtide.plans import defaults
 from rowtide.plans.alerting import CAMERA_DB, CAMERA_TABLE
 from rowtide.schemas import CHANGE_RECORDS
 from rowtide.session import run_dir, table_exists
-from rowtide.sinks import TopicSink, read_lines, read_topic_folder
+from rowtide.sinks import TopicSink, read_lines, read_topic_folder, write_once
 from rowtide.sources import (read_capture_list, read_member_rows, read_order_rows, read_table,
                              stream_table)
 from rowtide.streaming import activity as stream_activity
@@ -35,6 +35,7 @@ from rowtide.streaming import captured
 from rowtide.streaming import feed as stream_feed
 from rowtide.streaming import tables as stream_tables
 from rowtide.streaming.digests import AlertDigests
+from rowtide.streaming.reports import OrderReport
 from rowtide.streaming.retries import AttemptSender, RetriedAlerts
 
 
@@ -260,6 +261,18 @@ def stream_orders_mirror(spark: SparkSession, folder: str, source: str | None =
     return stream_tables.read_orders_mirror(spark, out)
 
 
+def stream_order_report(spark: SparkSession, folder: str, source: str | None = None, max_files: int | None = None,
+                        cutover: int = defaults.SNAPSHOT_CUTOVER, out: str | None = None,
+                        checkpoint: str | None = None) -> DataFrame:
+    """Keep the report of orders and their lines current as changes of both stream in."""
+    out, checkpoint = _dirs(spark, "order-report", out, checkpoint)
+    report = OrderReport(spark, out)
+    report.follow(read_order_rows(spark, folder), _stream(spark, folder, "change_records", source, max_files),
+                  checkpoint, cutover)
+    write_once(report.orphans(), f"{run_dir(spark, 'order-report')}/orphans")
+    return report.report()
+
+
 def stream_snapshot_then_changes(spark: SparkSession, folder: str, source: str | None = None,
                                  max_files: int | None = None,
                                  cutover: int = defaults.SNAPSHOT_CUTOVER,

@@ -9,6 +9,8 @@ that no reader needs any more can be cleared by age.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,8 +23,12 @@ START = -1
 
 
 class KeyedLog:
-    def __init__(self, spark: SparkSession, root: str, keys: list[str], every: int = 100):
+    """``resolve`` makes one row of all rows of a key; by default the one with the largest seq."""
+
+    def __init__(self, spark: SparkSession, root: str, keys: list[str], every: int = 100,
+                 resolve: Callable[[DataFrame], DataFrame] | None = None):
         self.spark, self.root, self.keys, self.every = spark, root.rstrip("/"), list(keys), every
+        self.resolve = resolve or self._last_change
 
     def start(self, rows: DataFrame) -> None:
         """Write the rows the table starts with, once."""
@@ -65,5 +71,8 @@ class KeyedLog:
         rows = parts[0]
         for part in parts[1:]:
             rows = rows.unionByName(part)
+        return self.resolve(rows).select(*rows.columns)
+
+    def _last_change(self, rows: DataFrame) -> DataFrame:
         values = [c for c in rows.columns if c not in (*self.keys, "seq")]
-        return last_change_per_key(rows, self.keys, "seq", values).select(*rows.columns)
+        return last_change_per_key(rows, self.keys, "seq", values)

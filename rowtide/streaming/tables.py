@@ -3,52 +3,69 @@ replication, the typed orders mirror and snapshot-then-changes logs."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 
 from rowtide.functions import short_op, topic_db, topic_tbl
-from rowtide.operators import feed, orders, retract, snapshots, state, upserts
-from rowtide.streaming.batches import each_batch, read_batches, run, write_batch
+from rowtide.operators import feed, orders, snapshots, state, upserts
+from rowtide.session import ship_by_value
+from rowtide.streaming.batches import read_batches, run, write_batch
 from rowtide.streaming.keyed import KeyedLog
 from rowtide.streaming.seen import SeenPositions
 
 REPLICATED_WITH_POSITION = T.StructType(upserts.REPLICATED_MEMBERS.fields + [
     T.StructField("seq", T.LongType()), T.StructField("op", T.StringType())])
 
-LAST_VALUES = "user_id bigint, seq bigint, user_name string, is_delete boolean"
+class LastValues(StatefulProcessor):
+    """Retractions of one user's messages from the last value kept in the stream's state.
+
+    Messages at or below the last offset are copies and give nothing.  A trigger limit bounds the
+    messages of one user that are put in order at once."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.last = handle.getValueState("last", "seq bigint, user_name string, is_delete boolean")
+
+    def handleInputRows(self, key: tuple, rows: Iterator[Row], timers: object) -> Iterator[Row]:
+        seq, name, absent = self.last.get() or (None, None, True)
+        for row in sorted(rows, key=lambda r: r.seq):
+            if seq is not None and row.seq <= seq:
+                continue
+            kinds = []
+            if row.is_delete:
+                kinds = [] if absent else [("-D", name)]
+            elif absent:
+                kinds = [("+I", row.user_name)]
+            elif row.user_name != name:
+                kinds = [("-U", name), ("+U", row.user_name)]
+            for kind, value in kinds:
+                yield Row(kind=kind, user_id=key[0], user_name=value, msg_offset=row.seq)
+            seq, name, absent = row.seq, row.user_name, row.is_delete
+        self.last.update((seq, name, absent))
+
+    def close(self) -> None:
+        pass
 
 
 def retract_changelog(messages: DataFrame, out: str, checkpoint: str,
                       every: str | None = None) -> StreamingQuery:
     """Stream upsert messages as +I, -U, +U and -D rows into ``out/rows``.
 
-    The last value of each user is kept in a ``KeyedLog``.  A micro-batch takes the values of its own
-    users from there and goes through the batch operator, which spreads a user with very many
-    messages over tasks.  Messages must arrive in offset order across
-    micro-batches; one at or below its user's last offset is a copy and gives nothing."""
-    spark = messages.sparkSession
-    last = KeyedLog(spark, f"{out}/last", ["user_id"])
-    last.start(spark.createDataFrame([], LAST_VALUES))
+    A micro-batch reads and updates only the state of its own users.  Messages must arrive in offset order across
+    micro-batches."""
+    ship_by_value(LastValues)
+    decoded = upserts.read_upsert_log(messages).select("user_id", "seq", "user_name", "is_delete")
+    rows = decoded.groupBy("user_id").transformWithState(
+        LastValues(), "kind string, user_id bigint, user_name string, msg_offset bigint", "append", "none")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        decoded = upserts.read_upsert_log(batch).select("user_id", "seq", "user_name", "is_delete")
-        known = last.read().join(decoded.select("user_id").distinct(), "user_id", "left_semi").persist()
-        offsets = known.select("user_id", F.col("seq").alias("_last"))
-        new = (decoded.join(offsets, "user_id", "left")
-               .where(F.col("_last").isNull() | (F.col("seq") > F.col("_last"))).drop("_last"))
-        rows = retract.retractions(known.unionByName(new), ["user_id"], "seq", "user_name", "is_delete")
-        # A known value stands for itself only; it was reported when it came.
-        rows = rows.join(known.select("user_id", "seq"), ["user_id", "seq"], "left_anti")
-        write_batch(rows.select("kind", "user_id", "user_name", F.col("seq").alias("msg_offset")),
-                    f"{out}/rows", batch_id)
-        last.append(batch_id, state.last_change_per_key(new, ["user_id"], "seq", ["user_name", "is_delete"]))
-        known.unpersist()
-
-    return run(messages.writeStream.foreachBatch(each_batch(write)), checkpoint, every)
+        write_batch(batch, f"{out}/rows", batch_id)
+
+    return run(rows.writeStream.foreachBatch(write), checkpoint, every)
 
 
 def read_retractions(spark: SparkSession, out: str) -> DataFrame:

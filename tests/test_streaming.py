@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from rowtide import schemas
 from rowtide.operators import state
-from rowtide.plans import feed, streams, tables, upserts
+from rowtide.plans import feed, history, streams, tables, upserts
+from rowtide.sources import read_table
 from tests.conftest import data_dir
 from tests.helpers import rows_of
 
@@ -202,3 +203,17 @@ def test_reference_style_activity_streams_obey_their_laws(spark, scratch):
     watermarked = streams.table_activity_watermarked(spark, data_dir(SF), source, 1)
     total = watermarked.agg(F.sum("n")).first()[0] or 0
     assert 0 < total <= valid.select("seq").distinct().count()
+
+
+def test_order_report_is_current_after_every_batch(spark, scratch):
+    # Deliveries in random order: lines come before their orders, and newer changes before older ones.
+    records = read_table(spark, data_dir(SF), "change_records")
+    source, so_far = os.path.join(scratch, "in"), os.path.join(scratch, "so-far")
+    read_table(spark, data_dir(SF), "order_rows").write.parquet(f"{so_far}/order_rows.parquet")
+    for i, part in enumerate(records.union(records.limit(200)).randomSplit([1.0, 1.0, 1.0], seed=5)):
+        part.coalesce(1).write.parquet(f"{source}/part-{i}")
+        part.coalesce(1).write.mode("append").parquet(f"{so_far}/change_records.parquet")
+        streamed = streams.stream_order_report(spark, so_far, source, 1, out=os.path.join(scratch, "out"),
+                                               checkpoint=os.path.join(scratch, "cp"))
+        assert rows_of(streamed) == rows_of(history.order_report_job(spark, so_far))
+    assert streamed.where("lines > 0").count() > 0

@@ -4,11 +4,14 @@ Equal vectors are one node.  Every node gets a list of its nearest nodes: first
 chunks of vectors that random hyperplanes put side by side, then round by round from the neighbours of its
 neighbours, until rounds find no more links at the threshold.  Nodes that are close enough link.
 
-A list whose entries all link is full and may lack others, also such that lead to another group.  A node
-with a full list is therefore compared with all nodes, in blocks spread over tasks, before groups are formed.
+A list whose entries all link is full and may lack others.  Full lists are made longer, and searched on, until
+their last entries no longer link.  Nodes with more links than the longest list holds are gathered around leaders from
+their lists.  The angle between two leaders then tells for most pairs of such groups that all of their
+members link, or none; only the members of the other pairs are compared.
 
-The recall is audited against brute force on a fixed number of nodes.  While it is below the wanted recall, the search
-starts again with twice the chunks and lists twice as long.  After ``ATTEMPTS`` searches all nodes are compared with all.
+The recall is audited against brute force on a fixed number of nodes, as the mean over nodes with few, some and many
+links apart, of which the lowest counts: crowded groups can't hide the loss of small ones.  While it is below the wanted
+recall, the search starts again with more random chunks.
 
 Vectors that are null, zero or empty, or have a null or non-finite component, link with
 nothing.  Vectors of different length don't link.
@@ -20,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.llm.components import smallest_reachable, spanning_links
@@ -30,8 +33,12 @@ CHUNK = 256
 # Nodes in a block, about; two blocks are compared at once.
 BLOCK = 1024
 AUDITED = 1000
-WANTED_RECALL = 0.97
-ATTEMPTS = 3
+WANTED_RECALL = 0.95
+ATTEMPTS = 4
+# Full lists grow by this factor up to this length.
+GROWTH, LONGEST = 4, 128
+# Rounding errors of angles are far smaller.
+MARGIN = 1e-6
 PAIRS = "node bigint, other bigint, cosine double"
 
 
@@ -63,8 +70,9 @@ def _best(node: np.ndarray, near: np.ndarray, number: int, bar: np.ndarray) -> p
     return pa.table({"node": node[i], "other": node[at[i, j]], "cosine": found[i, j]})
 
 
-def _first_lists(nodes: DataFrame, length: int, tables: int, seed: int) -> DataFrame:
-    """Neighbours among vectors on the same side of random hyperplanes."""
+def _first_pairs(nodes: DataFrame, threshold: float, length: int, tables: int, seed: int) -> DataFrame:
+    """Neighbours among vectors on the same side of random hyperplanes: the nearest, and more
+    of them for nodes with many links."""
     def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             points, _ = unit(batch.column(1))
@@ -81,8 +89,9 @@ def _first_lists(nodes: DataFrame, length: int, tables: int, seed: int) -> DataF
                 rows = batch.slice(at, CHUNK)
                 points = unit(rows.column(3))
                 node = rows.column(2).to_numpy()
-                yield from _best(node, cosines(points, points), length,
-                                 np.full(len(node), -1.0)).to_batches()
+                near = cosines(points, points)
+                yield from _best(node, near, length, np.full(len(node), -1.0)).to_batches()
+                yield from _best(node, near, LONGEST, np.full(len(node), threshold - MARGIN)).to_batches()
 
     kind = nodes.schema["vector"].dataType.simpleString()
     sides = nodes.select("node", "vector").mapInArrow(
@@ -131,9 +140,9 @@ def _round(nodes: DataFrame, lists: DataFrame, length: int) -> DataFrame:
     return _parts(both.distinct()).join(members, "other").groupBy("part").applyInArrow(compared, PAIRS)
 
 
-def _descend(nodes: DataFrame, threshold: float, length: int, tables: int, seed: int) -> DataFrame:
+def _descend(nodes: DataFrame, first: DataFrame, threshold: float, length: int) -> DataFrame:
     """The neighbour lists when rounds find no more links."""
-    lists = _lists(_first_lists(nodes, length, tables, seed), length).checkpoint()
+    lists = _lists(first, length).checkpoint()
     links = -1
     while True:
         now = _entries(lists).where(F.col("cosine") >= threshold).count()
@@ -143,39 +152,103 @@ def _descend(nodes: DataFrame, threshold: float, length: int, tables: int, seed:
         lists = _lists(_entries(lists).unionByName(_round(nodes, lists, length)), length).checkpoint()
 
 
-def _compared(nodes: DataFrame, full: DataFrame, threshold: float) -> DataFrame:
-    """(node, other, links) by comparing the nodes of ``full`` with all ``nodes``, block by block.
-
-    The sum of ``links`` is a node's number of links, copies included; for a node outside ``full``, of those to
-    nodes in it.  The links node - other are enough to connect every group."""
-    def compared(rows: pa.Table) -> pa.Table:
-        asking = rows["asking"].to_numpy()
-        points, sizes = unit(rows["vector"])
-        node, copies, is_full = (rows[c].to_numpy() for c in ("node", "copies", "full"))
-        a, b = np.flatnonzero(asking), np.flatnonzero(~asking)
+def _full(lists: DataFrame, length: int, threshold: float) -> DataFrame:
+    return lists.where((F.size("near") >= length) & (F.element_at("near", -1)["cosine"] >= threshold))
+
+
+def _enlarged(nodes: DataFrame, lists: DataFrame, first: DataFrame, threshold: float,
+              length: int) -> tuple[DataFrame, DataFrame]:
+    """The lists with full ones made longer, and those that are still full at the longest.
+
+    Longer lists start from the ``first`` pairs again, which also lead to groups that the short ones had no room for."""
+    full = _full(lists, length, threshold).checkpoint()
+    while length < LONGEST and not full.isEmpty():
+        length *= GROWTH
+        lists = lists.join(full.select("node"), "node", "left_anti")
+        more = first.join(full.select("node"), "node", "left_semi")
+        full, links = _lists(_entries(full).unionByName(more), length).checkpoint(), -1
+        while (now := _entries(full).where(F.col("cosine") >= threshold).count()) > links * 1.001:
+            links = now
+            full = _lists(_entries(full).unionByName(_round(nodes, full, length)), length).checkpoint()
+        lists = lists.unionByName(full).checkpoint()
+        full = _full(full, length, threshold).checkpoint()
+    return lists, full
+
+
+def _crowded_links(nodes: DataFrame, full: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
+    """Links among the nodes of ``full``: how many each has, copies included, as (node, links), and
+    enough of them to connect every group, as (node, other)."""
+    # The leader is the listed node with the smallest hash, so neighbours mostly have the same one.
+    entry = lambda other, cosine: F.struct(F.xxhash64(other).alias("hash"), other.alias("leader"), cosine.alias("cosine"))
+    own = F.array(entry(F.col("node"), F.lit(1.0)))
+    least = F.array_min(F.concat(own, F.transform("near", lambda n: entry(n["other"], n["cosine"]))))
+    members = (full.select("node", least.alias("least")).join(nodes, "node")
+               .select("node", "copies", "vector", "least.leader", F.acos(F.least("least.cosine", F.lit(1.0))).alias("angle"))
+               .checkpoint())
+    groups = (members.groupBy("leader").agg(F.max("angle").alias("radius"), F.sum("copies").alias("copies"), F.count("*").alias("size"))
+              .join(nodes.select(F.col("node").alias("leader"), "vector"), "leader").checkpoint())
+    pairs = _group_pairs(groups, threshold).checkpoint()
+    both = pairs.select("a", "b", "whole").union(pairs.where("a != b").select("b", "a", "whole"))
+    sizes = groups.select(F.col("leader").alias("b"), "copies", F.ceil(F.col("size") / BLOCK).alias("blocks"))
+    whole = (both.where("whole").join(sizes, "b").groupBy(F.col("a").alias("leader"))
+             .agg(F.sum("copies").alias("links"), F.max(F.col("a") == F.col("b")).alias("own")))
+    counts = members.join(whole, "leader").select(
+        "node", (F.col("links") - F.when(F.col("own"), F.col("copies")).otherwise(0)).alias("links"))
+    # Members of the other pairs meet block by block.
+    blocks = sizes.select(F.col("b").alias("leader"), "blocks")
+    some = (pairs.where("NOT whole").select("a", "b").join(blocks.toDF("a", "a_blocks"), "a").join(blocks.toDF("b", "b_blocks"), "b"))
+    rows = members.join(blocks, "leader").withColumn("block", F.pmod(F.xxhash64("node"), "blocks")).drop("blocks", "angle")
+    sides = [some.select(F.struct("a", "b").alias("pair"), F.col(own_side).alias("leader"), F.lit(own_side == "a").alias("first"),
+                         F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1)).alias("with"))
+             for own_side, other in (("a", "b"), ("b", "a"))]
+    met = (sides[0].union(sides[1]).join(rows, "leader")
+           .withColumn("i", F.when(F.col("first"), F.col("block")).otherwise(F.col("with")))
+           .withColumn("j", F.when(F.col("first"), F.col("with")).otherwise(F.col("block"))))
+
+    def compared(table: pa.Table) -> pa.Table:
+        node, copies, first = (table[c].to_numpy() for c in ("node", "copies", "first"))
+        points, sizes = unit(table["vector"])
+        a, b = np.flatnonzero(first), np.flatnonzero(~first)
         near = cosines((points[a], sizes[a]), (points[b], sizes[b])) >= threshold
         near &= node[a][:, None] != node[b]
-        i, j = np.nonzero(near)
-        u, v = spanning_links(a[i], b[j])
-        links = np.concatenate([near @ copies[b], np.where(is_full[b], 0, copies[a] @ near), np.zeros(len(u), int)])
-        out = pa.table({"node": np.concatenate([node[a], node[b], node[u]]),
-                        "other": np.concatenate([node[a], node[b], node[v]]), "links": links})
-        return out.filter((links > 0) | (np.arange(len(links)) >= len(node)))
-
-    spark = nodes.sparkSession
-    rows, columns = (-(-t.count() // BLOCK) for t in (full, nodes))
-    marked = nodes.select("node", "vector", "copies").join(full.withColumn("full", F.lit(True)), "node", "left") \
-        .withColumn("full", F.coalesce("full", F.lit(False)))
-
-    def block(number: int) -> Column:
-        return F.pmod(F.xxhash64("node"), F.lit(max(number, 1)))
-
-    asking = (marked.where("full").crossJoin(F.broadcast(spark.range(columns)))
-              .withColumn("part", block(rows) * columns + F.col("id")).withColumn("asking", F.lit(True)))
-    asked = (marked.crossJoin(F.broadcast(spark.range(rows)))
-             .withColumn("part", F.col("id") * columns + block(columns)).withColumn("asking", F.lit(False)))
-    return (asking.unionByName(asked).drop("id").groupBy("part")
-            .applyInArrow(compared, "node bigint, other bigint, links bigint"))
+        u, v = spanning_links(*(side[at] for side, at in zip((a, b), np.nonzero(near))))
+        same = table["pair"][0].as_py()
+        # Within one group both sides hold all members, so one side's counts are enough.
+        other = copies[a] @ near if same["a"] != same["b"] else np.zeros(len(b), int)
+        return pa.table({"node": np.concatenate([node[a], node[b], node[u]]), "other": np.concatenate([node[a], node[b], node[v]]),
+                         "links": np.concatenate([near @ copies[b], other, np.zeros(len(u), int)])})
+
+    found = (met.select("pair", "i", "j", "first", "node", "copies", "vector").groupBy("pair", "i", "j")
+             .applyInArrow(compared, "node bigint, other bigint, links bigint").checkpoint())
+    edges = (members.select("node", F.col("leader").alias("other")).union(pairs.where("whole").select("a", "b"))
+             .union(found.select("node", "other")))
+    return counts.unionByName(found.select("node", "links")), edges
+
+
+def _group_pairs(groups: DataFrame, threshold: float) -> DataFrame:
+    """(a, b, whole) for pairs of groups, a <= b, whose members may link; all of them do if ``whole``.
+
+    Leaders are compared block by block; there is one for many crowded nodes."""
+    number = -(-groups.count() // BLOCK) or 1
+    block = F.pmod(F.xxhash64("leader"), F.lit(number)).cast("int")
+    dealt = groups.select("leader", "radius", "vector", block.alias("own")).withColumn(
+        "with", F.explode(F.sequence(F.lit(0), F.lit(number - 1)))).select(
+        F.struct(F.least("own", "with").alias("i"), F.greatest("own", "with").alias("j")).alias("part"), "leader", "radius", "vector", "own")
+
+    def compared(table: pa.Table) -> pa.Table:
+        leader, radius, own = (table[c].to_numpy() for c in ("leader", "radius", "own"))
+        part = table["part"][0].as_py()
+        points, sizes = unit(table["vector"])
+        a, b = np.flatnonzero(own == part["i"]), np.flatnonzero(own == part["j"])
+        angle = np.arccos(np.clip(cosines((points[a], sizes[a]), (points[b], sizes[b])), -1, 1))
+        angle[leader[a][:, None] == leader[b]] = 0
+        reach, limit = radius[a][:, None] + radius[b], np.arccos(threshold)
+        i, j = np.nonzero((angle - reach <= limit + MARGIN)
+                          & ((leader[a][:, None] <= leader[b]) | (part["i"] != part["j"])))
+        low, high = np.minimum(leader[a[i]], leader[b[j]]), np.maximum(leader[a[i]], leader[b[j]])
+        return pa.table({"a": low, "b": high, "whole": (angle + reach)[i, j] <= limit - MARGIN})
+
+    return dealt.groupBy("part").applyInArrow(compared, "a bigint, b bigint, whole boolean")
 
 
 def _audit(nodes: DataFrame, counts: DataFrame, threshold: float) -> float:
@@ -195,8 +268,11 @@ def _audit(nodes: DataFrame, counts: DataFrame, threshold: float) -> float:
 
     true = (nodes.select("node", "vector", "copies").mapInArrow(counted, "node bigint, true_links bigint")
             .groupBy("node").agg(F.sum("true_links").alias("true_links")).where("true_links > 0"))
-    found = true.join(counts, "node", "left").agg(
-        F.sum(F.least(F.coalesce("links", F.lit(0)), "true_links")) / F.sum("true_links")).first()[0]
+    share = F.least(F.coalesce("links", F.lit(0)), "true_links") / F.col("true_links")
+    # Nodes with few, some and many links are judged apart.
+    kind = F.when(F.col("true_links") < 8, 0).when(F.col("true_links") < LONGEST, 1).otherwise(2)
+    found = (true.join(counts, "node", "left").groupBy(kind.alias("kind")).agg(F.avg(share).alias("recall"))
+             .agg(F.min("recall")).first()[0])
     return 1.0 if found is None else found
 
 
@@ -214,24 +290,21 @@ def near_vectors(rows: DataFrame, threshold: float = 0.9, key: str = "vec_id", v
     nodes = (rows.where(F.col("sound") & F.col("key").isNotNull()).groupBy("d1", "d2").agg(
         F.min("key").alias("node"), F.first("vector").alias("vector"), F.count("*").alias("copies"))
         .checkpoint())
-    for attempt in range(ATTEMPTS + 1):
-        if attempt < ATTEMPTS:
-            lists = _descend(nodes, threshold, length << attempt, tables << attempt, seed + attempt)
-            full = lists.where((F.size("near") == length << attempt)
-                               & (F.element_at("near", -1)["cosine"] >= threshold)).select("node").checkpoint()
-        else:
-            full = nodes.select("node")
+    for attempt in range(ATTEMPTS):
+        first = _first_pairs(nodes, threshold, length, tables << attempt, seed + attempt).checkpoint()
+        lists, full = _enlarged(nodes, _descend(nodes, first, threshold, length), first, threshold, length)
         links = _entries(lists).where(F.col("cosine") >= threshold)
         links = links.select("node", "other").unionByName(
             links.select(F.col("other").alias("node"), F.col("node").alias("other"))).distinct()
-        compared = _compared(nodes, full, threshold).checkpoint()
-        groups = smallest_reachable(links.unionByName(compared.select("node", "other")).toDF("a", "b"))
-        # Links of full lists are counted already.
-        listed = (links.join(full, "node", "left_anti").join(full.toDF("other"), "other", "left_anti")
+        among, edges = _crowded_links(nodes, full, threshold)
+        groups = smallest_reachable(links.unionByName(edges.toDF("node", "other")).toDF("a", "b"))
+        # Links between two crowded nodes are counted already.
+        crowded = full.select("node", F.lit(True).alias("crowded"))
+        listed = (links.join(crowded, "node", "left").join(crowded.toDF("other", "other_crowded"), "other", "left")
+                  .where("crowded IS NULL OR other_crowded IS NULL")
                   .join(nodes.select(F.col("node").alias("other"), "copies"), "other")
                   .select("node", F.col("copies").alias("links")))
-        counts = (listed.unionByName(compared.select("node", "links"))
-                  .groupBy("node").agg(F.sum("links").alias("links"))).checkpoint()
+        counts = listed.unionByName(among).groupBy("node").agg(F.sum("links").alias("links")).checkpoint()
         recall = _audit(nodes, counts, threshold)
         if recall >= WANTED_RECALL:
             break

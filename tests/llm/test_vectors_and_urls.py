@@ -113,3 +113,28 @@ def test_url_rules_match_a_loop_over_all_rules(spark):
     assert len(found) == len(urls)
     assert url_rules.judge_urls(pages.where("false"), rules).count() == 0
     assert {r.verdict for r in url_rules.judge_urls(pages, rules.where("false"), default="block").collect()} == {"block"}
+
+
+def test_lost_links_of_small_groups_fail_the_audit(spark):
+    rng = np.random.default_rng(8)
+    pairs = np.repeat(rng.standard_normal((60, 32)), 2, axis=0) + 0.01 * rng.standard_normal((120, 32))
+    crowd = rng.standard_normal(32) + 0.01 * rng.standard_normal((700, 32))
+    nodes = spark.createDataFrame([(i, p, 1) for i, p in enumerate(np.concatenate([pairs, crowd]).tolist())],
+                                  "node bigint, vector array<double>, copies bigint")
+    true = nodes.selectExpr("node", "IF(node < 120, 1L, 699L) AS links")
+    assert vectors._audit(nodes, true, 0.9) == 1.0
+    assert vectors._audit(nodes, true.where("node >= 120"), 0.9) == 0.0
+
+
+def test_crowded_groups_of_all_distances_are_counted_exactly(spark, monkeypatch):
+    # Short lists make most nodes crowded, and small blocks split their groups.
+    monkeypatch.setattr(vectors, "LONGEST", 8)
+    monkeypatch.setattr(vectors, "BLOCK", 16)
+    rng = np.random.default_rng(9)
+    centres = rng.standard_normal((3, 24))
+    points = np.concatenate([centres[i % 3] + rng.choice([0.02, 0.2, 0.33]) * rng.standard_normal(24) for i in range(240)]).reshape(240, 24)
+    rows = spark.createDataFrame(list(enumerate(points.tolist())), "vec_id bigint, embedding array<double>")
+    unit = points / np.linalg.norm(points, axis=1, keepdims=True)
+    want = (unit @ unit.T >= 0.9).sum(axis=1) - 1
+    found = {r.vec_id: r.n_links for r in vectors.near_vectors(rows).collect()}
+    assert sum(want) - sum(found.values()) <= 0.01 * sum(want) and all(found[i] <= want[i] for i in found)

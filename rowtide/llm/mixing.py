@@ -29,6 +29,8 @@ from rowtide.llm.words import WORD
 
 # Blocks of each source.
 BLOCKS = 256
+# Random parts of a shard; as many tasks can work on it.
+SHARD_PARTS = 1024
 # The largest place in a source's order.
 LAST = 2**63 - 1
 
@@ -148,9 +150,11 @@ def _cuts(narrow: DataFrame, parts: list[tuple]) -> dict[tuple[bool, str], int]:
 
 
 def deal(drawn: DataFrame, seed: int = 17, key: str = "doc_id") -> DataFrame:
-    """The mixed corpus: one row for each use of a document, its shard in ``mix_shard``,
-    each shard in one partition in an order of its own."""
+    """The mixed corpus: one row for each use of a document, its shard in ``mix_shard``.
+
+    Every shard is dealt in random parts, so a large one is spread over many partitions, each in an order of
+    its own."""
+    place = F.xxhash64(F.lit(seed + 1), F.col(key), "_use")
     return (drawn.select("*", F.posexplode("mix_shards").alias("_use", "mix_shard"))
-            .repartition("mix_shard")
-            .sortWithinPartitions("mix_shard", F.xxhash64(F.lit(seed + 1), F.col(key), "_use"))
-            .drop("_use", "mix_shards"))
+            .repartition("mix_shard", F.pmod(place, F.lit(SHARD_PARTS)))
+            .sortWithinPartitions("mix_shard", place).drop("_use", "mix_shards"))

@@ -16,8 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# A host's URLs are swept in this many parts, each of which gets the host's rules.
-PARTS = 64
+# A host's URLs are swept in parts, each of which gets the host's rules: at least so many, and one for so many pages.
+PARTS, PART_PAGES = 64, 100_000
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -62,17 +62,18 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", url:
     parsed = pages.withColumns({"_host": host, "_path": path}).drop("host", "path", "rule", "verdict") \
         .withColumnsRenamed({"_host": "host", "_path": "path"})
     places = parsed.select("host", "path").distinct()
+    parts = max(PARTS, pages.count() // PART_PAGES)  # one domain may hold most pages
     labels = F.split("host", r"\.")
     keys = (places.withColumn("domain", F.explode(F.transform(
                 F.sequence(F.lit(1), F.size(labels)),
                 lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))))
             .join(rules.select(F.translate("host", CAPITALS, SMALL).alias("domain")).distinct(),
                   "domain", "left_semi")
-            .select("domain", F.pmod(F.xxhash64("host", "path"), F.lit(PARTS)).alias("part"),
+            .select("domain", F.pmod(F.xxhash64("host", "path"), F.lit(parts)).alias("part"),
                     _key(F.col("domain"), F.col("path")).alias("key"), F.lit(1).alias("kind"),
                     F.struct("host", "path").alias("place")))
     changes = _changes(rules).select(
-        F.col("host").alias("domain"), F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(PARTS - 1))).alias("part"),
+        F.col("host").alias("domain"), F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(parts - 1))).alias("part"),
         "key", F.lit(0).alias("kind"), "stack")
     sweep = Window.partitionBy("domain", "part").orderBy("key", "kind").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)

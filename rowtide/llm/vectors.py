@@ -35,8 +35,10 @@ BLOCK = 1024
 AUDITED = 1000
 WANTED_RECALL = 0.95
 ATTEMPTS = 4
-# Full lists grow by this factor up to this length.
-GROWTH, LONGEST = 4, 128
+# Length of lists that were full.
+LONGEST = 128
+# Rounds go on while they find this many times the links of the round before.
+GAIN = 1.01
 # Rounding errors of angles are far smaller.
 MARGIN = 1e-6
 PAIRS = "node bigint, other bigint, cosine double"
@@ -140,16 +142,13 @@ def _round(nodes: DataFrame, lists: DataFrame, length: int) -> DataFrame:
     return _parts(both.distinct()).join(members, "other").groupBy("part").applyInArrow(compared, PAIRS)
 
 
-def _descend(nodes: DataFrame, first: DataFrame, threshold: float, length: int) -> DataFrame:
-    """The neighbour lists when rounds find no more links."""
-    lists = _lists(first, length).checkpoint()
-    links = -1
-    while True:
-        now = _entries(lists).where(F.col("cosine") >= threshold).count()
-        if now <= links * 1.001:
-            return lists
+def _search(nodes: DataFrame, first: DataFrame, threshold: float, length: int) -> DataFrame:
+    """The neighbour lists when rounds find hardly any more links, starting from the pairs ``first``."""
+    lists, links = _lists(first, length).checkpoint(), 0
+    while (now := _entries(lists).where(F.col("cosine") >= threshold).count()) > links * GAIN:
         links = now
         lists = _lists(_entries(lists).unionByName(_round(nodes, lists, length)), length).checkpoint()
+    return lists
 
 
 def _full(lists: DataFrame, length: int, threshold: float) -> DataFrame:
@@ -161,18 +160,12 @@ def _enlarged(nodes: DataFrame, lists: DataFrame, first: DataFrame, threshold: f
     """The lists with full ones made longer, and those that are still full at the longest.
 
     Longer lists start from the ``first`` pairs again, which also lead to groups that the short ones had no room for."""
-    full = _full(lists, length, threshold).checkpoint()
-    while length < LONGEST and not full.isEmpty():
-        length *= GROWTH
-        lists = lists.join(full.select("node"), "node", "left_anti")
-        more = first.join(full.select("node"), "node", "left_semi")
-        full, links = _lists(_entries(full).unionByName(more), length).checkpoint(), -1
-        while (now := _entries(full).where(F.col("cosine") >= threshold).count()) > links * 1.001:
-            links = now
-            full = _lists(_entries(full).unionByName(_round(nodes, full, length)), length).checkpoint()
-        lists = lists.unionByName(full).checkpoint()
-        full = _full(full, length, threshold).checkpoint()
-    return lists, full
+    full = _full(lists, length, threshold).select("node").checkpoint()
+    if full.isEmpty():
+        return lists, lists.limit(0)
+    short = _entries(lists).join(full, "node", "left_semi")
+    longer = _search(nodes, short.unionByName(first.join(full, "node", "left_semi")), threshold, LONGEST)
+    return lists.join(full, "node", "left_anti").unionByName(longer), _full(longer, LONGEST, threshold)
 
 
 def _crowded_links(nodes: DataFrame, full: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
@@ -292,7 +285,7 @@ def near_vectors(rows: DataFrame, threshold: float = 0.9, key: str = "vec_id", v
         .checkpoint())
     for attempt in range(ATTEMPTS):
         first = _first_pairs(nodes, threshold, length, tables << attempt, seed + attempt).checkpoint()
-        lists, full = _enlarged(nodes, _descend(nodes, first, threshold, length), first, threshold, length)
+        lists, full = _enlarged(nodes, _search(nodes, first, threshold, length), first, threshold, length)
         links = _entries(lists).where(F.col("cosine") >= threshold)
         links = links.select("node", "other").unionByName(
             links.select(F.col("other").alias("node"), F.col("node").alias("other"))).distinct()

@@ -8,7 +8,7 @@ import io
 
 import pytest
 
-from rowtide.operators import activity, envelopes, feed as feed_ops
+from rowtide.operators import activity, envelopes, feed as feed_ops, history
 from rowtide.plans import alerting, feed, tables, upserts
 from rowtide.sources import read_change_records
 from tests.conftest import data_dir
@@ -91,3 +91,14 @@ def test_mirrors_shuffle_once_and_churn_twice(spark):
 def test_retractions_read_the_written_log_only(spark):
     shuffles, scans = exchanges(tables.members_retractions(spark, data_dir(SF)))
     assert scans <= 2 and shuffles <= 4
+
+
+def test_history_jobs_shuffle_narrow_rows(spark, scratch):
+    records = read_change_records(spark, data_dir(SF))
+    lost = history.lost_changes(records, f"{scratch}/lost")
+    assert "before" not in plan_text(lost) and "after" not in plan_text(lost)
+    versions = history.row_versions(records, f"{scratch}/versions")
+    # Four shuffles of narrow rows find what ended each version, one joins them with the images, which take one.
+    shuffles, scans = exchanges(versions)
+    assert shuffles <= 6 and scans <= 3
+    assert plan_text(versions).count("after:string") == 1

@@ -13,7 +13,6 @@ from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rowtide.operators.state import last_change_per_key
 from rowtide.streaming.batches import batch_folder, committed, write_batch

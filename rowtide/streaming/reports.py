@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 
 from rowtide.functions import topic_db, topic_tbl
-from rowtide.operators import feed, state
+from rowtide.operators import feed
 from rowtide.schemas import LINE_IMAGE, ORDER_IMAGE
 from rowtide.session import ship_by_value
 from rowtide.streaming.batches import each_batch, run

@@ -10,7 +10,6 @@ from decimal import Decimal
 from zoneinfo import ZoneInfo
 
 import pytest
-from pyspark.sql import functions as F
 
 from rowtide.functions import image_digest
 from rowtide.operators import chunks, lookups

@@ -191,7 +191,7 @@ def test_stream_jobs_take_a_streaming_dataframe(spark, scratch):
     assert rows_of(streamed) == rows_of(upserts.retract_changelog(spark, data_dir(SF)))
 
 
-def test_reference_style_activity_streams_obey_their_laws(spark, scratch):
+def test_activity_streams_on_arrival_and_with_a_watermark_obey_their_laws(spark, scratch):
     from pyspark.sql import functions as F
 
     from rowtide.operators.feed import valid_records

@@ -10,7 +10,8 @@ in each gives a point with 32 coordinates from 0 to 2.  The Manhattan distance
 of two points never exceeds the number of differing bits.  If that distance is
 at most d, then of d + 2 groups of coordinates at least two agree fully, so
 points meet in a cell of one of the grids that two groups span.  Within a cell, pairs too far apart in
-Manhattan distance are dropped, and the rest are verified on all bits.
+Manhattan distance are dropped, and the rest are verified on all bits.  The fingerprints of a crowded cell
+are dealt into blocks, and every two blocks meet in a task of their own.
 
 Null texts and texts without a word have fingerprint zero and link like any other.
 """
@@ -30,6 +31,10 @@ from rowtide.llm.words import find_words, mixed, parts
 from rowtide.session import ship_by_value
 
 HASH_SEED = 42
+# A cell of more fingerprints is dealt into blocks of half as many.
+CELL = 8192
+# Links of cells that are held before they are reduced to those that connect the same groups.
+HELD = 1 << 20
 
 
 def _fold(data: np.ndarray) -> np.ndarray:
@@ -130,7 +135,7 @@ def _cell_links(distance: int):
         cell, node = (rows[c].to_numpy() for c in ("cell", "print"))
         prints = node.view(np.uint64)
         points = segment_counts(prints)
-        pairs = [(np.zeros(0, np.int64),) * 2]
+        pairs, held = [(np.zeros(0, np.int64),) * 2], 0
         at, step = np.arange(len(cell)), 1
         while len(at):  # every row with the step-th row after it
             at = at[at + step < len(cell)]
@@ -138,6 +143,10 @@ def _cell_links(distance: int):
             near = at[manhattan(points[at], points[at + step]) <= distance]
             near = near[np.bitwise_count(prints[near] ^ prints[near + step]) <= distance]
             pairs.append((near, near + step))
+            held += len(near)
+            if held > HELD + len(cell):
+                pairs = [spanning_links(*map(np.concatenate, zip(*pairs)))]
+                held = len(pairs[0][0])
             step += 1
         a, b = spanning_links(*map(np.concatenate, zip(*pairs)))
         yield pa.RecordBatch.from_arrays([pa.array(node[a]), pa.array(node[b])], ["a", "b"])
@@ -145,6 +154,19 @@ def _cell_links(distance: int):
     return run
 
 
+def split_crowded(met: DataFrame, most: int) -> DataFrame:
+    """``met`` (cell, print) with every cell of more than ``most`` fingerprints replaced by one cell for
+    every two of its blocks, so that any two of its fingerprints still meet."""
+    crowded = (met.groupBy("cell").count().where(F.col("count") > most)
+               .select("cell", F.ceil(F.col("count") * 2 / most).alias("blocks")))
+    own = F.pmod(F.xxhash64("print"), "blocks")
+    others = F.filter(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1), lambda other: other != own)
+    return (met.join(crowded, "cell", "left")
+            .withColumn("cells", F.when(F.col("blocks").isNull(), F.array("cell")).otherwise(F.transform(
+                others, lambda other: F.xxhash64("cell", F.least(own, other), F.greatest(own, other)))))
+            .select(F.explode("cells").alias("cell"), "print"))
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4, key: str = "doc_id",
                     text: str = "text") -> DataFrame:
     """(key, print, component) for every document: its fingerprint and the smallest key
@@ -165,8 +187,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4, key: s
                 np.arange(len(found) + 1, dtype=np.int32) * found.shape[1], found.ravel())
 
     grids.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
-    met = (nodes.select(F.explode(F.arrow_udf(grids, "array<bigint>")("print")).alias("cell"), "print")
-           .repartition("cell").sortWithinPartitions("cell"))
+    met = nodes.select(F.explode(F.arrow_udf(grids, "array<bigint>")("print")).alias("cell"), "print")
+    met = split_crowded(met, CELL).repartition("cell").sortWithinPartitions("cell")
     links = met.mapInArrow(_cell_links(distance), "a bigint, b bigint")
     groups = smallest_reachable(links).toDF("print", "group")
     grouped = nodes.join(groups, "print", "left").withColumn("group", F.coalesce("group", "print"))

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, St
 from rowtide.functions import topic_db, topic_tbl
 from rowtide.operators import feed
 from rowtide.schemas import LINE_IMAGE, ORDER_IMAGE
-from rowtide.session import ship_by_value
+from rowtide.session import keyed_state, ship_by_value
 from rowtide.streaming.batches import each_batch, run
 from rowtide.streaming.keyed import KeyedLog
 
@@ -73,7 +73,8 @@ class OrderReport:
                                             "customer_id", "status", "amount"))
         changes = self._changes(records, cutover).groupBy("item_id", "own_order").transformWithState(
             LastLines(), CHANGE, "append", "none")
-        return run(changes.writeStream.foreachBatch(each_batch(self._write)), checkpoint, every)
+        with keyed_state(records.sparkSession):
+            return run(changes.writeStream.foreachBatch(each_batch(self._write)), checkpoint, every)
 
     def report(self) -> DataFrame:
         """(order_id, customer_id, status, amount, lines, units, lines_total) of every current order."""

@@ -5,12 +5,15 @@ from __future__ import annotations
 
 import json
 import os
+from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from rowtide import schemas
 from rowtide.operators import state
 from rowtide.plans import feed, history, streams, tables, upserts
+from rowtide.session import STATE_STORE
 from rowtide.sources import read_table
 from tests.conftest import data_dir
 from tests.helpers import rows_of
@@ -217,3 +220,26 @@ def test_order_report_is_current_after_every_batch(spark, scratch):
                                                checkpoint=os.path.join(scratch, "cp"))
         assert rows_of(streamed) == rows_of(history.order_report_job(spark, so_far))
     assert streamed.where("lines > 0").count() > 0
+
+
+@pytest.fixture
+def default_state_store(spark):
+    """The session as a user has it who does not choose a state store."""
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider")
+    yield spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, before)
+
+
+def test_order_report_needs_no_state_store_setting(spark, scratch, default_state_store):
+    def line(seq, order, qty):
+        image = json.dumps({"item_id": 5, "order_id": order, "qty": qty, "price": "2.50"})
+        return (seq, "s.shop.order_items", "UPDATE", 1, 1000, '{"item_id":5}', None, image)
+
+    orders = [(n, 1, "new", Decimal(9), None, None, None, None, None) for n in (1, 2)]
+    spark.createDataFrame(orders, schemas.ORDER_ROWS).write.parquet(f"{scratch}/order_rows.parquet")
+    land(spark, [[line(1, 1, 3)], [line(2, 2, 4)]], f"{scratch}/in", schemas.CHANGE_RECORDS, "r")
+    report = streams.stream_order_report(spark, scratch, f"{scratch}/in", 1).collect()
+    assert sorted((r.order_id, r.lines, r.units, r.lines_total) for r in report) == [
+        (1, 0, 0, Decimal(0)), (2, 1, 4, Decimal(10))]
+    assert spark.conf.get(STATE_STORE) == default_state_store

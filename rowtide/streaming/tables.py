@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, St
 
 from rowtide.functions import short_op, topic_db, topic_tbl
 from rowtide.operators import feed, orders, snapshots, state, upserts
-from rowtide.session import ship_by_value
+from rowtide.session import keyed_state, ship_by_value
 from rowtide.streaming.batches import read_batches, run, write_batch
 from rowtide.streaming.keyed import KeyedLog
 from rowtide.streaming.seen import SeenPositions
@@ -65,7 +65,8 @@ def retract_changelog(messages: DataFrame, out: str, checkpoint: str,
     def write(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, f"{out}/rows", batch_id)
 
-    return run(rows.writeStream.foreachBatch(write), checkpoint, every)
+    with keyed_state(messages.sparkSession):
+        return run(rows.writeStream.foreachBatch(write), checkpoint, every)
 
 
 def read_retractions(spark: SparkSession, out: str) -> DataFrame:

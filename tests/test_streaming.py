@@ -231,6 +231,18 @@ def default_state_store(spark):
     spark.conf.set(STATE_STORE, before)
 
 
+def test_retractions_need_no_state_store_setting(spark, scratch, default_state_store):
+    def message(offset, name):
+        value = None if name is None else json.dumps({"user_id": 1, "user_name": name})
+        return (offset, 0, '{"user_id":1}', value, None)
+
+    land(spark, [[message(1, "a")], [message(2, "b"), message(3, None)]], f"{scratch}/in", schemas.UPSERT_MESSAGES, "m")
+    rows = streams.stream_retract_changelog(spark, scratch, f"{scratch}/in", 1).collect()
+    assert sorted((r.msg_offset, r.kind, r.user_name) for r in rows) == [
+        (1, "+I", "a"), (2, "+U", "b"), (2, "-U", "a"), (3, "-D", "b")]
+    assert spark.conf.get(STATE_STORE) == default_state_store
+
+
 def test_order_report_needs_no_state_store_setting(spark, scratch, default_state_store):
     def line(seq, order, qty):
         image = json.dumps({"item_id": 5, "order_id": order, "qty": qty, "price": "2.50"})

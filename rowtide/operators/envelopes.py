@@ -85,8 +85,9 @@ def _parsed_object(value: Column) -> Column:
     The parser ignores what follows a complete value.  The message is therefore parsed as the first
     element of an array whose second one must be the end mark."""
     both = F.try_parse_json(F.concat(F.lit("["), value, F.lit(f', "{END}"]')))
-    alone = F.try_variant_get(both, "$[1]", "string") == END
-    return F.when(value.rlike(r"\A[ \t\r\n]*\{") & alone, F.try_variant_get(both, "$[0]", "variant"))
+    # The filter names the parsed message once; in a condition and its result it would be parsed twice.
+    alone = F.filter(F.array(both), lambda v: F.try_variant_get(v, "$[1]", "string") == END)
+    return F.when(value.rlike(r"\A[ \t\r\n]*\{"), F.try_variant_get(F.get(alone, F.lit(0)), "$[0]", "variant"))
 
 
 def _image_text(v: Column, path: str) -> Column:
@@ -131,14 +132,12 @@ def envelope_fields(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFram
     further message columns."""
     parsed = (messages.where(F.col("msg_value").isNotNull())
               .select("msg_offset", "msg_key", *keep,
-                      _parsed_object(F.col("msg_value")).alias("_v"))
-              .where(F.col("_v").isNotNull()))
+                      _parsed_object(F.col("msg_value")).alias("_v")))
     v = F.col("_v")
     after = F.try_variant_get(v, "$.after", "variant")
     after_fields = F.map_filter(after.try_cast("map<string,variant>"),
                                 lambda k, x: ~F.is_variant_null(x))
-    return parsed.select(
-        "msg_offset", "msg_key", *keep,
+    fields = F.struct(
         F.try_variant_get(v, "$.source.db", "string").alias("db"),
         F.try_variant_get(v, "$.source.table", "string").alias("tbl"),
         F.try_variant_get(v, "$.op", "string").alias("op"),
@@ -148,6 +147,9 @@ def envelope_fields(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFram
         F.try_variant_get(v, "$.source.ts_ms", "bigint").alias("source_ms"),
         F.when(~F.is_variant_null(after), F.to_json(after_fields)).alias("after"),
     )
+    # Conditions on generated columns stay above them.  On plain ones they would move down to the
+    # messages and parse each once more for every condition.
+    return parsed.select("msg_offset", "msg_key", *keep, F.inline(F.when(v.isNotNull(), F.array(fields))))
 
 
 def after_images(messages: DataFrame) -> DataFrame:

@@ -8,9 +8,9 @@ import io
 
 import pytest
 
-from rowtide.operators import activity, envelopes, feed as feed_ops, history
+from rowtide.operators import activity, alerts, envelopes, feed as feed_ops, history
 from rowtide.plans import alerting, feed, tables, upserts
-from rowtide.sources import read_change_records
+from rowtide.sources import read_change_records, read_envelope_messages
 from tests.conftest import data_dir
 
 SF = "sf0.001"
@@ -102,3 +102,11 @@ def test_history_jobs_shuffle_narrow_rows(spark, scratch):
     shuffles, scans = exchanges(versions)
     assert shuffles <= 6 and scans <= 3
     assert plan_text(versions).count("after:string") == 1
+
+
+@pytest.mark.parametrize("job", [
+    lambda m: alerts.distinct_changes(m, "monitor", "camera_status"),
+    envelopes.after_images])
+def test_a_message_is_parsed_once(spark, job):
+    plan = job(read_envelope_messages(spark, data_dir(SF)))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.lower().replace("_", "").count("parsejson") == 1

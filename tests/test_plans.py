@@ -106,7 +106,8 @@ def test_history_jobs_shuffle_narrow_rows(spark, scratch):
 
 @pytest.mark.parametrize("job", [
     lambda m: alerts.distinct_changes(m, "monitor", "camera_status"),
-    envelopes.after_images])
+    lambda m: alerts.alert_payloads(m, db="monitor", tbl="camera_status"),
+    envelopes.after_images, envelopes.reject_corrupt_envelopes])
 def test_a_message_is_parsed_once(spark, job):
     plan = job(read_envelope_messages(spark, data_dir(SF)))._jdf.queryExecution().optimizedPlan().toString()
     assert plan.lower().replace("_", "").count("parsejson") == 1

@@ -40,13 +40,21 @@ def follow_tables(spark: SparkSession, records: DataFrame, history: DataFrame, t
     table, once.  Starting again with the same list adds nothing."""
     snapshots_of = snapshots_of or {}
     seen = SeenPositions(spark, f"{checkpoint}-seen")
-    spans, number = _update_spans(spark, history, tables, out, list(snapshots_of), position)
+    listed = tables.select(NAMES).distinct().persist()  # a few rows, often found by a scan of the whole feed
+    try:
+        spans, number = _update_spans(spark, history, listed, out, list(snapshots_of), position)
+    finally:
+        listed.unpersist()
     for table, rows in snapshots_of.items():
         _land_snapshot(spark, spans, table, rows, out)
     if number > 0:
-        new = _inside(feed.valid_records(history), spans.where(F.col("since") == number)).dropDuplicates(["seq"])
-        new = new.join(seen.known(new.select("seq")), "seq", "left_anti").select(FEED_ROW)
-        write_batch(new, f"{out}/feed", f"added-{number}")
+        # Read from the history once; its positions are looked up before it is written.
+        passed = _inside(feed.valid_records(history), spans.where(F.col("since") == number)).dropDuplicates(["seq"]).persist()
+        try:
+            new = passed.join(seen.known(passed.select("seq")), "seq", "left_anti").select(FEED_ROW)
+            write_batch(new, f"{out}/feed", f"added-{number}")
+        finally:
+            passed.unpersist()
         landed = read_followed(spark, out, f"added-{number}")
         seen.add(landed, f"added-{number}")
 
@@ -63,7 +71,7 @@ def read_followed(spark: SparkSession, out: str, batch: str | None = None) -> Da
     return (rows if batch is None else rows.where(F.col("batch").cast("string") == batch)).select(FEED_ROW)
 
 
-def _update_spans(spark: SparkSession, history: DataFrame, tables: DataFrame, out: str,
+def _update_spans(spark: SparkSession, history: DataFrame, listed: DataFrame, out: str,
                   with_snapshot: list[tuple[str, str, str]], position: int | None) -> tuple[DataFrame, int]:
     """All spans under the present list, and the number of the start that last changed them."""
     path = f"{out}/spans"
@@ -73,7 +81,7 @@ def _update_spans(spark: SparkSession, history: DataFrame, tables: DataFrame, ou
         spans = saved.where(F.col("batch") == number).drop("batch")
     except AnalysisException:
         number, spans = -1, spark.createDataFrame([], SPANS)
-    listed, opened = tables.select(NAMES).distinct(), spans.where("last is null")
+    opened = spans.where("last is null")
     added, removed = listed.join(opened, NAMES, "left_anti"), opened.join(listed, NAMES, "left_anti")
     if number >= 0 and added.isEmpty() and removed.isEmpty():
         return spans, number

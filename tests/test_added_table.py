@@ -7,7 +7,9 @@ import os
 import re
 
 from rowtide.plans import streams
-from rowtide.sources import read_capture_list, read_table
+from rowtide.schemas import CHANGE_RECORDS
+from rowtide.sources import read_capture_list, read_table, stream_table
+from rowtide.streaming import captured
 from tests.conftest import data_dir
 from tests.helpers import parsed
 
@@ -92,3 +94,25 @@ def test_one_reader_serves_all_restarts(spark, scratch):
     got = streams.follow_captured_tables(spark, data_dir(SF), out, checkpoint)
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, whole.collect()), key=repr)
     assert sorted(n for n in os.listdir(checkpoint) if not n.startswith(".")) == ["commits", "metadata", "offsets", "sources"]
+
+
+def test_a_changed_list_reads_the_feed_once(spark, scratch):
+    rows = [(n, f"s.shop.t{n % 2}", "CREATE", 1, 1000, f'{{"id":{n}}}', None, "{}") for n in range(10)]
+    spark.createDataFrame(rows, CHANGE_RECORDS).coalesce(1).write.parquet(f"{scratch}/in")
+    names, feed = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
+
+    def counted(df, total):
+        def count(batches):
+            for batch in batches:
+                total.add(len(batch))
+                yield batch
+        return df.mapInPandas(count, df.schema)
+
+    history = counted(spark.read.schema(CHANGE_RECORDS).parquet(f"{scratch}/in"), feed)
+    for listed in (["t0"], ["t0", "t1"]):
+        names.value = feed.value = 0
+        tables = spark.createDataFrame([("s", "shop", t) for t in listed], "server string, db string, tbl string")
+        captured.follow_tables(spark, stream_table(spark, f"{scratch}/in", "change_records"), history,
+                               counted(tables.coalesce(1), names), f"{scratch}/out", f"{scratch}/cp", position=9)
+    assert (names.value, feed.value) == (2, 10)
+    assert sorted(r.seq for r in captured.read_followed(spark, f"{scratch}/out").collect()) == list(range(10))

@@ -7,9 +7,11 @@ import contextlib
 import io
 
 import pytest
+from pyspark.sql import functions as F
 
 from rowtide.operators import activity, alerts, envelopes, feed as feed_ops, history
 from rowtide.plans import alerting, feed, tables, upserts
+from rowtide.schemas import CAPTURE_LIST, CHANGE_RECORDS
 from rowtide.sources import read_change_records, read_envelope_messages
 from tests.conftest import data_dir
 
@@ -111,3 +113,30 @@ def test_history_jobs_shuffle_narrow_rows(spark, scratch):
 def test_a_message_is_parsed_once(spark, job):
     plan = job(read_envelope_messages(spark, data_dir(SF)))._jdf.queryExecution().optimizedPlan().toString()
     assert plan.lower().replace("_", "").count("parsejson") == 1
+
+
+@pytest.fixture()
+def unknown_sizes(spark):
+    """Joins as Spark plans them in a micro-batch, where it neither knows sizes nor plans again."""
+    changed = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in changed}
+    for name, value in changed.items():
+        spark.conf.set(name, value)
+    yield
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
+def busy_table(spark):
+    """Records of one table in four partitions, and the list that captures it."""
+    records = spark.createDataFrame(
+        [(i, "one.shop.orders", "UPDATE", i, i * 1000, f'{{"order_id":{i}}}', None,
+          '{"updated_at":"2024-03-01T00:00:00Z"}') for i in range(1, 41)], CHANGE_RECORDS)
+    listed = spark.createDataFrame([(1, "one", "shop", "ord.*", True, None, None, "Asia/Tokyo")], CAPTURE_LIST)
+    return records.repartition(4), listed
+
+
+def test_captured_records_of_a_busy_table_stay_in_many_tasks(spark, unknown_sizes):
+    captured = feed_ops.captured_records(*busy_table(spark))
+    assert captured.count() == 40
+    assert captured.select(F.spark_partition_id()).distinct().count() == 4

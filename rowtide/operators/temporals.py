@@ -90,7 +90,8 @@ def local_time_images(records: DataFrame, zones: DataFrame,
                       fields: dict[str, str] | None = None) -> DataFrame:
     """Raw records whose images hold dates and times as standard text.
 
-    Instants are shifted to the zone of the source server: ``zones`` has (server, db, tbl, zone).  A TIME
+    Instants are shifted to the zone of the source server: ``zones`` has (server, db, tbl, zone), a row for each
+    table, and goes to the records, so a busy table stays spread over many tasks.  A TIME
     outside [0, 24 h) is left out.  Other fields stay as they are."""
     kinds = F.create_map(*[F.lit(x) for pair in (fields or IMAGE_FIELDS).items() for x in pair])
     place = (F.col("_server") == F.col("server")) & (F.col("_db") == F.col("db")) & (F.col("_tbl") == F.col("tbl"))
@@ -106,5 +107,5 @@ def local_time_images(records: DataFrame, zones: DataFrame,
         return F.to_json(F.transform_values(values, text))
 
     named = records.withColumns({"_server": topic_server(), "_db": topic_db(), "_tbl": topic_tbl()})
-    return (named.join(zones, place, "left").withColumns({"before": image("before"), "after": image("after")})
+    return (named.join(F.broadcast(zones), place, "left").withColumns({"before": image("before"), "after": image("after")})
             .select(*records.columns))

@@ -9,7 +9,7 @@ import io
 import pytest
 from pyspark.sql import functions as F
 
-from rowtide.operators import activity, alerts, envelopes, feed as feed_ops, history
+from rowtide.operators import activity, alerts, envelopes, feed as feed_ops, history, temporals
 from rowtide.plans import alerting, feed, tables, upserts
 from rowtide.schemas import CAPTURE_LIST, CHANGE_RECORDS
 from rowtide.sources import read_change_records, read_envelope_messages
@@ -140,3 +140,10 @@ def test_captured_records_of_a_busy_table_stay_in_many_tasks(spark, unknown_size
     captured = feed_ops.captured_records(*busy_table(spark))
     assert captured.count() == 40
     assert captured.select(F.spark_partition_id()).distinct().count() == 4
+
+
+def test_local_times_of_a_busy_table_are_written_in_many_tasks(spark, unknown_sizes):
+    records, listed = busy_table(spark)
+    local = temporals.local_time_images(records, feed_ops.server_zones(records, listed), {"shop.orders.updated_at": "TIMESTAMP"})
+    assert [r.after for r in local.select("after").distinct().collect()] == ['{"updated_at":"2024-03-01 09:00:00"}']
+    assert local.select("after", F.spark_partition_id()).distinct().count() == 4

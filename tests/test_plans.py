@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rowtide.operators import activity, alerts, envelopes, feed as feed_ops, history, temporals
-from rowtide.plans import alerting, feed, tables, upserts
+from rowtide.plans import alerting, feed, streams, tables, upserts
 from rowtide.schemas import CAPTURE_LIST, CHANGE_RECORDS
 from rowtide.sources import read_change_records, read_envelope_messages
 from tests.conftest import data_dir
@@ -147,3 +147,12 @@ def test_local_times_of_a_busy_table_are_written_in_many_tasks(spark, unknown_si
     local = temporals.local_time_images(records, feed_ops.server_zones(records, listed), {"shop.orders.updated_at": "TIMESTAMP"})
     assert [r.after for r in local.select("after").distinct().collect()] == ['{"updated_at":"2024-03-01 09:00:00"}']
     assert local.select("after", F.spark_partition_id()).distinct().count() == 4
+
+
+def test_lines_of_a_busy_table_are_published_by_many_tasks(spark, scratch, unknown_sizes):
+    records, listed = busy_table(spark)
+    records.write.parquet(f"{scratch}/landed")
+    listed.write.parquet(f"{scratch}/capture_list.parquet")
+    published = streams.change_feed_publish_job(spark, scratch, f"{scratch}/landed")
+    assert published.count() == 40
+    assert published.select(F.input_file_name()).distinct().count() == 4
